@@ -122,3 +122,18 @@ def feed_lateness_audit(g: Golden) -> DataFrame:
     return out.select("shop_id", "landing_day", F.col("landed_rows").cast("bigint"), F.col("late_rows").cast("bigint"),
                       F.when(F.col("max_late") > 0, F.floor("max_late")).cast("bigint").alias("max_late_seconds"),
                       F.col("replayed_rows").cast("bigint"), F.col("reread_rows").cast("bigint"))
+
+
+# Independent statement for DuckDB over the landed ``order_feed`` view.
+FEED_LATENESS_AUDIT_SQL = """
+WITH f AS (
+  SELECT *, CAST(fetched_at + INTERVAL 7 HOUR AS DATE) AS landing_day,
+         epoch_us(fetched_at - updated_at) / 1000000.0 AS late_s,
+         count(*) OVER (PARTITION BY ingest_seq) AS seq_n,
+         count(DISTINCT ingest_seq) OVER (PARTITION BY shop_id, id, updated_at) AS n_seqs
+  FROM order_feed)
+SELECT shop_id, landing_day, count(*) AS landed_rows, count(*) FILTER (WHERE late_s > 300) AS late_rows,
+       CASE WHEN max(late_s) > 0 THEN CAST(floor(max(late_s)) AS BIGINT) END AS max_late_seconds,
+       count(*) FILTER (WHERE seq_n > 1) AS replayed_rows, count(*) FILTER (WHERE n_seqs > 1) AS reread_rows
+FROM f GROUP BY 1, 2
+"""

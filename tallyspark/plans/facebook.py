@@ -249,3 +249,21 @@ def fb_pages_load(pages: DataFrame) -> DataFrame:
         (token.isNotNull() & (token != "")).alias("has_page_token"), F.col("seq"),
     ).filter(F.col("page_id").isNotNull())
     return collapse_versions(recs, ["team", "page_id"], "seq", list(PAGE_COLUMNS[2:])).select(*PAGE_COLUMNS)
+
+
+def _last_action_sql(column: str, kind: str) -> str:
+    return f"TRY_CAST(list_filter({column}, lambda a: a.action_type = '{kind}')[-1].value AS DOUBLE)"
+
+
+# Independent statement of the golden Facebook insights for DuckDB over the landed ``insight_feed``
+# view: one row per (ad_id, date), each column the value of its last non-null row by ingest_seq.
+GOLDEN_FB_INSIGHTS_SQL = (
+    "WITH flat AS (SELECT ingest_seq, " + ", ".join(DIMENSIONS)
+    + ", TRY_CAST(date_start AS DATE) AS date, "
+    + ", ".join(f"TRY_CAST({m} AS DOUBLE) AS {m}" for m in BASE_METRICS) + ", "
+    + ", ".join(f"{_last_action_sql(src, kind)} AS {name}" for name, src, kind in ACTION_METRICS)
+    + " FROM insight_feed) SELECT "
+    + ", ".join(f"arg_max({c}, ingest_seq) FILTER (WHERE {c} IS NOT NULL) AS {c}" if c not in INSIGHT_KEYS else c
+                for c in INSIGHT_COLUMNS)
+    + " FROM flat GROUP BY ad_id, date"
+)

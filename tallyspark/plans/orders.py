@@ -209,3 +209,91 @@ def upsert_after_cutoff(feed: DataFrame, cutoff: dt.datetime = dt.datetime(2024,
     before = feed.filter(F.col("fetched_at") < _ts(cutoff))
     after = feed.filter(~(F.col("fetched_at") < _ts(cutoff)))
     return apply_order_rows(pos_orders_load(before), after)
+
+
+# Independent statement of the golden orders for DuckDB over the landed ``order_feed`` view: every
+# column is the value of its last non-null landed row by ingest_seq.
+GOLDEN_ORDERS_SQL_TEMPLATE = """
+WITH flat AS (
+  SELECT CAST(shop_id AS VARCHAR) AS shop_id, CAST(id AS VARCHAR) AS order_id, ingest_seq,
+         status, status_name AS delivery_status, order_currency, account, order_sources, order_sources_name,
+         p_utm_source, marketer.fb_id AS marketer_id, marketer.name AS marketer_name,
+         marketer.email AS marketer_email,
+         COALESCE(list_transform(list_filter(tags, lambda t: t.id IS NOT NULL), lambda t: t.id), []::BIGINT[]) AS tags_id,
+         string_split(returned_reason_name, '/')[1] AS returned_reason,
+         string_split(returned_reason_name, '/')[2] AS returned_reason_detail,
+         partner.extend_code AS extend_code, partner.partner_name AS partner_name,
+         TRY_CAST(partner.first_delivery_at AS TIMESTAMP) AS first_delivery_at,
+         warehouse_info.name AS warehouse_name, shipping_address.province_id AS province_id,
+         shipping_address.full_address AS shipping_address, to_json(items) AS product, note, bill_full_name,
+         bill_phone_number, total_price, cod, transfer_money, partner_fee, total_discount, money_to_collect,
+         fee_marketplace, total_price_after_sub_discount, inserted_at, updated_at,
+         list_filter(histories, lambda h: h.status.new = 2)[1].updated_at AS sent_time,
+         list_filter(histories, lambda h: h.status.old = 2 AND h.status.new = 3)[1].updated_at AS receive_time,
+         list_filter(histories, lambda h: h.status.old = 4 AND h.status.new = 5)[1].updated_at AS returned_time,
+         list_filter(histories, lambda h: h.status.old = 4 AND h.status.new = 15)[1].updated_at AS partial_return_time,
+         list_filter(histories, lambda h: h.status.old = 3 AND h.status.new = 16)[1].updated_at AS collect_money_time
+  FROM order_feed
+  WHERE {where}
+)
+SELECT shop_id, order_id,
+  arg_max(status, ingest_seq) FILTER (WHERE status IS NOT NULL) AS status,
+  arg_max(delivery_status, ingest_seq) FILTER (WHERE delivery_status IS NOT NULL) AS delivery_status,
+  arg_max(order_currency, ingest_seq) FILTER (WHERE order_currency IS NOT NULL) AS order_currency,
+  arg_max(account, ingest_seq) FILTER (WHERE account IS NOT NULL) AS account,
+  arg_max(order_sources, ingest_seq) FILTER (WHERE order_sources IS NOT NULL) AS order_sources,
+  arg_max(order_sources_name, ingest_seq) FILTER (WHERE order_sources_name IS NOT NULL) AS order_sources_name,
+  arg_max(p_utm_source, ingest_seq) FILTER (WHERE p_utm_source IS NOT NULL) AS p_utm_source,
+  arg_max(marketer_id, ingest_seq) FILTER (WHERE marketer_id IS NOT NULL) AS marketer_id,
+  arg_max(marketer_name, ingest_seq) FILTER (WHERE marketer_name IS NOT NULL) AS marketer_name,
+  arg_max(marketer_email, ingest_seq) FILTER (WHERE marketer_email IS NOT NULL) AS marketer_email,
+  arg_max(tags_id, ingest_seq) AS tags_id,
+  arg_max(returned_reason, ingest_seq) FILTER (WHERE returned_reason IS NOT NULL) AS returned_reason,
+  arg_max(returned_reason_detail, ingest_seq) FILTER (WHERE returned_reason_detail IS NOT NULL) AS returned_reason_detail,
+  arg_max(extend_code, ingest_seq) FILTER (WHERE extend_code IS NOT NULL) AS extend_code,
+  arg_max(partner_name, ingest_seq) FILTER (WHERE partner_name IS NOT NULL) AS partner_name,
+  arg_max(first_delivery_at, ingest_seq) FILTER (WHERE first_delivery_at IS NOT NULL) AS first_delivery_at,
+  arg_max(warehouse_name, ingest_seq) FILTER (WHERE warehouse_name IS NOT NULL) AS warehouse_name,
+  arg_max(province_id, ingest_seq) FILTER (WHERE province_id IS NOT NULL) AS province_id,
+  arg_max(shipping_address, ingest_seq) FILTER (WHERE shipping_address IS NOT NULL) AS shipping_address,
+  arg_max(product, ingest_seq) FILTER (WHERE product IS NOT NULL) AS product,
+  arg_max(note, ingest_seq) FILTER (WHERE note IS NOT NULL) AS note,
+  arg_max(bill_full_name, ingest_seq) FILTER (WHERE bill_full_name IS NOT NULL) AS bill_full_name,
+  arg_max(bill_phone_number, ingest_seq) FILTER (WHERE bill_phone_number IS NOT NULL) AS bill_phone_number,
+  arg_max(total_price, ingest_seq) FILTER (WHERE total_price IS NOT NULL) AS total_price,
+  arg_max(cod, ingest_seq) FILTER (WHERE cod IS NOT NULL) AS cod,
+  arg_max(transfer_money, ingest_seq) FILTER (WHERE transfer_money IS NOT NULL) AS transfer_money,
+  arg_max(partner_fee, ingest_seq) FILTER (WHERE partner_fee IS NOT NULL) AS partner_fee,
+  arg_max(total_discount, ingest_seq) FILTER (WHERE total_discount IS NOT NULL) AS total_discount,
+  arg_max(money_to_collect, ingest_seq) FILTER (WHERE money_to_collect IS NOT NULL) AS money_to_collect,
+  arg_max(fee_marketplace, ingest_seq) FILTER (WHERE fee_marketplace IS NOT NULL) AS fee_marketplace,
+  arg_max(total_price_after_sub_discount, ingest_seq) FILTER (WHERE total_price_after_sub_discount IS NOT NULL)
+    AS total_price_after_sub_discount,
+  arg_max(inserted_at, ingest_seq) FILTER (WHERE inserted_at IS NOT NULL) AS inserted_at,
+  arg_max(updated_at, ingest_seq) FILTER (WHERE updated_at IS NOT NULL) AS updated_at,
+  arg_max(sent_time, ingest_seq) FILTER (WHERE sent_time IS NOT NULL) AS sent_time,
+  arg_max(receive_time, ingest_seq) FILTER (WHERE receive_time IS NOT NULL) AS receive_time,
+  arg_max(returned_time, ingest_seq) FILTER (WHERE returned_time IS NOT NULL) AS returned_time,
+  arg_max(partial_return_time, ingest_seq) FILTER (WHERE partial_return_time IS NOT NULL) AS partial_return_time,
+  arg_max(collect_money_time, ingest_seq) FILTER (WHERE collect_money_time IS NOT NULL) AS collect_money_time
+FROM flat
+GROUP BY shop_id, order_id
+"""
+
+GOLDEN_ORDERS_SQL = GOLDEN_ORDERS_SQL_TEMPLATE.format(where="TRUE")
+INCREMENTAL_ORDERS_SQL = GOLDEN_ORDERS_SQL_TEMPLATE.format(
+    where="updated_at BETWEEN TIMESTAMP '2024-03-30 23:35:00' AND TIMESTAMP '2024-03-31 00:00:00'")
+BACKFILL_ORDERS_SQL = GOLDEN_ORDERS_SQL_TEMPLATE.format(
+    where="updated_at BETWEEN TIMESTAMP '2024-03-27 23:55:00' AND TIMESTAMP '2024-03-31 00:00:00'")
+
+# Golden orders after the scheduled 15-minute incremental runs of 2024-01-01 to 2024-04-01: a row is
+# applied by run k = ceil((fetched_at - start) / cadence) when its updated_at is at least the previous
+# run time minus the five-minute overlap; runs apply in order.
+CURSOR_CATCHUP_ORDERS_SQL = GOLDEN_ORDERS_SQL_TEMPLATE.replace("ingest_seq,\n         status,", "run_order AS ingest_seq,\n         status,", 1).replace(
+    "FROM order_feed\n  WHERE {where}",
+    """FROM (
+    SELECT *, k * 1000000000000 + ingest_seq AS run_order FROM (
+      SELECT *, CAST(ceil(epoch_us(fetched_at - TIMESTAMP '2024-01-01 00:00:00') / 900000000.0) AS BIGINT) AS k
+      FROM order_feed)
+    WHERE k BETWEEN 1 AND 8736
+      AND updated_at >= TIMESTAMP '2024-01-01 00:00:00' + to_microseconds((k - 1) * 900000000) - INTERVAL 5 MINUTE)""")

@@ -15,6 +15,7 @@ from tallyspark.config import DEFAULT_AS_OF
 from tallyspark.operators.batching import batch_number, number_within, ordered_batch_items
 from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.plans import facebook, google
+from tallyspark.plans.facebook import GOLDEN_FB_INSIGHTS_SQL
 from tallyspark.plans.golden import Golden
 
 
@@ -110,3 +111,14 @@ def _restate(stored, rows, apply, dates, columns):
         return apply(None, rows).select(*columns)
     kept = stored.filter(~touched | F.col("date").isNull())
     return kept.select(*columns).unionByName(apply(stored.filter(touched), rows).select(*columns))
+
+
+# Independent statements for DuckDB over the landed ``insight_feed`` view.
+CAMPAIGNS_TO_REFRESH_SQL = f"""
+WITH golden AS ({GOLDEN_FB_INSIGHTS_SQL})
+SELECT DISTINCT team, campaign_id FROM golden WHERE date >= DATE '2024-03-31' AND spend > 0
+"""
+ADSETS_TO_REFRESH_SQL = f"""
+WITH golden AS ({GOLDEN_FB_INSIGHTS_SQL})
+SELECT DISTINCT team, adset_id FROM golden WHERE date >= DATE '2024-03-31' AND spend > 0
+"""

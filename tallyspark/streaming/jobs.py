@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.plans.facebook import INSIGHT_KEYS, apply_insight_rows
-from tallyspark.plans.orders import ORDER_KEYS, apply_order_rows
+from tallyspark.plans.facebook import GOLDEN_FB_INSIGHTS_SQL, INSIGHT_KEYS, apply_insight_rows
+from tallyspark.plans.orders import GOLDEN_ORDERS_SQL, ORDER_KEYS, apply_order_rows
 from tallyspark.streaming import snapshots
 
 
@@ -134,3 +134,15 @@ def current_golden(spark: SparkSession, layout: StreamLayout) -> DataFrame | Non
 
 def current_board(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
     return snapshots.latest(spark, layout.board)
+
+
+# Independent statements of the final boards for DuckDB over the landed views.
+ORDER_STATUS_BOARD_SQL = f"""
+WITH golden_orders AS ({GOLDEN_ORDERS_SQL})
+SELECT shop_id, status, count(*) AS orders, sum(cod) AS cod_total FROM golden_orders GROUP BY 1, 2
+"""
+SPEND_BOARD_SQL = f"""
+WITH golden AS ({GOLDEN_FB_INSIGHTS_SQL})
+SELECT team, date, sum(spend) AS spend, count(ad_id) AS ads, count(*) FILTER (WHERE spend > 0) AS ads_with_spend
+FROM golden GROUP BY 1, 2
+"""
