@@ -36,15 +36,15 @@ def serial_date(days: Column) -> Column:
     return base + F.make_dt_interval(days=whole - F.lit(2), secs=secs)
 
 
-# Offset timestamp layouts accepted from the ad platforms.
-OFFSET_FORMATS = ("yyyy-MM-dd'T'HH:mm:ssZ", "yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSZ")
+# The ad platforms write offsets without a colon ('+0700'), which the ISO cast does not accept.
+COMPACT_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
 
 
 def to_utc(text: Column) -> Column:
-    """Timestamp text with a UTC offset (or none, read as UTC) to naive UTC; unparseable is NULL."""
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in OFFSET_FORMATS]
-    parsed.append(F.try_to_timestamp(text))
-    return _ntz(F.coalesce(*parsed))
+    """Timestamp text to naive UTC: ISO text (with 'Z', '+07:00' or no offset, read as UTC) or a
+    compact '+0700' offset; unparseable text is NULL."""
+    iso = text.try_cast("timestamp")
+    return _ntz(F.coalesce(iso, F.try_to_timestamp(text, F.lit(COMPACT_OFFSET_FORMAT))))
 
 
 def business_ts(ts: Column, hours: int = DEFAULT_RULES.business_hours_offset) -> Column:

@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 def estimated_size(df: DataFrame) -> int | None:
     """Catalyst's size estimate of ``df`` in bytes (an upper bound for scans and filters)."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

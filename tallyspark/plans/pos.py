@@ -9,7 +9,7 @@ from tallyspark.config import DEFAULT_RULES, BusinessRules
 from tallyspark.functions.jsonpath import variant_text
 from tallyspark.functions.text import clean_identifier, null_tokens, strip_ws
 from tallyspark.functions.timefmt import to_utc
-from tallyspark.operators.upsert import collapse_versions, flag_presence
+from tallyspark.operators.upsert import collapse_versions, last_non_null
 from tallyspark.sources.landed import pos_records
 
 SOURCE_COLUMNS = ("id", "shop_id", "name", "custom_id", "link_source_id", "parent_id", "project_id",
@@ -56,27 +56,25 @@ def pos_order_sources_load(pages: DataFrame, stored: DataFrame | None = None,
 
     Values: the last non-null per column over all snapshots (and ``stored``). Flag: 0 for keys in the
     latest snapshot that has records, -1 for every other key; a snapshot without records changes no
-    flag. The latest snapshot id is a scalar subquery, so no rows move to the Spark driver.
+    flag. Values and flag come from one keyed aggregation; the latest snapshot id is a scalar
+    subquery, so no rows move to the Spark driver.
     """
     spark = pages.sparkSession
     rows = source_rows(pages)
-    fixed = placeholder_sources(spark, rules)
-    fixed_rows = fixed.withColumn("batch_id", F.lit(None).cast("bigint")).withColumn(
-        "seq", F.struct(F.lit(-1).cast("bigint").alias("batch_id"), F.lit(-1).cast("bigint").alias("landing_id"),
-                        F.lit(-1).alias("position")))
-    parts = [rows.select(*SOURCE_COLUMNS, "seq"), fixed_rows.select(*SOURCE_COLUMNS, "seq")]
-    if stored is not None:
-        parts.insert(0, stored.select(*SOURCE_COLUMNS).withColumn("seq", F.struct(
-            F.lit(-2).cast("bigint").alias("batch_id"), F.lit(-2).cast("bigint").alias("landing_id"),
-            F.lit(-2).alias("position"))))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    collapsed = collapse_versions(union, list(SOURCE_KEYS), "seq", list(SOURCE_COLUMNS[2:]))
     latest_batch = rows.select(F.max("batch_id")).scalar()
-    latest_keys = rows.filter(F.col("batch_id") == latest_batch).select(*SOURCE_KEYS).unionByName(fixed.select(*SOURCE_KEYS))
-    flagged = flag_presence(collapsed, latest_keys, list(SOURCE_KEYS))
-    return flagged.select(*SOURCE_COLUMNS, "updated_flag")
+    marked = rows.withColumn("_seen", (F.col("batch_id") == latest_batch).cast("int"))
+    lowest = F.struct(F.lit(-1).cast("bigint").alias("batch_id"), F.lit(-1).cast("bigint").alias("landing_id"),
+                      F.lit(-1).alias("position"))
+    fixed = placeholder_sources(spark, rules).withColumn("seq", lowest).withColumn("_seen", F.lit(1))
+    union = marked.select(*SOURCE_COLUMNS, "seq", "_seen").unionByName(fixed.select(*SOURCE_COLUMNS, "seq", "_seen"))
+    if stored is not None:
+        before_all = F.struct(F.lit(-2).cast("bigint").alias("batch_id"), F.lit(-2).cast("bigint").alias("landing_id"),
+                              F.lit(-2).alias("position"))
+        union = stored.select(*SOURCE_COLUMNS).withColumn("seq", before_all).withColumn("_seen", F.lit(0)).unionByName(union)
+    values = [last_non_null(c, F.col("seq")) for c in SOURCE_COLUMNS[2:]]
+    out = union.groupBy(*SOURCE_KEYS).agg(*values, F.max("_seen").alias("_seen"))
+    flag = F.when(F.col("_seen") == 1, F.lit(0)).otherwise(F.lit(-1)).alias("updated_flag")
+    return out.select(*SOURCE_COLUMNS, flag)
 
 
 TAG_COLUMNS = ("shop_id", "tag_id", "tag_name", "group_id", "group_name")

@@ -18,6 +18,7 @@ from tallyspark.functions.money import ads_ratio, close_rate, is_closed, order_s
 from tallyspark.functions.timefmt import business_day, business_ts, funding_period
 from tallyspark.operators.joins import bounded_broadcast, in_half_open
 from tallyspark.plans.golden import Golden
+from tallyspark.session import ensure_checkpoint_dir
 
 
 def _date(value: dt.date) -> Column:
@@ -234,9 +235,14 @@ REPORT_COLUMNS = ("report", "region", "date", "team", "sales", "close_rate", "ad
 
 
 def leader_kpi_reports(g: Golden, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[str, str] | None = None) -> DataFrame:
-    """The overview, market and team reports from one set of order facts and one spend rollup."""
-    facts = order_fact_rows(g, as_of)
-    spend = spend_rollup(g, as_of)
+    """The overview, market and team reports from one set of order facts and one spend rollup.
+
+    Facts and spend are checkpointed to the shared checkpoint folder, so the three reports read one
+    computed copy and a lost executor recomputes nothing upstream of them.
+    """
+    ensure_checkpoint_dir(g.spark)
+    facts = order_fact_rows(g, as_of).checkpoint()
+    spend = spend_rollup(g, as_of).checkpoint()
     null_s = F.lit(None).cast("string")
     ov = kpi_overview(g, as_of, facts, spend).select(F.lit("overview").alias("report"), null_s.alias("region"), "date",
                                                      null_s.alias("team"), "sales", "close_rate", "ad_spend", "ads_ratio")
