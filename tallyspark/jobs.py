@@ -251,6 +251,10 @@ def resigned_owner_sources(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
 
 # ---------------------------------------------------------------- refresh work lists
 
+def eligible_ad_accounts(spark, base_dir, excluded_teams: tuple[str, ...] = (), known_managers: tuple[int, ...] | None = None):
+    return refresh.eligible_ad_accounts(_g(spark, base_dir), excluded_teams, known_managers)
+
+
 def campaigns_to_refresh(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
     return refresh.campaigns_to_refresh(_g(spark, base_dir), as_of)
 

@@ -23,6 +23,23 @@ def _spending_since(insights: DataFrame, as_of: dt.date) -> DataFrame:
     return insights.filter((F.col("date") >= F.lit(as_of).cast("date")) & (F.col("spend") > 0))
 
 
+def eligible_ad_accounts(g: Golden, excluded_teams: tuple[str, ...] = (),
+                         known_managers: tuple[int, ...] | None = None) -> DataFrame:
+    """Ad accounts whose insights are fetched: Facebook accounts that are active (1) or unsettled (3);
+    Google accounts that are enabled, not managers, of a team that is set and not excluded, under a
+    manager the deployment has credentials for (any manager when ``known_managers`` is None)."""
+    fb = g.fb_accounts.filter(F.col("account_status").isin(1, 3)).select(
+        F.lit("facebook").alias("channel"), F.col("id").alias("account_id"), "team",
+        F.lit(None).cast("bigint").alias("mcc_id"))
+    gg = g.gg_accounts.filter((F.col("status") == "ENABLED") & (F.col("is_manager") == 0) & F.col("team").isNotNull())
+    if excluded_teams:
+        gg = gg.filter(~F.col("team").isin(*excluded_teams))
+    if known_managers is not None:
+        gg = gg.filter(F.col("mcc_id").isin(*known_managers))
+    gg = gg.select(F.lit("google").alias("channel"), F.col("id").cast("string").alias("account_id"), "team", "mcc_id")
+    return fb.unionByName(gg)
+
+
 def campaigns_to_refresh(g: Golden, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return _spending_since(g.fb_insights, as_of).select("team", "campaign_id").distinct()
 

@@ -67,15 +67,15 @@ def order_facts(g: Golden, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 # ---------------------------------------------------------------- source resolution and attribution
 
-def resolve_sources(orders: DataFrame, sources: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
-    """Add ``resolved_account`` to order rows (which carry shop_id, account, order_sources).
+def source_resolution_map(keys: DataFrame, sources: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Distinct resolved sources per distinct (shop_id, account, order_sources).
 
     First of: ``order_sources`` when ``account`` is NULL; the alias of ``account``; the id of every
-    source of the same shop whose ``custom_id`` equals ``account`` (two give two rows); ``account``.
+    source of the same shop whose ``custom_id`` equals ``account`` (two give two values); ``account``.
     """
     s = bounded_broadcast(sources.select(F.col("shop_id").alias("s_shop_id"), F.col("custom_id").alias("s_custom_id"),
                                          F.col("id").alias("s_id")))
-    joined = orders.join(s, (F.col("account") == F.col("s_custom_id")) & (F.col("shop_id") == F.col("s_shop_id")), "left")
+    joined = keys.join(s, (F.col("account") == F.col("s_custom_id")) & (F.col("shop_id") == F.col("s_shop_id")), "left")
     alias = F.lit(None).cast("string")
     if aliases:
         alias_map = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
@@ -84,14 +84,28 @@ def resolve_sources(orders: DataFrame, sources: DataFrame, aliases: dict[str, st
                 .when(alias.isNotNull(), alias)
                 .when(F.col("s_id").isNotNull(), F.col("s_id"))
                 .otherwise(F.col("account")))
-    return joined.withColumn("resolved_account", resolved).drop("s_shop_id", "s_custom_id", "s_id")
+    return joined.select("shop_id", "account", "order_sources", resolved.alias("resolved_account")).distinct()
+
+
+def resolve_sources(rows: DataFrame, sources: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Add ``resolved_account`` to rows carrying shop_id, account and order_sources: one row per input
+    row and distinct resolved value, so duplicate input rows stay duplicates and nothing else fans out.
+
+    The resolution is computed once per distinct key and joined back null-safely.
+    """
+    keys = rows.select("shop_id", "account", "order_sources").distinct()
+    res = source_resolution_map(keys, sources, aliases).select(
+        F.col("shop_id").alias("r_shop"), F.col("account").alias("r_account"),
+        F.col("order_sources").alias("r_sources"), "resolved_account")
+    cond = (rows["shop_id"].eqNullSafe(res["r_shop"]) & rows["account"].eqNullSafe(res["r_account"])
+            & rows["order_sources"].eqNullSafe(res["r_sources"]))
+    return rows.join(bounded_broadcast(res), cond, "inner").drop("r_shop", "r_account", "r_sources")
 
 
 def order_source_resolution(g: Golden, aliases: dict[str, str] | None = None) -> DataFrame:
     """One row per golden order and resolved source value."""
     orders = g.orders.select("shop_id", "order_id", "account", "order_sources")
-    return resolve_sources(orders, g.order_sources, aliases).select(
-        "shop_id", "order_id", "account", "resolved_account").distinct()
+    return resolve_sources(orders, g.order_sources, aliases).select("shop_id", "order_id", "account", "resolved_account")
 
 
 def attribute_team(rows: DataFrame, g: Golden, rules: BusinessRules | None = None) -> DataFrame:

@@ -208,3 +208,60 @@ def test_shop_sales_daily(spark, golden):
     expected["closed_orders"] = expected["closed_orders"].fillna(0)
     cols = ["shop_id", "day", "orders", "closed_orders", "sales"]
     _same(jobs.shop_sales_daily(spark, base).toPandas(), expected, cols, 2)
+
+
+def _resolution(t):
+    o = t["orders"][["shop_id", "order_id", "account", "order_sources"]]
+    src = t["order_sources"][["shop_id", "custom_id", "id"]]
+    out = []
+    for r in o.itertuples(index=False):
+        if pd.isna(r.account) and not pd.isna(r.order_sources):
+            vals = [r.order_sources]
+        else:
+            ids = [] if pd.isna(r.account) else list(src[(src["custom_id"] == r.account) & (src["shop_id"] == r.shop_id)]["id"])
+            vals = ids or [None if pd.isna(r.account) else r.account]
+        out += [(r.shop_id, r.order_id, None if pd.isna(r.account) else r.account, v) for v in dict.fromkeys(vals)]
+    return pd.DataFrame(out, columns=["shop_id", "order_id", "account", "resolved_account"])
+
+
+def test_order_source_resolution(spark, golden):
+    base, t = golden
+    cols = ["shop_id", "order_id", "account", "resolved_account"]
+    _same(jobs.order_source_resolution(spark, base).toPandas(), _resolution(t), cols)
+
+
+def test_order_team_attribution(spark, golden):
+    base, t = golden
+    res = _resolution(t).merge(t["orders"][["shop_id", "order_id", "p_utm_source", "marketer_id", "inserted_at"]],
+                               on=["shop_id", "order_id"])
+    res["day"] = (res["inserted_at"] + H7).dt.normalize()
+    utm = _dim(t["utm_registry"][["utm_source", "team"]].rename(columns={"team": "u"}), "utm_source")
+    own = t["source_owners"][["order_source_id", "team", "from_at", "until_at"]].rename(columns={"team": "w"})
+    own = own.assign(f=(own["from_at"] + H7).dt.normalize(), e=(own["until_at"] + H7).dt.normalize())
+    mk = _dim(t["marketers"][["marketer_id", "team"]].rename(columns={"team": "m"}), "marketer_id")
+    out = []
+    for r in res.itertuples(index=False):
+        us = list(utm[utm["utm_source"] == r.p_utm_source]["u"]) if not pd.isna(r.p_utm_source) else []
+        ws = list(own[(own["order_source_id"] == r.resolved_account) & (own["f"] <= r.day) & (r.day < own["e"])]["w"]) \
+            if not pd.isna(r.resolved_account) else []
+        ms = list(mk[mk["marketer_id"] == r.marketer_id]["m"]) if not pd.isna(r.marketer_id) else []
+        for u in us or [None]:
+            for w in ws or [None]:
+                for m in ms or [None]:
+                    team = next((x for x in (u, w, m) if x is not None and not pd.isna(x)), None)
+                    out.append((r.shop_id, r.order_id, r.resolved_account, team))
+    cols = ["shop_id", "order_id", "resolved_account", "team"]
+    _same(jobs.order_team_attribution(spark, base).toPandas(), pd.DataFrame(out, columns=cols), cols)
+
+
+def test_eligible_accounts(spark, golden):
+    base, t = golden
+    fb = t["fb_accounts"]
+    fb = fb[fb["account_status"].isin([1, 3])]
+    gg = t["gg_accounts"]
+    gg = gg[(gg["status"] == "ENABLED") & (gg["is_manager"] == 0) & gg["team"].notna() & (gg["team"] != "Team X")]
+    expected = [("facebook", r.id, r.team, None) for r in fb.itertuples()] + \
+               [("google", str(r.id), r.team, r.mcc_id) for r in gg.itertuples()]
+    cols = ["channel", "account_id", "team", "mcc_id"]
+    got = jobs.eligible_ad_accounts(spark, base, excluded_teams=("Team X",)).toPandas()
+    _same(got, pd.DataFrame(expected, columns=cols), cols)
