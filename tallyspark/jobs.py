@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_RULES, BusinessRules
-from tallyspark.plans import analytics, audits, facebook, google, orders, pos, refresh, reports, serial, sheets, warnings
+from tallyspark.plans import analytics, audits, facebook, orders, pos, refresh, reports, serial, sheets, warnings
 from tallyspark.plans.golden import Golden
 from tallyspark.session import new_run_dir
 from tallyspark.sources import landed

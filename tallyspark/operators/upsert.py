@@ -83,16 +83,3 @@ def last_per_key(df: DataFrame, keys: Sequence[str], seq: str | Column,
         columns = [c for c in df.columns if c not in keys and c != seq_name]
     last = df.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_last"))
     return last.select(*keys, *[F.col("_last")[c].alias(c) for c in columns])
-
-
-def flag_presence(collapsed: DataFrame, snapshot_keys: DataFrame, keys: Sequence[str],
-                  flag: str = "updated_flag", present: int = 0, absent: int = -1) -> DataFrame:
-    """Soft-delete flag: ``present`` for keys in the latest snapshot, ``absent`` for all others.
-
-    ``snapshot_keys`` holds the distinct keys of that snapshot; the match is null-safe.
-    """
-    marks = snapshot_keys.select(*keys).distinct().withColumn("_seen", F.lit(True))
-    cond = [collapsed[k].eqNullSafe(marks[k]) for k in keys]
-    joined = collapsed.join(marks, cond, "left")
-    return joined.select(*[collapsed[c] for c in collapsed.columns],
-                         F.when(marks["_seen"], F.lit(present)).otherwise(F.lit(absent)).alias(flag))

@@ -125,13 +125,6 @@ def fb_ad_insights_load(feed: DataFrame) -> DataFrame:
     return apply_insight_rows(None, feed)
 
 
-def raw_insights(feed: DataFrame) -> DataFrame:
-    """Raw insight rows keyed by (ad_id, date_start), every value as text (lists as JSON)."""
-    text = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array"
-            else F.col(f.name).cast("string").alias(f.name) for f in feed.schema.fields if f.name != "ingest_seq"]
-    return collapse_versions(feed.select(*text, "ingest_seq"), ["ad_id", "date_start"], "ingest_seq")
-
-
 # ---------------------------------------------------------------- campaigns, ad sets, ads
 
 def _budget(name: str) -> Column:

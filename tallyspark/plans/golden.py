@@ -13,18 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.config import DEFAULT_RULES, BusinessRules
 from tallyspark.plans import facebook, google, orders, pos, sheets
 from tallyspark.sources.tables import read_table
+from tallyspark.sources.warehouse import Warehouse
+
+
+# Golden tables a load run materialises, with their partition column (business date for facts).
+MATERIALISED = {
+    "orders": ("business_date",),
+    "fb_insights": ("date",),
+    "gg_insights": ("date",),
+    "order_sources": (), "fb_accounts": (), "fb_ads": (), "fb_creatives": (), "fb_pages": (), "gg_accounts": (),
+    "shops": (), "rates": (), "team_regions": (), "source_owners": (), "utm_registry": (), "marketers": (),
+}
 
 
 class Golden:
     """Golden tables derived from the landed tables under ``base_dir``.
 
-    Sheet-derived dimensions are read without the recent-days filter, as reports need all records.
+    With ``warehouse``, tables that a load run materialised there (see :func:`write_golden_tables`) are
+    read instead of recomputed, and date filters on facts prune their date partitions. Sheet-derived
+    dimensions are read without the recent-days filter, as reports need all records.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, rules: BusinessRules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, base_dir: str, rules: BusinessRules = DEFAULT_RULES,
+                 warehouse: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.rules = rules
+        self.warehouse = Warehouse(spark, warehouse) if warehouse else None
+
+    def _pick(self, name: str, build) -> DataFrame:
+        stored = self.stored(name)
+        return stored if stored is not None else build()
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The materialised golden table ``name``, or None."""
+        return self.warehouse.read(f"golden/{name}") if self.warehouse is not None else None
 
     def landed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -53,11 +76,11 @@ class Golden:
     # POS
     @cached_property
     def orders(self) -> DataFrame:
-        return orders.pos_orders_load(self.order_feed)
+        return self._pick("orders", lambda: orders.pos_orders_load(self.order_feed))
 
     @cached_property
     def order_sources(self) -> DataFrame:
-        return pos.pos_order_sources_load(self.pos_pages, rules=self.rules)
+        return self._pick("order_sources", lambda: pos.pos_order_sources_load(self.pos_pages, rules=self.rules))
 
     @cached_property
     def tags(self) -> DataFrame:
@@ -66,11 +89,11 @@ class Golden:
     # Facebook
     @cached_property
     def fb_insights(self) -> DataFrame:
-        return facebook.fb_ad_insights_load(self.insight_feed)
+        return self._pick("fb_insights", lambda: facebook.fb_ad_insights_load(self.insight_feed))
 
     @cached_property
     def fb_accounts(self) -> DataFrame:
-        return facebook.fb_ad_accounts_load(self.graph_pages, rules=self.rules)
+        return self._pick("fb_accounts", lambda: facebook.fb_ad_accounts_load(self.graph_pages, rules=self.rules))
 
     @cached_property
     def fb_campaigns(self) -> DataFrame:
@@ -82,11 +105,11 @@ class Golden:
 
     @cached_property
     def fb_ads(self) -> DataFrame:
-        return facebook.fb_ad_ads_load(self.graph_pages)
+        return self._pick("fb_ads", lambda: facebook.fb_ad_ads_load(self.graph_pages))
 
     @cached_property
     def fb_creatives(self) -> DataFrame:
-        return facebook.fb_ad_creatives_load(self.graph_pages)
+        return self._pick("fb_creatives", lambda: facebook.fb_ad_creatives_load(self.graph_pages))
 
     @cached_property
     def fb_creatives_patched(self) -> DataFrame:
@@ -94,41 +117,41 @@ class Golden:
 
     @cached_property
     def fb_pages(self) -> DataFrame:
-        return facebook.fb_pages_load(self.graph_pages)
+        return self._pick("fb_pages", lambda: facebook.fb_pages_load(self.graph_pages))
 
     # Google
     @cached_property
     def gg_insights(self) -> DataFrame:
-        return google.gg_ad_insights_load(self.landed("google_rows"), self.rules)
+        return self._pick("gg_insights", lambda: google.gg_ad_insights_load(self.landed("google_rows"), self.rules))
 
     @cached_property
     def gg_accounts(self) -> DataFrame:
-        return google.gg_ad_accounts_load(self.landed("google_customers"))
+        return self._pick("gg_accounts", lambda: google.gg_ad_accounts_load(self.landed("google_customers")))
 
     # sheets
     @cached_property
     def shops(self) -> DataFrame:
-        return sheets.shop_map_load(self.sheet_pages, self.rules)
+        return self._pick("shops", lambda: sheets.shop_map_load(self.sheet_pages, self.rules))
 
     @cached_property
     def rates(self) -> DataFrame:
-        return sheets.exchange_rates_load(self.sheet_pages, self.rules)
+        return self._pick("rates", lambda: sheets.exchange_rates_load(self.sheet_pages, self.rules))
 
     @cached_property
     def team_regions(self) -> DataFrame:
-        return sheets.team_region_bridge_load(self.sheet_pages, self.rules)
+        return self._pick("team_regions", lambda: sheets.team_region_bridge_load(self.sheet_pages, self.rules))
 
     @cached_property
     def source_owners(self) -> DataFrame:
-        return sheets.source_owners_load(self.sheet_pages, None, self.rules)
+        return self._pick("source_owners", lambda: sheets.source_owners_load(self.sheet_pages, None, self.rules))
 
     @cached_property
     def utm_registry(self) -> DataFrame:
-        return sheets.utm_registry_load(self.sheet_pages, None, self.rules)
+        return self._pick("utm_registry", lambda: sheets.utm_registry_load(self.sheet_pages, None, self.rules))
 
     @cached_property
     def marketers(self) -> DataFrame:
-        return sheets.marketer_map_load(self.sheet_pages, self.rules)
+        return self._pick("marketers", lambda: sheets.marketer_map_load(self.sheet_pages, self.rules))
 
     @cached_property
     def team_kpis(self) -> DataFrame:
@@ -156,3 +179,21 @@ class Golden:
 
     def board(self, sheet: str, mapping) -> DataFrame:
         return sheets.board(self.sheet_pages, sheet, mapping)
+
+
+def write_golden_tables(spark: SparkSession, base_dir: str, root: str, rules: BusinessRules = DEFAULT_RULES) -> None:
+    """Materialise the golden tables the reports read, each as a new version under ``root``.
+
+    Orders carry a ``business_date`` partition column (the business day of ``inserted_at``) and
+    insights are partitioned by ``date``, so trailing-window reports read only recent partitions.
+    """
+    from pyspark.sql import functions as F
+    from tallyspark.functions.timefmt import business_day
+
+    g = Golden(spark, base_dir, rules)
+    wh = Warehouse(spark, root)
+    for name, partition_by in MATERIALISED.items():
+        df = getattr(g, name)
+        if name == "orders":
+            df = df.withColumn("business_date", business_day(F.col("inserted_at"), rules.business_hours_offset))
+        wh.write(f"golden/{name}", df, partition_by)

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tallyspark.config import DEFAULT_NOW, DEFAULT_RULES, BusinessRules
 from tallyspark.functions.text import split_return_reason
@@ -100,16 +99,6 @@ def flatten_orders(feed: DataFrame) -> DataFrame:
     return feed.select(*[c.alias(n) for n, c in cols.items()], F.col("ingest_seq"))
 
 
-def raw_orders(feed: DataFrame) -> DataFrame:
-    """Raw orders: landed columns as text (nested values as JSON, NULL kept NULL), one row per
-    (shop_id, id) with each column's last non-null value."""
-    nested = (StructType, ArrayType, MapType)
-    text = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested)
-            else F.col(f.name).cast("string").alias(f.name)
-            for f in feed.schema.fields if f.name != "ingest_seq"]
-    return upsert_coalesce(None, feed.select(*text, F.col("ingest_seq")), ["shop_id", "id"], "ingest_seq")
-
-
 def apply_order_rows(stored: DataFrame | None, feed_rows: DataFrame) -> DataFrame:
     """Flatten ``feed_rows`` and upsert them onto ``stored`` (None for an empty table)."""
     golden = upsert_coalesce(stored, flatten_orders(feed_rows), list(ORDER_KEYS), "ingest_seq",

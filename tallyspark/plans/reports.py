@@ -13,22 +13,18 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
+from tallyspark.config import DEFAULT_AS_OF, BusinessRules
 from tallyspark.functions.money import ads_ratio, close_rate, is_closed, order_sales_base
 from tallyspark.functions.timefmt import business_day, business_ts, funding_period
 from tallyspark.operators.joins import bounded_broadcast, in_half_open
 from tallyspark.plans.golden import Golden
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import materialize
 
 
 def _date(value: dt.date) -> Column:
     return F.lit(value).cast("date")
 
 
-def _midnight(value: dt.date) -> Column:
-    return F.lit(dt.datetime.combine(value, dt.time())).cast("timestamp_ntz")
-
-
 # ---------------------------------------------------------------- order facts
 
 def order_fact_rows(g: Golden, as_of: dt.date | None = DEFAULT_AS_OF, rules: BusinessRules | None = None) -> DataFrame:
@@ -42,6 +38,9 @@ def order_fact_rows(g: Golden, as_of: dt.date | None = DEFAULT_AS_OF, rules: Bus
     orders = g.orders.filter(~F.array_contains(F.col("tags_id"), F.lit(rules.excluded_tag)))
     if as_of is not None:
         since = dt.datetime.combine(as_of - dt.timedelta(days=rules.kpi_lookback_days), dt.time())
+        if "business_date" in orders.columns:
+            # Materialised orders are partitioned by business date: prune to the window's partitions.
+            orders = orders.filter(F.col("business_date") >= F.lit(since.date()))
         orders = orders.filter(business_ts(F.col("inserted_at"), rules.business_hours_offset)
                                >= F.lit(since).cast("timestamp_ntz"))
     o = orders.withColumn("day", business_day(F.col("inserted_at"), rules.business_hours_offset)).alias("o")
@@ -225,7 +224,7 @@ def kpi_by_team(g: Golden, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[str, st
                 facts: DataFrame | None = None, spend: DataFrame | None = None) -> DataFrame:
     """Per region, business day and attributed team, driven by orders; groups without a closed order
     vanish. Sorted by date descending, then team with NULL first."""
-    facts = order_fact_rows(g, as_of) if facts is None else facts
+    facts = materialize(order_fact_rows(g, as_of)) if facts is None else facts
     spend = spend_rollup(g, as_of) if spend is None else spend
     resolved = resolve_sources(facts, g.order_sources, aliases).select(*TEAM_FACT_COLUMNS).distinct()
     teamed = attribute_team(resolved, g)
@@ -254,9 +253,8 @@ def leader_kpi_reports(g: Golden, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[
     Facts and spend are checkpointed to the shared checkpoint folder, so the three reports read one
     computed copy and a lost executor recomputes nothing upstream of them.
     """
-    ensure_checkpoint_dir(g.spark)
-    facts = order_fact_rows(g, as_of).checkpoint()
-    spend = spend_rollup(g, as_of).checkpoint()
+    facts = materialize(order_fact_rows(g, as_of))
+    spend = materialize(spend_rollup(g, as_of))
     null_s = F.lit(None).cast("string")
     ov = kpi_overview(g, as_of, facts, spend).select(F.lit("overview").alias("report"), null_s.alias("region"), "date",
                                                      null_s.alias("team"), "sales", "close_rate", "ad_spend", "ads_ratio")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
+from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES
 from tallyspark.functions.money import source_label, status_change
 from tallyspark.functions.timefmt import business_day, business_ts
 from tallyspark.operators.batching import batch_number, number_within, ordered_batch_items

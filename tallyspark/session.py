@@ -59,3 +59,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where one intermediate result feeds several branches of a plan that Spark cannot share
+    (their column pruning differs), and so that a lost executor recomputes nothing upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
