@@ -85,8 +85,10 @@ def _ad_pages(g: Golden) -> DataFrame:
     """Golden insight rows with the account's team and name and the page (creative actor) of the ad."""
     acc = bounded_broadcast(g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("a_team"),
                                                  F.col("name").alias("a_name")))
-    ads = g.fb_ads.select(F.col("ad_id").alias("x_ad"), F.col("creative_id").alias("x_creative"))
-    cr = g.fb_creatives.select(F.col("creative_id").alias("c_id"), F.col("actor_id"))
+    # Ads and creatives are dimensions: broadcast while small; beyond the limit a shuffle join whose
+    # skewed keys (a creative shared by many ads) adaptive execution splits.
+    ads = bounded_broadcast(g.fb_ads.select(F.col("ad_id").alias("x_ad"), F.col("creative_id").alias("x_creative")))
+    cr = bounded_broadcast(g.fb_creatives.select(F.col("creative_id").alias("c_id"), F.col("actor_id")))
     rows = g.fb_insights.join(acc, F.col("account_id") == F.col("a_id"), "left")
     rows = rows.join(ads, F.col("ad_id") == F.col("x_ad"), "left")
     rows = rows.join(cr, F.col("x_creative") == F.col("c_id"), "left")
