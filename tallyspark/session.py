@@ -62,10 +62,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+    """Write ``df`` once as a parquet table under the shared checkpoint folder and read it back.
 
-    Used where one intermediate result feeds several branches of a plan that Spark cannot share
-    (their column pruning differs), and so that a lost executor recomputes nothing upstream.
+    Used where one intermediate result feeds several branches of a plan that Spark cannot share (their
+    column pruning differs). The written table cuts the lineage, so a lost executor recomputes nothing
+    upstream of it, and the result is computed exactly once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_work_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
