@@ -10,17 +10,39 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_RULES
 
 
-def _ntz(value: Column) -> Column:
-    """An instant as its naive UTC wall time (the session zone is UTC)."""
-    return value.cast("timestamp_ntz")
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def ntz_lit(value: dt.datetime | dt.date) -> Column:
+    """A naive UTC timestamp literal, independent of the session and Python time zones."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def ntz_from_micros(micros: Column) -> Column:
+    """Epoch microseconds to a naive UTC timestamp by interval arithmetic (no time zone involved)."""
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY))
+    rest = (micros - days * F.lit(_MICROS_PER_DAY)).cast("decimal(18,0)") / F.lit(1_000_000)
+    return ntz_lit(EPOCH) + F.make_dt_interval(days=days.cast("int"), secs=rest.cast("decimal(18,6)"))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (naive timestamps)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def epoch_ms_capped(ms: Column, cap: dt.datetime = DEFAULT_RULES.timestamp_cap) -> Column:
     """Epoch milliseconds (long, double or numeric text) to naive UTC, capped at ``cap``; NULL stays NULL."""
-    micros = F.round(ms.cast("double") * 1000, 0).try_cast("bigint")
-    ts = _ntz(F.timestamp_micros(micros))
-    cap_lit = F.lit(cap).cast("timestamp_ntz")
-    return F.when(ts > cap_lit, cap_lit).otherwise(ts)
+    value = ms.cast("double")
+    cap_ms = (cap - EPOCH).total_seconds() * 1000
+    floor_ms = (dt.datetime(1, 1, 2) - EPOCH).total_seconds() * 1000
+    micros = F.round(value * 1000, 0).try_cast("bigint")
+    return (F.when(value > F.lit(cap_ms), ntz_lit(cap))
+            .when(value >= F.lit(floor_ms), ntz_from_micros(micros)))
 
 
 def serial_date(days: Column) -> Column:
@@ -32,7 +54,7 @@ def serial_date(days: Column) -> Column:
     n = days.cast("double")
     whole = F.floor(n).try_cast("int")
     secs = F.round((n - F.floor(n)) * 86_400, 6).cast("decimal(18,6)")
-    base = F.lit(dt.datetime(1900, 1, 1)).cast("timestamp_ntz")
+    base = ntz_lit(dt.datetime(1900, 1, 1))
     return base + F.make_dt_interval(days=whole - F.lit(2), secs=secs)
 
 
@@ -40,11 +62,15 @@ def serial_date(days: Column) -> Column:
 COMPACT_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
 
 
+_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
+
+
 def to_utc(text: Column) -> Column:
-    """Timestamp text to naive UTC: ISO text (with 'Z', '+07:00' or no offset, read as UTC) or a
-    compact '+0700' offset; unparseable text is NULL."""
-    iso = text.try_cast("timestamp")
-    return _ntz(F.coalesce(iso, F.try_to_timestamp(text, F.lit(COMPACT_OFFSET_FORMAT))))
+    """Timestamp text to naive UTC: text with an offset ('Z', '+07:00' or the platforms' '+0700') is
+    converted to UTC; text without one is read as UTC already; unparseable text is NULL."""
+    instant = F.coalesce(text.try_cast("timestamp"), F.try_to_timestamp(text, F.lit(COMPACT_OFFSET_FORMAT)))
+    with_offset = ntz_from_micros(F.unix_micros(instant))
+    return F.when(text.rlike(_OFFSET), with_offset).otherwise(text.try_cast("timestamp_ntz"))
 
 
 def business_ts(ts: Column, hours: int = DEFAULT_RULES.business_hours_offset) -> Column:
@@ -59,7 +85,7 @@ def business_day(ts: Column, hours: int = DEFAULT_RULES.business_hours_offset) -
 
 def to_epoch_ms(day: Column) -> Column:
     """A date to epoch milliseconds of its UTC midnight, as sheets expect dates."""
-    return F.unix_millis(day.cast("timestamp"))
+    return F.unix_date(day).cast("bigint") * F.lit(86_400_000)
 
 
 def funding_period(day: Column) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.timefmt import business_day
+from tallyspark.functions.timefmt import business_day, micros_between, ntz_lit
 from tallyspark.operators.batching import number_within
 from tallyspark.operators.joins import bounded_broadcast, in_half_open
 from tallyspark.plans.golden import Golden
@@ -49,7 +49,7 @@ def source_owner_overlaps(g: Golden) -> DataFrame:
     owners = g.source_owners.filter(F.col("order_source_id").isNotNull() & F.col("from_at").isNotNull()).select(
         F.col("order_source_id").alias("src"), "record_id", "team", "from_at", "until_at")
     ranked = number_within(owners, ["src"], [F.col("from_at"), F.col("record_id")], "rank")
-    end = F.coalesce(F.col("until_at"), F.lit(_OPEN_END).cast("timestamp_ntz"))
+    end = F.coalesce(F.col("until_at"), ntz_lit(_OPEN_END))
     # Ends sort before starts at equal times: a start equal to an end does not overlap.
     starts = owners.select("src", F.col("from_at").alias("t"), F.lit(1).alias("kind"), "record_id")
     ends = owners.select("src", end.alias("t"), F.lit(0).alias("kind"), "record_id")
@@ -91,7 +91,7 @@ def creative_tracking_gaps(g: Golden) -> DataFrame:
 
 
 def _seconds_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(1_000_000)
+    return micros_between(earlier, later) / F.lit(1_000_000)
 
 
 def feed_lateness_audit(g: Golden) -> DataFrame:

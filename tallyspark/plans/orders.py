@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_NOW, DEFAULT_RULES, BusinessRules
 from tallyspark.functions.text import split_return_reason
-from tallyspark.functions.timefmt import to_utc
+from tallyspark.functions.timefmt import EPOCH, micros_between, ntz_lit, to_utc
 from tallyspark.operators.upsert import upsert_coalesce
 
 ORDER_KEYS = ("shop_id", "order_id")
@@ -112,7 +112,7 @@ def pos_orders_load(feed: DataFrame) -> DataFrame:
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_lit(value)
 
 
 def incremental_window(now: dt.datetime = DEFAULT_NOW, last_run: dt.datetime | None = None,
@@ -149,7 +149,7 @@ def pos_orders_backfill(feed: DataFrame, stored: DataFrame | None = None, now: d
 def catchup_run_index(fetched_at: Column, start: dt.datetime, cadence: dt.timedelta) -> Column:
     """Index k of the scheduled run that picks up a row: t_(k-1) < fetched_at <= t_k."""
     step_us = int(cadence.total_seconds() * 1_000_000)
-    offset_us = F.unix_micros(fetched_at.cast("timestamp")) - F.lit(int((start - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000))
+    offset_us = micros_between(ntz_lit(start), fetched_at)
     return (F.floor((offset_us - 1) / F.lit(step_us)) + 1).cast("bigint")
 
 
@@ -168,7 +168,7 @@ def catchup_applied_rows(feed: DataFrame, start: dt.datetime, end: dt.datetime,
     overlap_us = rules.reread_overlap_minutes * 60 * 1_000_000
     start_us = int((start - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     prev_t_us = F.lit(start_us) + (k - 1) * F.lit(step_us)
-    updated_us = F.unix_micros(F.col("updated_at").cast("timestamp"))
+    updated_us = micros_between(ntz_lit(EPOCH), F.col("updated_at"))
     return (feed.withColumn("run_k", k)
             .filter((F.col("run_k") >= 1) & (F.col("run_k") <= last_k))
             .filter(updated_us >= prev_t_us - F.lit(overlap_us)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_AS_OF, BusinessRules
 from tallyspark.functions.money import ads_ratio, close_rate, is_closed, order_sales_base
-from tallyspark.functions.timefmt import business_day, business_ts, funding_period
+from tallyspark.functions.timefmt import business_day, business_ts, funding_period, ntz_lit
 from tallyspark.operators.joins import bounded_broadcast, in_half_open
 from tallyspark.plans.golden import Golden
 from tallyspark.session import materialize
@@ -42,7 +42,7 @@ def order_fact_rows(g: Golden, as_of: dt.date | None = DEFAULT_AS_OF, rules: Bus
             # Materialised orders are partitioned by business date: prune to the window's partitions.
             orders = orders.filter(F.col("business_date") >= F.lit(since.date()))
         orders = orders.filter(business_ts(F.col("inserted_at"), rules.business_hours_offset)
-                               >= F.lit(since).cast("timestamp_ntz"))
+                               >= ntz_lit(since))
     o = orders.withColumn("day", business_day(F.col("inserted_at"), rules.business_hours_offset)).alias("o")
     shops = bounded_broadcast(g.shops.select("shop_id", "region", F.col("currency").alias("shop_currency"))).alias("s")
     with_shop = o.join(shops, F.col("o.shop_id") == F.col("s.shop_id"), "left")

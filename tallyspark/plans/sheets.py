@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
 from tallyspark.functions.jsonpath import variant_number, variant_path, variant_text
 from tallyspark.functions.text import resize_avatar_url, team_with_prefix
-from tallyspark.functions.timefmt import business_ts, epoch_ms_capped
+from tallyspark.functions.timefmt import business_ts, epoch_ms_capped, ntz_lit
 from tallyspark.operators.upsert import collapse_versions
 from tallyspark.sources.landed import sheet_records
 from tallyspark.sources.sheets import latest_records, load_sheet, modified_after, project_mapping
@@ -282,7 +282,7 @@ def sheet_recent_changes(pages: DataFrame, as_of: dt.date = DEFAULT_AS_OF, sheet
     start = dt.datetime.combine(as_of - dt.timedelta(days=rules.sheet_recent_days), dt.time())
     out = latest.select("record_id", F.to_json("fields").alias("fields"),
                         epoch_ms_capped(variant_number(modified), rules.timestamp_cap).alias("modified"))
-    return out.filter(F.col("modified") > F.lit(start).cast("timestamp_ntz"))
+    return out.filter(F.col("modified") > ntz_lit(start))
 
 
 # Published boards read back by the reports (latest version of each record).

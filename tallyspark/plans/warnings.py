@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES
 from tallyspark.functions.money import source_label, status_change
-from tallyspark.functions.timefmt import business_day, business_ts
+from tallyspark.functions.timefmt import business_day, business_ts, ntz_lit
 from tallyspark.operators.batching import batch_number, number_within, ordered_batch_items
 from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.plans import sheets
@@ -17,7 +17,7 @@ from tallyspark.plans.golden import Golden
 
 
 def _midnight(value: dt.date) -> Column:
-    return F.lit(dt.datetime.combine(value, dt.time())).cast("timestamp_ntz")
+    return ntz_lit(value)
 
 
 # ---------------------------------------------------------------- account sheet sync

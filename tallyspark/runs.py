@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
+from tallyspark.functions.timefmt import ntz_lit
 from tallyspark.plans import orders, reports
 from tallyspark.plans.golden import Golden
 from tallyspark.sources.sinks import land_raw, payload_batches, replace_changes
@@ -27,8 +28,7 @@ def run_order_window(spark: SparkSession, base_dir: str, root: str, start: dt.da
     """Upsert feed rows with ``start <= updated_at <= end`` into the raw and golden order tables."""
     wh = Warehouse(spark, root)
     feed = read_table(spark, base_dir, "order_feed")
-    window = feed.filter((F.col("updated_at") >= F.lit(start).cast("timestamp_ntz"))
-                         & (F.col("updated_at") <= F.lit(end).cast("timestamp_ntz")))
+    window = feed.filter((F.col("updated_at") >= ntz_lit(start)) & (F.col("updated_at") <= ntz_lit(end)))
     if window.isEmpty():
         return
     wh.write(RAW_ORDERS, land_raw(wh.read(RAW_ORDERS), window, ["shop_id", "id"], "ingest_seq"))
@@ -78,3 +78,10 @@ def run_leader_kpi_publish(spark: SparkSession, base_dir: str, root: str, as_of:
         parts.append(payload_batches(changes, size).withColumn("sheet", F.lit(sheet)))
     outbox = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return Warehouse(spark, root).write("_outbox/leader_kpi", outbox)
+
+
+def run_raw_tables(spark: SparkSession, base_dir: str, root: str) -> dict[str, int]:
+    """Write every raw table (landed values as text per source key) as a new version under ``root``."""
+    from tallyspark.plans.raw import raw_tables
+    wh = Warehouse(spark, root)
+    return {name: wh.write(f"raw/{name}", df) for name, df in raw_tables(Golden(spark, base_dir)).items()}

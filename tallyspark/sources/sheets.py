@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_RULES, BusinessRules
 from tallyspark.functions.jsonpath import array_items_or_null, variant_long_rounded, variant_number, variant_path, variant_text
-from tallyspark.functions.timefmt import epoch_ms_capped, serial_date
+from tallyspark.functions.timefmt import epoch_ms_capped, ntz_lit, serial_date
 from tallyspark.operators.upsert import collapse_versions, last_per_key
 from tallyspark.sources.landed import sheet_records
 
@@ -59,7 +59,7 @@ def modified_after(records: DataFrame, as_of: dt.date, days: int, rules: Busines
     """Records whose 'Last Modified Date' field is strictly after 00:00 UTC of ``as_of - days``."""
     start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
     modified = epoch_ms_capped(variant_number(variant_path(F.col("fields"), [LAST_MODIFIED_FIELD])), rules.timestamp_cap)
-    return records.filter(modified > F.lit(start).cast("timestamp_ntz"))
+    return records.filter(modified > ntz_lit(start))
 
 
 def load_sheet(pages: DataFrame, sheet: str, mapping: Mapping, keys: Sequence[str],
