@@ -83,3 +83,27 @@ def last_per_key(df: DataFrame, keys: Sequence[str], seq: str | Column,
         columns = [c for c in df.columns if c not in keys and c != seq_name]
     last = df.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_last"))
     return last.select(*keys, *[F.col("_last")[c].alias(c) for c in columns])
+
+
+
+def upsert_soft_delete(stored: DataFrame | None, snapshot: DataFrame, keys: Sequence[str], seq: str,
+                       flag: str = "updated_flag", columns: Sequence[str] | None = None) -> DataFrame:
+    """Upsert a full snapshot and flag presence: 0 for keys in the snapshot (returning keys revive),
+    -1 for every other stored key. An empty snapshot flags nothing and changes nothing.
+
+    Values and flag come from one keyed aggregation over ``stored ∪ snapshot``.
+    """
+    if snapshot.isEmpty():
+        return stored if stored is not None else snapshot
+    if columns is None:
+        columns = [c for c in snapshot.columns if c not in keys and c != seq]
+    batch = snapshot.select(*keys, *columns, F.struct(F.lit(1).alias("tier"), F.col(seq).alias("seq")).alias(ORDER),
+                            F.lit(1).alias("_seen"))
+    union = batch
+    if stored is not None:
+        old = stored.select(*keys, *columns, F.struct(F.lit(0).alias("tier"),
+                                                      F.lit(None).cast(snapshot.schema[seq].dataType).alias("seq")).alias(ORDER),
+                            F.lit(0).alias("_seen"))
+        union = old.unionByName(batch)
+    out = union.groupBy(*keys).agg(*[last_non_null(c, F.col(ORDER)) for c in columns], F.max("_seen").alias("_seen"))
+    return out.select(*keys, *columns, F.when(F.col("_seen") == 1, F.lit(0)).otherwise(F.lit(-1)).alias(flag))
