@@ -85,3 +85,46 @@ def run_raw_tables(spark: SparkSession, base_dir: str, root: str) -> dict[str, i
     from tallyspark.plans.raw import raw_tables
     wh = Warehouse(spark, root)
     return {name: wh.write(f"raw/{name}", df) for name, df in raw_tables(Golden(spark, base_dir)).items()}
+
+
+def person_cell(user_id):
+    """A person cell value: ``[{"id": user_id}]`` (also for a NULL id)."""
+    return F.array(F.struct(user_id.alias("id")))
+
+
+def publish_report(spark: SparkSession, base_dir: str, root: str, sheet: str, report: DataFrame,
+                   mode: str = "replace", size: int = DEFAULT_RULES.sheet_batch_size) -> int | None:
+    """Write the change set that publishes ``report`` to ``sheet`` as one outbox version.
+
+    ``replace`` deletes every record of the sheet landed so far, then creates the report rows (an empty
+    report clears the sheet); ``replace_if_rows`` does so only when the report has rows; ``append``
+    creates the rows only. Dates become epoch milliseconds of UTC midnight.
+    """
+    from tallyspark.sources.landed import sheet_record_ids
+    if mode == "replace_if_rows" and report.isEmpty():
+        return None
+    current = None
+    if mode in ("replace", "replace_if_rows"):
+        current = sheet_record_ids(read_table(spark, base_dir, "sheet_pages"), sheet)
+    changes = replace_changes(current, report)
+    return Warehouse(spark, root).write(f"_outbox/{sheet}", payload_batches(changes, size))
+
+
+def run_warning_sheets(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF) -> dict:
+    """Publish the warning and catalog reports: each replaces its sheet, except that the undeclared-page
+    queue replaces the ad sheet only when ads remain and appends new pending pages."""
+    from tallyspark.plans import warnings
+    g = Golden(spark, base_dir)
+    queue = warnings.undeclared_page_queue(g, as_of)
+    ads = queue.filter(F.col("sheet") == "ads").drop("sheet", "status")
+    pages = queue.filter(F.col("sheet") == "pages").select("team", "page_id", "reason", "status")
+    resigned = warnings.resigned_owner_sources(g, as_of).withColumn("owner", person_cell(F.col("owner")))
+    return {
+        "ads_board": publish_report(spark, base_dir, root, "ads_board", ads, "replace_if_rows"),
+        "pages_board": publish_report(spark, base_dir, root, "pages_board", pages, "append"),
+        "source_catalog": publish_report(spark, base_dir, root, "source_catalog", warnings.order_source_catalog(g)),
+        "unlinked_pages": publish_report(spark, base_dir, root, "unlinked_pages", warnings.unlinked_pages(g)),
+        "resigned_owner_sources": publish_report(spark, base_dir, root, "resigned_owner_sources", resigned),
+        "funding_periods": publish_report(spark, base_dir, root, "funding_periods",
+                                          reports.spend_by_funding_period(g, as_of)),
+    }

@@ -8,7 +8,8 @@ import os
 import tempfile
 
 from tallyspark import jobs
-from tallyspark.runs import run_leader_kpi_publish, run_pos_orders_backfill, run_pos_orders_incremental
+from tallyspark.runs import (run_leader_kpi_publish, run_pos_orders_backfill, run_pos_orders_incremental,
+                            run_warning_sheets)
 from tallyspark.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
@@ -52,3 +53,20 @@ def test_leader_publish_outbox(spark, sf001):
     assert (outbox["n"] <= 50).all()
     first = json.loads(outbox[outbox["sheet"] == "kpi_overview"]["payload"].iloc[0])[0]["fields"]
     assert isinstance(first["date"], int)
+
+
+def test_warning_sheets_outbox(spark, sf001):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
+    versions = run_warning_sheets(spark, sf001, root)
+    wh = Warehouse(spark, root)
+    resigned = wh.read("_outbox/resigned_owner_sources").toPandas()
+    created = [rec for p in resigned[resigned["op"] == "create"]["payload"] for rec in json.loads(p)]
+    assert len(created) == jobs.resigned_owner_sources(spark, sf001).count()
+    assert all(isinstance(r["fields"]["owner"], list) for r in created)
+    ads = wh.read("_outbox/ads_board")
+    if versions["ads_board"] is not None:
+        deletes = ads.filter("op = 'delete'").toPandas()
+        landed_ids = {r.record_id for r in jobs.sheet_page_records(spark, sf001).filter("sheet = 'ads_board'").collect()}
+        assert {i for p in deletes["payload"] for i in json.loads(p)} == landed_ids
+    pages = wh.read("_outbox/pages_board").toPandas()
+    assert set(pages["op"]) <= {"create"}
