@@ -181,10 +181,14 @@ def _order_kpis(facts: DataFrame, by: list[str]) -> DataFrame:
         close_rate(F.sum("closed"), F.count(F.lit(1))).alias("close_rate"))
 
 
-def _channel_sums(spend: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
-    fb = spend.filter(F.col("channel") == "facebook").groupBy(*by).agg(F.sum("spend").alias("fb"))
-    gg = spend.filter(F.col("channel") == "google").groupBy(*by).agg(F.sum("spend").alias("google"))
-    return fb, gg
+def _channel_sums(spend: DataFrame, by: list[str]) -> DataFrame:
+    """Facebook and Google spend per ``by`` in one aggregation: ``fb``, ``google`` (each NULL when its
+    rows are missing or all NULL) and ``fb_rows``, the number of Facebook rows."""
+    is_fb = F.col("channel") == "facebook"
+    return spend.groupBy(*by).agg(
+        F.sum(F.when(is_fb, F.col("spend"))).alias("fb"),
+        F.sum(F.when(F.col("channel") == "google", F.col("spend"))).alias("google"),
+        F.count_if(is_fb).alias("fb_rows"))
 
 
 def kpi_overview(g: Golden, as_of: dt.date = DEFAULT_AS_OF, facts: DataFrame | None = None,
@@ -193,8 +197,8 @@ def kpi_overview(g: Golden, as_of: dt.date = DEFAULT_AS_OF, facts: DataFrame | N
     facts = order_fact_rows(g, as_of) if facts is None else facts
     spend = spend_rollup(g, as_of) if spend is None else spend
     daily = _order_kpis(facts.select("order_id", "sales", "day", "closed").distinct(), ["day"])
-    fb, gg = _channel_sums(spend, ["date"])
-    out = fb.join(daily, fb["date"] == daily["day"], "left").join(gg, "date", "left")
+    sums = _channel_sums(spend, ["date"]).filter(F.col("fb_rows") > 0)
+    out = sums.join(daily, sums["date"] == daily["day"], "left")
     ad_spend, ratio = ads_ratio(F.col("fb"), F.col("google"), F.col("sales"))
     return out.select("date", F.col("sales").cast("double").alias("sales"), "close_rate",
                       ad_spend.alias("ad_spend"), ratio.alias("ads_ratio"))
@@ -207,10 +211,10 @@ def kpi_by_market(g: Golden, as_of: dt.date = DEFAULT_AS_OF, facts: DataFrame |
     spend = spend_rollup(g, as_of) if spend is None else spend
     daily = _order_kpis(facts.select("order_id", "sales", "day", "closed", "marketer_id", "region").distinct(),
                         ["region", "day"]).withColumnRenamed("region", "o_region")
-    fb, gg = _channel_sums(spend, ["region", "date"])
-    gg = gg.withColumnRenamed("region", "g_region").withColumnRenamed("date", "g_date")
-    out = fb.join(daily, (fb["region"] == daily["o_region"]) & (fb["date"] == daily["day"]), "left")
-    out = out.join(gg, (F.col("region") == F.col("g_region")) & (F.col("date") == F.col("g_date")), "left")
+    # Google spend matches by plain equality, so a NULL region never takes Google spend.
+    sums = _channel_sums(spend, ["region", "date"]).filter(F.col("fb_rows") > 0).withColumn(
+        "google", F.when(F.col("region").isNotNull(), F.col("google")))
+    out = sums.join(daily, (sums["region"] == daily["o_region"]) & (sums["date"] == daily["day"]), "left")
     ad_spend, ratio = ads_ratio(F.col("fb"), F.col("google"), F.col("sales"))
     return out.select("region", "date", F.col("sales").cast("double").alias("sales"), "close_rate",
                       ad_spend.alias("ad_spend"), ratio.alias("ads_ratio"))
@@ -232,8 +236,7 @@ def kpi_by_team(g: Golden, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[str, st
         F.coalesce(F.sum(F.col("sales") * F.col("closed")), F.lit(0.0)).alias("sales"),
         F.sum("closed").alias("_closed"), F.count(F.lit(1)).alias("_n"))
     grouped = grouped.filter(F.col("_closed") > 0)
-    fb, gg = _channel_sums(spend, ["region", "date", "team"])
-    sp = fb.join(gg, ["region", "date", "team"], "full").select(
+    sp = _channel_sums(spend, ["region", "date", "team"]).select(
         F.col("region").alias("s_region"), F.col("date").alias("s_date"), F.col("team").alias("s_team"), "fb", "google")
     out = grouped.join(sp, (F.col("region") == F.col("s_region")) & (F.col("day") == F.col("s_date"))
                        & (F.col("team") == F.col("s_team")), "left")

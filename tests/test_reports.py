@@ -265,3 +265,44 @@ def test_eligible_accounts(spark, golden):
     cols = ["channel", "account_id", "team", "mcc_id"]
     got = jobs.eligible_ad_accounts(spark, base, excluded_teams=("Team X",)).toPandas()
     _same(got, pd.DataFrame(expected, columns=cols), cols)
+
+
+def test_kpi_by_team(spark, golden):
+    base, t = golden
+    f = facts_frame(t).merge(_resolution(t)[["shop_id", "order_id", "resolved_account"]], on=["shop_id", "order_id"])
+    cols10 = ["order_id", "sales", "resolved_account", "order_sources", "order_sources_name", "p_utm_source", "day",
+              "closed", "marketer_id", "region"]
+    f = f[cols10].drop_duplicates()
+    utm = _dim(t["utm_registry"][["utm_source", "team"]].rename(columns={"team": "u"}), "utm_source")
+    own = t["source_owners"].assign(fd=lambda d: (d["from_at"] + H7).dt.normalize(), ud=lambda d: (d["until_at"] + H7).dt.normalize())
+    mk = _dim(t["marketers"][["marketer_id", "team"]].rename(columns={"team": "m"}), "marketer_id")
+    rows_ = []
+    for r in f.itertuples(index=False):
+        us = list(utm[utm["utm_source"] == r.p_utm_source]["u"]) if not pd.isna(r.p_utm_source) else []
+        ws = list(own[(own["order_source_id"] == r.resolved_account) & (own["fd"] <= r.day) & (r.day < own["ud"])]["team"]) \
+            if not pd.isna(r.resolved_account) else []
+        ms = list(mk[mk["marketer_id"] == r.marketer_id]["m"]) if not pd.isna(r.marketer_id) else []
+        for u in us or [None]:
+            for w in ws or [None]:
+                for m in ms or [None]:
+                    team = next((x for x in (u, w, m) if x is not None and not pd.isna(x)), None)
+                    rows_.append((r.region, r.day, team, r.sales, r.closed))
+    df = pd.DataFrame(rows_, columns=["region", "date", "team", "sales", "closed"])
+    df["sc"] = df["sales"] * df["closed"]
+    g = df.groupby(["region", "date", "team"], dropna=False)
+    grp = pd.DataFrame({"sales": g["sc"].sum(min_count=1).fillna(0.0), "closed": g["closed"].sum(), "n": g.size()}).reset_index()
+    grp = grp[grp["closed"] > 0]
+    grp["close_rate"] = (grp["closed"] / grp["n"]).round(4)
+    sp = spend_frame(t)
+    sums = sp.groupby(["region", "date", "team", "channel"], dropna=True)["spend"].sum(min_count=1).unstack("channel").reset_index()
+    for c in ("facebook", "google"):
+        if c not in sums:
+            sums[c] = np.nan
+    out = grp.merge(sums, on=["region", "date", "team"], how="left")
+    out["ad_spend"] = out["facebook"].fillna(0) + out["google"].fillna(0)
+    out["ads_ratio"] = np.where(out["sales"].isna() | (out["sales"] == 0), 1.0, out["ad_spend"] / out["sales"])
+    cols = ["region", "date", "team", "sales", "close_rate", "ad_spend", "ads_ratio"]
+    got = jobs.kpi_by_team(spark, base).toPandas()
+    _same(got, out[cols], cols, 2)
+    dates = list(got["date"])
+    assert dates == sorted(dates, reverse=True)
