@@ -306,3 +306,19 @@ def test_kpi_by_team(spark, golden):
     _same(got, out[cols], cols, 2)
     dates = list(got["date"])
     assert dates == sorted(dates, reverse=True)
+
+
+def test_marketer_sales_daily(spark, golden):
+    base, t = golden
+    f = facts_frame(t, None)
+    f["sc"] = f["sales"] * f["closed"]
+    per_order = f.groupby(["marketer_id", "day", "shop_id", "order_id"], dropna=False).agg(
+        sc=("sc", lambda s: s.sum(min_count=1)), closed=("closed", "max")).reset_index()
+    g = per_order.groupby(["marketer_id", "day"], dropna=False)
+    out = pd.DataFrame({"orders": g.size(), "closed_orders": g["closed"].sum(),
+                        "sales": g["sc"].sum(min_count=1)}).reset_index()
+    mk = t["marketers"]
+    teams = {m: (grp["team"].dropna().unique()) for m, grp in mk.groupby("marketer_id")}
+    out["team"] = [teams[m][0] if (not pd.isna(m) and m in teams and len(teams[m]) == 1) else None for m in out["marketer_id"]]
+    cols = ["marketer_id", "day", "orders", "closed_orders", "sales", "team"]
+    _same(jobs.marketer_sales_daily(spark, base).toPandas(), out[cols], cols, 2)
