@@ -48,7 +48,7 @@ def test_upsert_laws(spark, first, second):
     assert _table(twice) == _table(step)
     shuffled = upsert_coalesce(None, b1.unionByName(b2).repartition(7), ["k"], "seq")
     assert _table(shuffled) == _table(once)
-    # Row-by-row reference: apply in seq order, NULL never overwrites.
+    # Row-by-row check: apply in seq order, NULL never overwrites.
     state = {}
     for k, a, b in list(first) + list(second):
         cur = state.setdefault(k, [None, None])
