@@ -3,7 +3,8 @@
 A window ``partitionBy(group).orderBy(...)`` would sort each group in one task, and one team or one
 sheet operation may hold a third of all rows. Instead the rows are range-sorted by (group, order), which
 spreads a large group over many partitions, and each row's number is its position inside its partition
-plus the row count of the same group in all earlier partitions. The offsets table has at most one row
+plus the row count of the same group in all earlier partitions. The sorted rows are written once and read by both
+sides: a sort computed twice may cut its partitions elsewhere the second time. The offsets table has at most one row
 per (partition, group), so it stays small.
 """
 
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above the low 33 bits
 
 
@@ -22,8 +25,8 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     group each, matched null-safely). ``order`` must make rows of a group unique."""
     group_cols = [F.col(g).asc_nulls_first() for g in group]
     ordered = df.orderBy(*group_cols, *order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    ordered = materialize(ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     counts = ordered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
