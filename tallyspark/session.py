@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
 }
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "tallyspark", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings (explicit ``conf`` wins)."""
     builder = SparkSession.builder.appName(app_name)
@@ -66,9 +69,18 @@ def materialize(df):
 
     Used where one intermediate result feeds several branches of a plan that Spark cannot share (their
     column pruning differs). The written table cuts the lineage, so a lost executor recomputes nothing
-    upstream of it, and the result is computed exactly once.
+    upstream of it, and the result is computed exactly once. As nothing reads them again, the write's own
+    shuffle files are freed when it ends.
     """
     spark = df.sparkSession
     path = f"{shared_work_dir(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
