@@ -9,6 +9,8 @@ from tallyspark.llm.exact_dedup import exact_duplicates
 from tallyspark.llm.mixing import mix_counts
 from tallyspark.llm.packing import pack
 from tallyspark.llm.simhash import near_duplicates
+from tallyspark.llm.substring_dedup import remove_known_words
+from tallyspark.llm.suffix_dedup import remove_repeated_bytes
 from tallyspark.llm.token_counts import apply_batch, token_totals, vocabulary_path
 from tallyspark.llm.topk import top_k
 from tallyspark.session import new_run_dir
@@ -47,3 +49,15 @@ def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is 200-byte strings found elsewhere, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def known_words_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document repeat 50-word sequences of smaller documents, and a digest of the rest."""
+    return remove_known_words(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
