@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.exact_dedup import exact_duplicates
+from tallyspark.llm.html_extract import main_texts
+from tallyspark.llm.langid import identify, train
 from tallyspark.llm.mixing import mix_counts
 from tallyspark.llm.packing import pack
 from tallyspark.llm.simhash import near_duplicates
@@ -61,3 +63,15 @@ def known_words_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document repeat 50-word sequences of smaller documents, and a digest of the rest."""
     return remove_known_words(read_table(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them, chosen by a checksum of their id, is held out of training."""
+    docs = read_table(spark, base_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    return identify(docs.select("doc_id", "held_out", "text"), train(docs.where("NOT held_out"))).drop("text")
+
+
+def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return main_texts(read_table(spark, base_dir, "pages"))
