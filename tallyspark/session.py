@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: stored times are UTC, adaptive execution re-plans joins and
 # skewed partitions at run time, and nothing starts a web server.
@@ -64,7 +67,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df):
+def materialize(df, path: str | None = None):
     """Write ``df`` once as a parquet table under the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan that Spark cannot share (their
@@ -73,7 +76,7 @@ def materialize(df):
     shuffle files are freed when it ends.
     """
     spark = df.sparkSession
-    path = f"{shared_work_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    path = path or f"{shared_work_dir(spark)}/materialized/{uuid.uuid4().hex}"
     before = spark.conf.get(_FREE_SHUFFLES, None)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
@@ -84,3 +87,18 @@ def materialize(df):
         else:
             spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for tables that only the steps inside the ``with`` block read.
+
+    They share one new folder, which is removed when the block ends. What leaves the block must be written before.
+    """
+    folder = f"{shared_work_dir(spark)}/scratch/{uuid.uuid4().hex}"
+    numbers = itertools.count()
+    try:
+        yield lambda df: materialize(df, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
