@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import materialize
+from tallyspark.session import materialize, scratch_tables
 
 RANGE_SCHEMA = "gram long, body long, doc_id long, anchor int, first int, last int"
 _BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
@@ -79,14 +79,16 @@ def repeated_ranges(ranges: DataFrame) -> DataFrame:
     ``varied``, whether the gram also anchors other bodies. Only then can a window repeat without its whole range.
     Sums are combined before they are shuffled, so a passage found everywhere costs one row per task.
     """
-    ranges = materialize(ranges)
-    grams = ranges.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    ranges = materialize(ranges.join(grams, "gram", "left_semi"))
-    bodies = materialize(ranges.groupBy("gram", "body").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc")))
-    varied = bodies.groupBy("gram").agg((F.count(F.lit(1)) > 1).alias("varied"))
-    bodies = materialize(bodies.join(varied, "gram").where("copies > 1 OR varied"))
-    return materialize(ranges.join(bodies, ["gram", "body"]))
+    with scratch_tables(ranges.sparkSession) as write:
+        ranges = write(ranges)
+        # Keys are written before they are joined: Spark splits a hot key's rows only between two plain shuffles.
+        grams = write(ranges.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
+        ranges = write(ranges.join(grams, "gram", "left_semi"))
+        bodies = write(ranges.groupBy("gram", "body").agg(
+            F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc")))
+        varied = write(bodies.groupBy("gram").agg((F.count(F.lit(1)) > 1).alias("varied")))
+        bodies = write(bodies.join(varied, "gram").where("copies > 1 OR varied"))
+        return materialize(ranges.join(bodies, ["gram", "body"]))
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.anchors import (RANGE_SCHEMA, anchored_ranges, merged_spans, of_each_row, repeated_ranges,
                                     with_lists)
 from tallyspark.llm.text import byte_texts
-from tallyspark.session import materialize
+from tallyspark.session import materialize, scratch_tables
 
 WINDOW = 50  # words
 GRAM = 12    # words by which a window is anchored
@@ -82,12 +82,14 @@ def known_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select(docs["doc_id"].cast("long"), "text").where("doc_id IS NOT NULL")
     blocks = repeated_ranges(reference_blocks(docs, window))
     partly = blocks.where("varied AND first_doc = doc_id")
-    windows = materialize(_windows(with_lists(docs, partly, ["first", "last"]), window))
-    index = windows.groupBy("words").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where(
-        "first_doc < last_doc").drop("last_doc")
-    at_ends = windows.join(index, "words").where("first_doc < doc_id")
-    return blocks.where("first_doc < doc_id").select("doc_id", "first", "last").union(
-        at_ends.select("doc_id", "first", F.col("first").alias("last")))
+    with scratch_tables(docs.sparkSession) as write:
+        windows = write(_windows(with_lists(docs, partly, ["first", "last"]), window))
+        index = write(windows.groupBy("words").agg(
+            F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where(
+            "first_doc < last_doc").drop("last_doc"))
+        at_ends = windows.join(index, "words").where("first_doc < doc_id")
+        return materialize(blocks.where("first_doc < doc_id").select("doc_id", "first", "last").union(
+            at_ends.select("doc_id", "first", F.col("first").alias("last"))))
 
 
 def remove_known_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -97,7 +99,7 @@ def remove_known_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     that has it. Windows never cross documents, and are judged on the texts as they came. A NULL text has no words.
     Rows without ``doc_id`` are left out; rows repeated in full are one document and keep the same words.
     """
-    known = materialize(known_windows(docs, window))
+    known = known_windows(docs, window)
     schema = "doc_id long, kept string, n_words long, n_removed long, spans array<struct<first: long, words: long>>"
     span = pa.list_(pa.struct([("first", pa.int64()), ("words", pa.int64())]))
 

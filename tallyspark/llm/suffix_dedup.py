@@ -9,7 +9,7 @@ strings at a time puts equal windows side by side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from tallyspark.llm.anchors import (RANGE_SCHEMA, anchored_ranges, merged_spans,
                                     with_lists)
 from tallyspark.llm.suffix_array import suffix_array
 from tallyspark.llm.text import byte_texts
-from tallyspark.session import materialize
+from tallyspark.session import materialize, scratch_tables
 
 WINDOW = 200   # bytes
 GRAM = 32      # bytes by which a window is anchored
@@ -113,16 +113,17 @@ def _settled(strings: DataFrame) -> DataFrame:
     return strings.mapInArrow(sort, "doc_id long, first int")
 
 
-def _crowded(strings: DataFrame) -> DataFrame:
+def _crowded(strings: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The same for cores with any number of strings: windows meet by their own bytes."""
     rows = strings.select("core", "doc_id", "low", "left", "right", F.explode(F.sequence(
         F.lit(0), F.length("left") + F.length("right") - (BLOCK - 1))).alias("skip"))
     ahead = F.length("left") - F.col("skip")
-    rows = materialize(rows.select("core", ahead.alias("ahead"), F.concat(
+    rows = write(rows.select("core", ahead.alias("ahead"), F.concat(
         F.expr("substring(left, skip + 1)"), F.substring("right", F.lit(1), F.lit(BLOCK - 1) - ahead)).alias("around"),
         "doc_id", (F.col("low") + F.col("skip")).alias("first")))
     keys = ["core", "ahead", "around"]
-    return rows.join(rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi").select("doc_id", "first")
+    repeated = write(rows.groupBy(*keys).count().where("count > 1"))
+    return rows.join(repeated, keys, "left_semi").select("doc_id", "first")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -130,20 +131,21 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select(docs["doc_id"].cast("long"), "text").where("doc_id IS NOT NULL")
     ranges = repeated_ranges(byte_ranges(docs, window))
     unsettled = ranges.where("varied AND first_doc = doc_id")
-    blocks = materialize(_blocks(with_lists(docs, unsettled, ["anchor", "first", "last"]), window))
     keys = ["core", "left", "right"]
-    strings = materialize(blocks.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "low")).alias("at")).select(
-        *keys, "copies", "at.*"))
-    whole = blocks.join(strings.where("copies > 1").select(*keys), keys, "left_semi")
-    crowds = strings.groupBy("core").agg(F.count(F.lit(1)).alias("around")).where("around > 1")
-    varied = materialize(strings.join(crowds, "core"))
-    sorted_by_core = varied.where(F.col("around") <= CROWD).repartition("core").sortWithinPartitions("core")
-    windows = _settled(sorted_by_core).union(_crowded(varied.where(F.col("around") > CROWD)))
-    return ranges.where("copies > 1").select("doc_id", "first", "last").union(whole.select(
-        "doc_id", F.col("low").alias("first"),
-        (F.col("low") + F.length("left") + F.length("right") - (BLOCK - 1)).alias("last"))).union(
-        windows.select("doc_id", "first", F.col("first").alias("last")))
+    with scratch_tables(docs.sparkSession) as write:
+        blocks = write(_blocks(with_lists(docs, unsettled, ["anchor", "first", "last"]), window))
+        strings = write(blocks.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "low")).alias("at")).select(
+            *keys, "copies", "at.*"))
+        whole = blocks.join(strings.where("copies > 1").select(*keys), keys, "left_semi")
+        crowds = write(strings.groupBy("core").agg(F.count(F.lit(1)).alias("around")).where("around > 1"))
+        varied = write(strings.join(crowds, "core"))
+        by_core = varied.where(F.col("around") <= CROWD).repartition("core").sortWithinPartitions("core")
+        windows = _settled(by_core).union(_crowded(varied.where(F.col("around") > CROWD), write))
+        last = F.col("low") + F.length("left") + F.length("right") - (BLOCK - 1)
+        return materialize(ranges.where("copies > 1").select("doc_id", "first", "last").union(
+            whole.select("doc_id", F.col("low").alias("first"), last.alias("last"))).union(
+            windows.select("doc_id", "first", F.col("first").alias("last"))))
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -152,7 +154,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Windows never cross documents, and are judged on the texts as they came. NULL counts as empty. Rows without
     ``doc_id`` are left out; a fully repeated row counts as another document with the same text.
     """
-    spans = materialize(repeated_spans(docs, window))
+    spans = repeated_spans(docs, window)
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
