@@ -31,7 +31,7 @@ UNKNOWN = "und"
 
 _BUCKETS = 1 << 17
 _SEGMENT = 64        # words of a text that are passed over together
-_CHUNK = 1 << 20     # bytes of text labelled at once
+_CHUNK = 1 << 19     # bytes of text labelled at once
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = re.compile(r"[^\W\d_]")
@@ -244,23 +244,24 @@ def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int
     return fit([row["text"].encode() for row in rows], [row["lang"] for row in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, a learned language or ``und``, and ``score``, its mean probability over the words.
+def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with ``lang_pred``, a learned language or ``und``, and ``score``, its mean probability over the words,
+    or under other ``names``.
 
     NULL texts and texts without a letter are ``und`` with score 0. Only the text is looked at. Columns of ``docs``
-    with these two names are replaced.
+    with these names are replaced.
     """
-    names = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    own = [c for c in docs.columns if c not in names]
     shipped = docs.sparkSession.sparkContext.broadcast(model)  # a few MB whatever the corpus
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, sure = shipped.value.label(byte_texts(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(found, pa.string()),
-                                              pa.array(sure, pa.float64())], [*names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(found, pa.string()),
+                                              pa.array(sure, pa.float64())], [*own, *names])
 
-    schema = docs.select(*names).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*names).mapInArrow(label, schema)
+    schema = docs.select(*own).schema.add(names[0], "string").add(names[1], "double")
+    return docs.select(*own).mapInArrow(label, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
@@ -268,5 +269,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_
 
     NULL texts and texts without letters go.
     """
-    found = identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    free = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    language, score = f"{free}language", f"{free}score"
+    found = identify(docs, model, (language, score))
+    return found.where((F.col(language) != UNKNOWN) & (F.col(score) >= least)).drop(language, score)
