@@ -74,13 +74,14 @@ def _url_query(url: Column) -> Column:
 def query_param(url: Column, name: str) -> Column:
     """First value of query parameter ``name`` that is non-blank after URL-decoding ('+' is a space).
 
-    Malformed escapes keep the undecoded text, so ad macros such as ``{{ad.name}}`` stay literal. No
-    such value gives NULL.
+    A ``%`` that starts no escape stands for itself beside valid escapes. Text whose escapes are no UTF-8 stays
+    undecoded. No such value gives NULL.
     """
     pairs = F.split(_url_query(url), "&")
     named = F.filter(pairs, lambda p: F.substring_index(p, "=", 1) == F.lit(name))
     raw = F.transform(named, lambda p: F.when(F.instr(p, "=") > 0, F.substring(p, F.instr(p, "=") + 1, 1 << 30)))
-    decoded = F.transform(raw, lambda v: F.coalesce(F.try_url_decode(v), F.regexp_replace(v, r"\+", " ")))
+    decoded = F.transform(raw, lambda v: F.coalesce(
+        F.try_url_decode(F.regexp_replace(v, "%(?![0-9A-Fa-f]{2})", "%25")), F.regexp_replace(v, r"\+", " ")))
     kept = F.filter(decoded, lambda v: v.isNotNull() & (strip_ws(v) != ""))
     return F.when(url.isNotNull(), F.get(kept, 0))
 

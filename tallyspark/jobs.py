@@ -177,8 +177,9 @@ def sheet_recent_changes(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, sheet:
     return sheets.sheet_recent_changes(_g(spark, base_dir).sheet_pages, as_of, sheet)
 
 
-def serial_date_decode(spark, base_dir, sheets_: tuple[str, ...] | None = None, fields: tuple[str, ...] | None = None):
-    return serial.serial_date_cells(_g(spark, base_dir).sheet_pages, sheets_, fields)
+def serial_date_decode(spark, base_dir, serial_fields: dict[str, tuple[str, ...]] | None = None):
+    g = _g(spark, base_dir)
+    return serial.serial_date_cells(g.sheet_pages.unionByName(g.landed("board_pages")), serial_fields)
 
 
 # ---------------------------------------------------------------- KPI reports
@@ -327,7 +328,11 @@ def marketer_sales_daily(spark, base_dir):
 
 
 def daily_active_ads_approx(spark, base_dir):
-    return analytics.daily_active_ads_approx(_g(spark, base_dir))
+    return analytics.daily_active_ads(_g(spark, base_dir))
+
+
+def product_sales(spark, base_dir):
+    return analytics.product_sales(_g(spark, base_dir))
 
 
 def order_value_quantiles(spark, base_dir):

@@ -1,33 +1,8 @@
-"""Join helpers: size-checked broadcasts of dimensions and interval predicates."""
+"""Join helpers: interval predicates."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Dimensions whose estimated size is at most this many bytes are broadcast to every task.
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-
-def estimated_size(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` in bytes (an upper bound for scans and filters)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def bounded_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is within ``limit_bytes``; otherwise ``df`` unchanged,
-    leaving a shuffle join (with adaptive skew splitting) to Spark.
-
-    Dimensions keyed by a handful of teams or regions must not be shuffle-joined on those keys, as
-    one key would land in one task; broadcasting them is safe only while they are small, hence the check.
-    """
-    size = estimated_size(df)
-    if size is not None and size <= limit_bytes:
-        return F.broadcast(df)
-    return df
+from pyspark.sql import Column
 
 
 def in_half_open(day: Column, start: Column, end: Column) -> Column:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.timefmt import business_day, micros_between, ntz_lit
 from tallyspark.operators.batching import number_within
-from tallyspark.operators.joins import bounded_broadcast, in_half_open
+from tallyspark.operators.joins import in_half_open
 from tallyspark.plans.golden import Golden
 
 
 def fx_rate_coverage(g: Golden) -> DataFrame:
     """Currency days with no rate (gap) or several rates (overlap) over the span of order and ad days."""
     h = g.rules.business_hours_offset
-    shops = bounded_broadcast(g.shops.select(F.col("shop_id").alias("s_shop"), F.col("currency").alias("s_currency")))
+    shops = g.shops.select(F.col("shop_id").alias("s_shop"), F.col("currency").alias("s_currency"))
     orders = g.orders.join(shops, F.col("shop_id") == F.col("s_shop"), "left")
     order_ccy = orders.select(F.coalesce("order_currency", "s_currency").alias("currency"))
     with_ins = g.fb_accounts.join(g.fb_insights.select(F.col("account_id").alias("id")).distinct(), "id", "left_semi")
@@ -27,7 +27,7 @@ def fx_rate_coverage(g: Golden) -> DataFrame:
     first_day = all_days.select(F.min("day")).scalar()
     last_day = all_days.select(F.max("day")).scalar()
     days = currencies.select("currency", F.explode(F.sequence(first_day, last_day)).alias("day"))
-    rates = bounded_broadcast(g.rates.select(F.col("currency").alias("r_currency"), "from_at", "until_at"))
+    rates = g.rates.select(F.col("currency").alias("r_currency"), "from_at", "until_at")
     joined = days.join(rates, (F.col("currency") == F.col("r_currency")) & in_half_open(F.col("day"), F.col("from_at"), F.col("until_at")), "left")
     counted = joined.groupBy("currency", "day").agg(F.count("r_currency").alias("n_rates"))
     return counted.filter(F.col("n_rates") != 1).withColumn(
@@ -83,7 +83,7 @@ def source_owner_overlaps(g: Golden) -> DataFrame:
 def creative_tracking_gaps(g: Golden) -> DataFrame:
     """Creatives whose landing link lacks tracking: no link, no UTM source, or an unregistered one."""
     registry = g.utm_registry.select(F.col("utm_source").alias("r_code")).distinct().withColumn("registered", F.lit(True))
-    cr = g.fb_creatives_patched.join(bounded_broadcast(registry), F.col("utm_source") == F.col("r_code"), "left")
+    cr = g.fb_creatives_patched.join(registry, F.col("utm_source") == F.col("r_code"), "left")
     issue = (F.when(F.col("link").isNull(), F.lit("no_link"))
              .when(F.col("utm_source").isNull(), F.lit("no_utm"))
              .when(F.col("registered").isNull(), F.lit("unregistered")))

@@ -43,8 +43,9 @@ def source_rows(pages: DataFrame) -> DataFrame:
 def placeholder_sources(spark, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
     """The fixed rows every snapshot carries under the placeholder shop: no source, UTM row without a
     source, and an advertised page not linked to POS."""
-    rows = [(sid, rules.placeholder_shop, name) for sid, name in rules.placeholder_sources]
-    df = spark.createDataFrame(rows, "id string, shop_id string, name string")
+    rows = F.array(*[F.struct(F.lit(sid).alias("id"), F.lit(rules.placeholder_shop).alias("shop_id"), F.lit(name).alias("name"))
+                     for sid, name in rules.placeholder_sources])
+    df = spark.range(1).select(F.inline(rows))
     for c in SOURCE_COLUMNS[3:]:
         df = df.withColumn(c, F.lit(None).cast("timestamp_ntz" if c.endswith("_at") else "string"))
     return df
@@ -67,13 +68,17 @@ def pos_order_sources_load(pages: DataFrame, stored: DataFrame | None = None,
                       F.lit(-1).alias("position"))
     fixed = placeholder_sources(spark, rules).withColumn("seq", lowest).withColumn("_seen", F.lit(1))
     union = marked.select(*SOURCE_COLUMNS, "seq", "_seen").unionByName(fixed.select(*SOURCE_COLUMNS, "seq", "_seen"))
+    union = union.withColumn("_kept", F.lit(None).cast("int"))
     if stored is not None:
         before_all = F.struct(F.lit(-2).cast("bigint").alias("batch_id"), F.lit(-2).cast("bigint").alias("landing_id"),
                               F.lit(-2).alias("position"))
-        union = stored.select(*SOURCE_COLUMNS).withColumn("seq", before_all).withColumn("_seen", F.lit(0)).unionByName(union)
+        before = stored.select(*SOURCE_COLUMNS, F.col("updated_flag").cast("int").alias("_kept"))
+        union = before.withColumn("seq", before_all).withColumn("_seen", F.lit(0)).unionByName(union)
     values = [last_non_null(c, F.col("seq")) for c in SOURCE_COLUMNS[2:]]
-    out = union.groupBy(*SOURCE_KEYS).agg(*values, F.max("_seen").alias("_seen"))
-    flag = F.when(F.col("_seen") == 1, F.lit(0)).otherwise(F.lit(-1)).alias("updated_flag")
+    kept = F.max("_kept").alias("_kept")  # the stored flag, which counts while no snapshot has records
+    out = union.groupBy(*SOURCE_KEYS).agg(*values, F.max("_seen").alias("_seen"), kept)
+    flag = F.when(F.col("_seen") == 1, F.lit(0)).when(latest_batch.isNull(), F.coalesce("_kept", F.lit(-1))).otherwise(
+        F.lit(-1)).alias("updated_flag")
     return out.select(*SOURCE_COLUMNS, flag)
 
 

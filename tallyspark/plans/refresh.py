@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_AS_OF
 from tallyspark.operators.batching import batch_number, number_within, ordered_batch_items
-from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.plans import facebook, google
 from tallyspark.plans.facebook import GOLDEN_FB_INSIGHTS_SQL
 from tallyspark.plans.golden import Golden
@@ -49,7 +48,7 @@ def adsets_to_refresh(g: Golden, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def _account_team(g: Golden) -> DataFrame:
-    return bounded_broadcast(g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("a_team")))
+    return g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("a_team"))
 
 
 def ads_to_refresh(g: Golden, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_AS_OF, BusinessRules
 from tallyspark.functions.money import ads_ratio, close_rate, is_closed, order_sales_base
 from tallyspark.functions.timefmt import business_day, business_ts, funding_period, ntz_lit
-from tallyspark.operators.joins import bounded_broadcast, in_half_open
+from tallyspark.operators.joins import in_half_open
 from tallyspark.plans.golden import Golden
 from tallyspark.session import materialize
 
@@ -44,11 +44,11 @@ def order_fact_rows(g: Golden, as_of: dt.date | None = DEFAULT_AS_OF, rules: Bus
         orders = orders.filter(business_ts(F.col("inserted_at"), rules.business_hours_offset)
                                >= ntz_lit(since))
     o = orders.withColumn("day", business_day(F.col("inserted_at"), rules.business_hours_offset)).alias("o")
-    shops = bounded_broadcast(g.shops.select("shop_id", "region", F.col("currency").alias("shop_currency"))).alias("s")
+    shops = g.shops.select("shop_id", "region", F.col("currency").alias("shop_currency")).alias("s")
     with_shop = o.join(shops, F.col("o.shop_id") == F.col("s.shop_id"), "left")
     with_shop = with_shop.select("o.*", "s.region", F.coalesce(F.col("o.order_currency"), F.col("s.shop_currency")).alias("currency"))
-    rates = bounded_broadcast(g.rates.select(F.col("currency").alias("r_currency"), "from_at", "until_at",
-                                             F.col("exchange_rate_to_VND").alias("rate"))).alias("r")
+    rates = g.rates.select(F.col("currency").alias("r_currency"), "from_at", "until_at",
+                                             F.col("exchange_rate_to_VND").alias("rate")).alias("r")
     cond = (F.col("currency") == F.col("r.r_currency")) & in_half_open(F.col("day"), F.col("r.from_at"), F.col("r.until_at"))
     joined = with_shop.join(rates, cond, "left")
     sales = order_sales_base(F.col("cod"), F.col("transfer_money"), F.col("fee_marketplace"), F.col("rate"),
@@ -72,8 +72,8 @@ def source_resolution_map(keys: DataFrame, sources: DataFrame, aliases: dict[str
     First of: ``order_sources`` when ``account`` is NULL; the alias of ``account``; the id of every
     source of the same shop whose ``custom_id`` equals ``account`` (two give two values); ``account``.
     """
-    s = bounded_broadcast(sources.select(F.col("shop_id").alias("s_shop_id"), F.col("custom_id").alias("s_custom_id"),
-                                         F.col("id").alias("s_id")))
+    s = sources.select(F.col("shop_id").alias("s_shop_id"), F.col("custom_id").alias("s_custom_id"),
+                                         F.col("id").alias("s_id"))
     joined = keys.join(s, (F.col("account") == F.col("s_custom_id")) & (F.col("shop_id") == F.col("s_shop_id")), "left")
     alias = F.lit(None).cast("string")
     if aliases:
@@ -98,7 +98,7 @@ def resolve_sources(rows: DataFrame, sources: DataFrame, aliases: dict[str, str]
         F.col("order_sources").alias("r_sources"), "resolved_account")
     cond = (rows["shop_id"].eqNullSafe(res["r_shop"]) & rows["account"].eqNullSafe(res["r_account"])
             & rows["order_sources"].eqNullSafe(res["r_sources"]))
-    return rows.join(bounded_broadcast(res), cond, "inner").drop("r_shop", "r_account", "r_sources")
+    return rows.join(res, cond, "inner").drop("r_shop", "r_account", "r_sources")
 
 
 def order_source_resolution(g: Golden, aliases: dict[str, str] | None = None) -> DataFrame:
@@ -115,11 +115,11 @@ def attribute_team(rows: DataFrame, g: Golden, rules: BusinessRules | None = Non
     """
     rules = rules or g.rules
     h = rules.business_hours_offset
-    utm = bounded_broadcast(g.utm_registry.select(F.col("utm_source").alias("u_code"), F.col("team").alias("u_team")))
-    owners = bounded_broadcast(g.source_owners.select(
+    utm = g.utm_registry.select(F.col("utm_source").alias("u_code"), F.col("team").alias("u_team"))
+    owners = g.source_owners.select(
         F.col("order_source_id").alias("w_source"), F.col("team").alias("w_team"),
-        business_day(F.col("from_at"), h).alias("w_from"), business_day(F.col("until_at"), h).alias("w_until")))
-    marketers = bounded_broadcast(g.marketers.select(F.col("marketer_id").alias("m_id"), F.col("team").alias("m_team")))
+        business_day(F.col("from_at"), h).alias("w_from"), business_day(F.col("until_at"), h).alias("w_until"))
+    marketers = g.marketers.select(F.col("marketer_id").alias("m_id"), F.col("team").alias("m_team"))
     out = rows.join(utm, F.col("p_utm_source") == F.col("u_code"), "left")
     out = out.join(owners, (F.col("resolved_account") == F.col("w_source"))
                    & in_half_open(F.col("day"), F.col("w_from"), F.col("w_until")), "left")
@@ -144,19 +144,19 @@ def facebook_spend_rows(g: Golden, since: dt.date | None, converted: bool = True
     ins = g.fb_insights
     if since is not None:
         ins = ins.filter(F.col("date") >= _date(since))
-    acc = bounded_broadcast(g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("account_team"),
-                                                 F.col("name").alias("account_name"), F.col("currency").alias("account_currency")))
+    acc = g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("account_team"),
+                                                 F.col("name").alias("account_name"), F.col("currency").alias("account_currency"))
     rows = ins.join(acc, F.col("account_id") == F.col("a_id"), "left").drop("a_id")
     if not converted:
         return rows
-    rates = bounded_broadcast(g.rates.select(F.col("currency").alias("r_currency"), "from_at", "until_at",
-                                             F.col("exchange_rate_to_VND").alias("rate")))
+    rates = g.rates.select(F.col("currency").alias("r_currency"), "from_at", "until_at",
+                                             F.col("exchange_rate_to_VND").alias("rate"))
     cond = (F.col("account_currency") == F.col("r_currency")) & in_half_open(F.col("date"), F.col("from_at"), F.col("until_at"))
     return rows.join(rates, cond, "left").drop("r_currency", "from_at", "until_at")
 
 
 def _with_regions(rows: DataFrame, g: Golden) -> DataFrame:
-    bridge = bounded_broadcast(g.team_regions.select(F.col("team").alias("b_team"), "region"))
+    bridge = g.team_regions.select(F.col("team").alias("b_team"), "region")
     return rows.join(bridge, F.col("account_team") == F.col("b_team"), "left").drop("b_team")
 
 
@@ -167,7 +167,7 @@ def spend_rollup(g: Golden, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     fb = _with_regions(facebook_spend_rows(g, since), g).select(
         F.lit("facebook").alias("channel"), "region", "date", F.col("account_team").alias("team"),
         (F.col("spend") * F.col("rate")).alias("amount"))
-    gacc = bounded_broadcast(g.gg_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("account_team")))
+    gacc = g.gg_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("account_team"))
     gg = g.gg_insights.join(gacc, F.col("account_id") == F.col("a_id"), "left")
     gg = _with_regions(gg, g).select(F.lit("google").alias("channel"), "region", "date",
                                      F.col("account_team").alias("team"), F.col("spend").cast("double").alias("amount"))

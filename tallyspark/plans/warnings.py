@@ -11,7 +11,6 @@ from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES
 from tallyspark.functions.money import source_label, status_change
 from tallyspark.functions.timefmt import business_day, business_ts, ntz_lit
 from tallyspark.operators.batching import batch_number, number_within, ordered_batch_items
-from tallyspark.operators.joins import bounded_broadcast
 from tallyspark.plans import sheets
 from tallyspark.plans.golden import Golden
 
@@ -43,8 +42,8 @@ def account_status_sync(g: Golden) -> DataFrame:
         "record_id", F.coalesce("account_id", "b_account_id").alias("account_id"), "account_name",
         F.coalesce("team", "b_team").alias("team"), F.col("b_status").alias("status"),
         new_status.alias("new_status"), changed.alias("changed"), "user_tasks", "balance")
-    leaders = bounded_broadcast(g.board("team_leaders", sheets.LEADER_MAPPING).select(
-        F.col("team").alias("l_team"), "leader_id"))
+    leaders = g.board("team_leaders", sheets.LEADER_MAPPING).select(
+        F.col("team").alias("l_team"), "leader_id")
     merged = merged.join(leaders, F.col("team") == F.col("l_team"), "left").drop("l_team")
     is_create = F.col("record_id").isNull()
     return merged.select(
@@ -83,12 +82,12 @@ UNDECLARED_COLUMNS = ("team", "ad_account", "campaign_name", "adset_name", "ad_n
 
 def _ad_pages(g: Golden) -> DataFrame:
     """Golden insight rows with the account's team and name and the page (creative actor) of the ad."""
-    acc = bounded_broadcast(g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("a_team"),
-                                                 F.col("name").alias("a_name")))
+    acc = g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("a_team"),
+                                                 F.col("name").alias("a_name"))
     # Ads and creatives are dimensions: broadcast while small; beyond the limit a shuffle join whose
     # skewed keys (a creative shared by many ads) adaptive execution splits.
-    ads = bounded_broadcast(g.fb_ads.select(F.col("ad_id").alias("x_ad"), F.col("creative_id").alias("x_creative")))
-    cr = bounded_broadcast(g.fb_creatives.select(F.col("creative_id").alias("c_id"), F.col("actor_id")))
+    ads = g.fb_ads.select(F.col("ad_id").alias("x_ad"), F.col("creative_id").alias("x_creative"))
+    cr = g.fb_creatives.select(F.col("creative_id").alias("c_id"), F.col("actor_id"))
     rows = g.fb_insights.join(acc, F.col("account_id") == F.col("a_id"), "left")
     rows = rows.join(ads, F.col("ad_id") == F.col("x_ad"), "left")
     rows = rows.join(cr, F.col("x_creative") == F.col("c_id"), "left")
@@ -106,8 +105,8 @@ def undeclared_page_ads(g: Golden, as_of: dt.date = DEFAULT_AS_OF, ignored_pages
     rows = _ad_pages(g).filter(F.col("actor_id").isNotNull())
     if ignored_pages:
         rows = rows.filter(~F.col("actor_id").isin(*ignored_pages))
-    rows = rows.join(bounded_broadcast(pos_ids), F.col("actor_id") == F.col("p_id"), "left")
-    rows = rows.join(bounded_broadcast(declared), F.col("actor_id") == F.col("d_id"), "left")
+    rows = rows.join(pos_ids, F.col("actor_id") == F.col("p_id"), "left")
+    rows = rows.join(declared, F.col("actor_id") == F.col("d_id"), "left")
     rows = rows.filter(F.col("in_pos").isNull() | F.col("declared").isNull())
     reason = F.when(F.col("in_pos").isNull(), F.lit(rules.reason_not_in_pos)).otherwise(F.lit(rules.reason_no_owner))
     return rows.select(F.col("a_team").alias("team"), F.col("a_name").alias("ad_account"), "campaign_name", "adset_name",
@@ -190,7 +189,7 @@ def unlinked_pages(g: Golden) -> DataFrame:
 def resigned_owner_sources(g: Golden, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Current or future source assignments whose owner has resigned (open-ended ones do not count)."""
     rules = g.rules
-    users = bounded_broadcast(g.users.select(F.col("user_id"), F.col("status").alias("u_status")))
+    users = g.users.select(F.col("user_id"), F.col("status").alias("u_status"))
     rows = g.source_owners.join(users, F.col("mkt_employee_id") == F.col("user_id"), "left")
     rows = rows.filter((F.col("from_at") < F.col("until_at")) & (F.col("u_status") == rules.resigned_status)
                        & (business_ts(F.col("until_at"), rules.business_hours_offset) >= _midnight(as_of)))

@@ -151,3 +151,9 @@ def test_variant_paths(spark):
                     variant_text(variant_path(v, ["e"])), variant_text(variant_path(v, ["l"])),
                     variant_text(variant_path(v, ["missing", "x"]))).first()
     assert tuple(got) == ("R1", "[1,2]", None, None, None)
+
+
+def test_valid_escapes_decode_beside_a_stray_percent_sign(spark):
+    link = spark.range(1).select(F.lit("https://x.test/?utm_source=sale%2050%&utm_term=50%25+off").alias("url"))
+    assert tuple(link.select(query_param(F.col("url"), "utm_source"), query_param(F.col("url"), "utm_term")).first()) == (
+        "sale 50%", "50% off")

@@ -114,13 +114,50 @@ def test_sheet_recent_changes(spark, request, folder):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
-def test_serial_dates(spark, sf001):
-    got = jobs.serial_date_decode(spark, sf001).collect()
-    assert got, "numeric cells in the serial range exist in the landed sheets"
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_serial_dates_of_typed_fields_only(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    pages = spark.read.parquet(f"{base}/board_pages.parquet").where("sheet = 'promo_calendar'").orderBy(
+        "batch_id", "page_no", "landing_id").collect()
+    latest = {}
+    for page in pages:
+        for item in (json.loads(page.body).get("data") or {}).get("items") or []:
+            latest[item["record_id"]] = item.get("fields") or {}
+    expected = {}
+    for record_id, fields in latest.items():
+        for name in ("Từ ngày", "Đến ngày"):
+            try:
+                cell = fields.get(name)
+                serial = None if isinstance(cell, bool) else float(cell)
+            except (TypeError, ValueError):
+                serial = None
+            expected["promo_calendar", record_id, name] = serial
+    got = jobs.serial_date_decode(spark, base).collect()
+    assert {(r.sheet, r.record_id, r.field): r.serial for r in got} == expected and len(got) == len(expected)
     for r in got:
-        assert 1 <= r.serial < 73051
-        assert r.decoded == dt.datetime(1900, 1, 1) + dt.timedelta(days=r.serial - 2) or \
-            abs((r.decoded - (dt.datetime(1900, 1, 1) + dt.timedelta(days=r.serial - 2))).total_seconds()) < 1e-3
+        if r.serial is None:
+            assert r.decoded is None
+        elif abs(r.serial) < 700_000:
+            gap = r.decoded - dt.datetime(1900, 1, 1) - dt.timedelta(days=r.serial - 2)
+            assert abs(gap.total_seconds()) < 1e-3
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_product_sales_equal_summing_order_lines(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    expected = {}
+    for o in jobs.pos_orders_load(spark, base).select("shop_id", "order_id", "status", "tags_id", "product").collect():
+        if o.tags_id is None or 64 in o.tags_id or o.status in (0, 6, 7):
+            continue
+        for line in json.loads(o.product) if o.product else []:
+            row = expected.setdefault((o.shop_id, line.get("product_id")), [set(), 0, 0, 0])
+            n = line.get("quantity") or 0
+            row[0].add(o.order_id)
+            row[1] += n
+            row[2] += n * (line.get("retail_price") or 0)
+            row[3] += n if o.status == 5 else 0
+    got = {(r.shop_id, r.product_id): tuple(r)[2:] for r in jobs.product_sales(spark, base).collect()}
+    assert got == {k: (len(o), u, g, b, b / u if u else None) for k, (o, u, g, b) in expected.items()}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -71,3 +71,13 @@ def test_number_within_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy("id")
     expected = df.withColumn("row_no", F.row_number().over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_row_numbers_of_a_large_wide_input(spark):
+    wide = spark.range(1_000_000, numPartitions=7).select(
+        F.when(F.col("id") % 3 > 0, "hot").otherwise((F.col("id") % 50).cast("string")).alias("team"), F.xxhash64("id").alias("at"),
+        F.col("id").cast("string").alias("extra"), F.repeat(F.lit("x"), 20).alias("more"))
+    numbered = number_within(wide, ["team"], [F.col("at")])
+    expected = F.row_number().over(Window.partitionBy("team").orderBy("at"))
+    assert numbered.count() == 1_000_000
+    assert numbered.withColumn("expected", expected).where("row_no <> expected").isEmpty()
