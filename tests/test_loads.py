@@ -10,6 +10,7 @@ import pytest
 
 from tallyspark import jobs
 from tallyspark.config import DEFAULT_RULES
+from tallyspark.plans import pos
 from tests import brute
 from tests.compare import rows
 
@@ -307,3 +308,11 @@ def test_expense_approvals(spark, request, folder):
     state = brute.upsert_last_non_null(recs, lambda r: (r["request_no"], r["assignee"]), lambda r: r["order"], cols)
     expected = [(k[0], k[1], *[v[c] for c in cols]) for k, v in state.items()]
     _same(jobs.expense_approvals_load(spark, base), expected, ["request_no", "assignee", *cols])
+
+
+def test_empty_source_snapshot_keeps_stored_flags(spark, sf0001):
+    pages = spark.read.parquet(f"{sf0001}/pos_pages.parquet")
+    stored = pos.pos_order_sources_load(pages)
+    again = pos.pos_order_sources_load(pages.limit(0), stored)
+    flags = lambda df: {(r.shop_id, r.id): r.updated_flag for r in df.collect()}
+    assert flags(again) == flags(stored) and set(flags(stored).values()) == {0, -1}
