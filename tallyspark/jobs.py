@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_RULES, BusinessRules
-from tallyspark.plans import analytics, audits, facebook, orders, pos, refresh, reports, serial, sheets, warnings
+from tallyspark.plans import analytics, audits, facebook, orders, pos, publishing, raw, refresh, reports, serial, sheets, warnings
 from tallyspark.plans.golden import Golden
 from tallyspark.session import new_run_dir
 from tallyspark.sources import landed
@@ -103,6 +103,10 @@ def pos_orders_cursor_catchup(spark, base_dir, start: dt.datetime = dt.datetime(
     return orders.pos_orders_cursor_catchup(_g(spark, base_dir).order_feed, start, end, cadence, rules)
 
 
+def raw_order_rows(spark, base_dir, stored: DataFrame | None = None):
+    return raw.raw_order_rows(_g(spark, base_dir).order_feed, stored)
+
+
 def upsert_coalesce(spark, base_dir, cutoff: dt.datetime = dt.datetime(2024, 3, 1)):
     return orders.upsert_after_cutoff(_g(spark, base_dir).order_feed, cutoff)
 
@@ -216,6 +220,10 @@ def leader_kpi_publish(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, aliases:
     return reports.leader_kpi_reports(_g(spark, base_dir), as_of, aliases)
 
 
+def kpi_sheet_change_sets(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, size: int = DEFAULT_RULES.sheet_batch_size):
+    return publishing.kpi_sheet_changes(_g(spark, base_dir), as_of, size)
+
+
 def spend_by_funding_period(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
     return reports.spend_by_funding_period(_g(spark, base_dir), as_of)
 
@@ -230,6 +238,10 @@ def sheet_change_batches(spark, base_dir, size: int = DEFAULT_RULES.sheet_batch_
     return warnings.sheet_change_batches(warnings.account_status_sync(_g(spark, base_dir)), size)
 
 
+def warning_sheet_change_sets(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
+    return publishing.warning_sheet_changes(_g(spark, base_dir), as_of)
+
+
 def undeclared_page_ads(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, ignored_pages: tuple[str, ...] = ()):
     return warnings.undeclared_page_ads(_g(spark, base_dir), as_of, ignored_pages)
 
@@ -323,6 +335,10 @@ def shop_sales_daily(spark, base_dir):
     return analytics.shop_sales_daily(_g(spark, base_dir))
 
 
+def page_ad_returns(spark, base_dir):
+    return analytics.page_ad_returns(_g(spark, base_dir))
+
+
 def marketer_sales_daily(spark, base_dir):
     return analytics.marketer_sales_daily(_g(spark, base_dir))
 
@@ -351,6 +367,10 @@ def creative_tracking_gaps(spark, base_dir):
     return audits.creative_tracking_gaps(_g(spark, base_dir))
 
 
+def reference_gaps(spark, base_dir):
+    return audits.reference_gaps(_g(spark, base_dir))
+
+
 def feed_lateness_audit(spark, base_dir):
     return audits.feed_lateness_audit(_g(spark, base_dir))
 

@@ -4,6 +4,7 @@ lateness."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,32 @@ def creative_tracking_gaps(g: Golden) -> DataFrame:
     return cr.select("creative_id", "team", "link", "utm_source", issue.alias("issue")).filter(F.col("issue").isNotNull())
 
 
+def _link_values(table: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``link`` and ``value`` (as text) of each row and link, in one pass over the table."""
+    return table.select(F.inline(F.array(*[
+        F.struct(F.lit(link).alias("link"), F.col(column).cast("string").alias("value")) for link, column in columns.items()])))
+
+
+def reference_gaps(g: Golden) -> DataFrame:
+    """Values that reports look up in another golden table and don't find there, with the number of rows that hold them.
+
+    Values are counted before they are looked up, so a hot value is one row by then. NULL is never found.
+    """
+    holders = [
+        (g.orders, {"order_shop": "shop_id", "order_utm": "p_utm_source", "order_marketer": "marketer_id"}),
+        (g.fb_insights, {"fb_account": "account_id", "fb_ad": "ad_id"}), (g.fb_ads, {"fb_creative": "creative_id"}),
+        (g.gg_insights, {"google_account": "account_id"}), (g.fb_accounts, {"account_team": "team"}),
+        (g.source_owners, {"source_owner": "mkt_employee_id"})]
+    found_in = [
+        (g.shops, {"order_shop": "shop_id"}), (g.utm_registry, {"order_utm": "utm_source"}),
+        (g.marketers, {"order_marketer": "marketer_id"}), (g.fb_accounts, {"fb_account": "id"}), (g.fb_ads, {"fb_ad": "ad_id"}),
+        (g.fb_creatives, {"fb_creative": "creative_id"}), (g.gg_accounts, {"google_account": "id"}),
+        (g.team_regions, {"account_team": "team"}), (g.users, {"source_owner": "user_id"})]
+    used = reduce(DataFrame.unionByName, [_link_values(*held) for held in holders])
+    known = reduce(DataFrame.unionByName, [_link_values(*held) for held in found_in])
+    return used.groupBy("link", "value").agg(F.count(F.lit(1)).alias("n_rows")).join(known, ["link", "value"], "left_anti")
+
+
 def _seconds_between(later: Column, earlier: Column) -> Column:
     return micros_between(earlier, later) / F.lit(1_000_000)
 

@@ -73,6 +73,10 @@ class Golden:
     def sheet_pages(self) -> DataFrame:
         return self.landed("sheet_pages")
 
+    @cached_property
+    def board_pages(self) -> DataFrame:
+        return self.landed("board_pages")
+
     # POS
     @cached_property
     def orders(self) -> DataFrame:

@@ -66,13 +66,21 @@ SHEETS = ("expense_approvals", "topup_advances", "departments", "exchange_rate",
           "marketer_map", "shop_map", "mkt_sources", "self_kpi_daily", "tiktok_manual", "users")
 
 
+ORDER_LANDING_COLUMNS = ("batch_id", "page_no", "fetched_at")
+
+
+def raw_order_rows(feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The latest landed state of every order, all columns as text, upserted onto ``stored``."""
+    return land_raw(stored, feed.drop(*ORDER_LANDING_COLUMNS), ["shop_id", "id"], "ingest_seq")
+
+
 def raw_tables(g: Golden) -> dict[str, DataFrame]:
     """Every raw table by name, built from the landed tables of ``g``."""
     google_rows = g.landed("google_rows").withColumn("ad_id", F.col("ad_group_ad.ad.id")).withColumn(
         "date", F.col("segments.date"))
     customers = g.landed("google_customers").withColumn("id", F.col("customer_client.id"))
     out = {
-        "raw_pos_orders": land_raw(None, g.order_feed, ["shop_id", "id"], "ingest_seq"),
+        "raw_pos_orders": raw_order_rows(g.order_feed),
         "raw_fb_ad_insights": land_raw(None, g.insight_feed, ["ad_id", "date_start"], "ingest_seq"),
         "raw_gg_ad_insights": land_raw(None, google_rows, ["ad_id", "date"], "ingest_seq"),
         "raw_gg_ad_accounts": land_raw(None, customers, ["id", "team"], "ingest_seq"),

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
 from tallyspark.functions.timefmt import ntz_lit
-from tallyspark.plans import orders, reports
+from tallyspark.plans import orders, publishing, warnings
 from tallyspark.plans.golden import Golden
-from tallyspark.sources.sinks import land_raw, payload_batches, replace_changes
+from tallyspark.plans.raw import raw_order_rows, raw_tables
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def run_order_window(spark: SparkSession, base_dir: str, root: str, start: dt.da
     window = feed.filter((F.col("updated_at") >= ntz_lit(start)) & (F.col("updated_at") <= ntz_lit(end)))
     if window.isEmpty():
         return
-    wh.write(RAW_ORDERS, land_raw(wh.read(RAW_ORDERS), window, ["shop_id", "id"], "ingest_seq"))
+    wh.write(RAW_ORDERS, raw_order_rows(window, wh.read(RAW_ORDERS)))
     wh.write(GOLDEN_ORDERS, orders.apply_order_rows(wh.read(GOLDEN_ORDERS), window))
 
 
@@ -55,76 +55,25 @@ def run_pos_orders_backfill(spark: SparkSession, base_dir: str, root: str, now:
     return now
 
 
-KPI_SHEETS = ("kpi_overview", "kpi_by_market", "kpi_by_team")
+def run_leader_kpi_publish(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                           size: int = DEFAULT_RULES.sheet_batch_size) -> int:
+    """Write the batches that replace the leader KPI sheets as one outbox version; a failing input writes none."""
+    batches = publishing.kpi_sheet_changes(Golden(spark, base_dir), as_of, size)
+    return Warehouse(spark, root).write("_outbox/leader_kpi", batches)
 
 
-def run_leader_kpi_publish(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF,
-                           current: dict[str, DataFrame] | None = None, size: int = DEFAULT_RULES.sheet_batch_size) -> int:
-    """Compute the three leader reports and write one outbox version with, per sheet, the payloads that
-    delete its current records and create the report rows (dates as epoch milliseconds).
-
-    Inputs are checkpointed before anything is written, so a failing input raises and no sheet changes.
-    """
-    g = Golden(spark, base_dir)
-    union = reports.leader_kpi_reports(g, as_of)
-    parts = []
-    for sheet, report in zip(KPI_SHEETS, ("overview", "market", "team")):
-        rows = union.filter(F.col("report") == report).drop("report")
-        if report == "overview":
-            rows = rows.drop("region", "team")
-        elif report == "market":
-            rows = rows.drop("team")
-        changes = replace_changes((current or {}).get(sheet), rows)
-        parts.append(payload_batches(changes, size).withColumn("sheet", F.lit(sheet)))
-    outbox = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return Warehouse(spark, root).write("_outbox/leader_kpi", outbox)
+def run_warning_sheets(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF) -> int:
+    """Write the batches that refresh the warning sheets as one outbox version; a failing input writes none."""
+    return Warehouse(spark, root).write("_outbox/warnings", publishing.warning_sheet_changes(Golden(spark, base_dir), as_of))
+
+
+def run_account_sheet(spark: SparkSession, base_dir: str, root: str) -> int:
+    """Write the batches that bring the ad-account sheet in line with the golden accounts as one outbox version."""
+    changes = warnings.account_status_sync(Golden(spark, base_dir))
+    return Warehouse(spark, root).write("_outbox/account_board", warnings.sheet_change_batches(changes))
 
 
 def run_raw_tables(spark: SparkSession, base_dir: str, root: str) -> dict[str, int]:
     """Write every raw table (landed values as text per source key) as a new version under ``root``."""
-    from tallyspark.plans.raw import raw_tables
     wh = Warehouse(spark, root)
     return {name: wh.write(f"raw/{name}", df) for name, df in raw_tables(Golden(spark, base_dir)).items()}
-
-
-def person_cell(user_id):
-    """A person cell value: ``[{"id": user_id}]`` (also for a NULL id)."""
-    return F.array(F.struct(user_id.alias("id")))
-
-
-def publish_report(spark: SparkSession, base_dir: str, root: str, sheet: str, report: DataFrame,
-                   mode: str = "replace", size: int = DEFAULT_RULES.sheet_batch_size) -> int | None:
-    """Write the change set that publishes ``report`` to ``sheet`` as one outbox version.
-
-    ``replace`` deletes every record of the sheet landed so far, then creates the report rows (an empty
-    report clears the sheet); ``replace_if_rows`` does so only when the report has rows; ``append``
-    creates the rows only. Dates become epoch milliseconds of UTC midnight.
-    """
-    from tallyspark.sources.landed import sheet_record_ids
-    if mode == "replace_if_rows" and report.isEmpty():
-        return None
-    current = None
-    if mode in ("replace", "replace_if_rows"):
-        current = sheet_record_ids(read_table(spark, base_dir, "sheet_pages"), sheet)
-    changes = replace_changes(current, report)
-    return Warehouse(spark, root).write(f"_outbox/{sheet}", payload_batches(changes, size))
-
-
-def run_warning_sheets(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF) -> dict:
-    """Publish the warning and catalog reports: each replaces its sheet, except that the undeclared-page
-    queue replaces the ad sheet only when ads remain and appends new pending pages."""
-    from tallyspark.plans import warnings
-    g = Golden(spark, base_dir)
-    queue = warnings.undeclared_page_queue(g, as_of)
-    ads = queue.filter(F.col("sheet") == "ads").drop("sheet", "status")
-    pages = queue.filter(F.col("sheet") == "pages").select("team", "page_id", "reason", "status")
-    resigned = warnings.resigned_owner_sources(g, as_of).withColumn("owner", person_cell(F.col("owner")))
-    return {
-        "ads_board": publish_report(spark, base_dir, root, "ads_board", ads, "replace_if_rows"),
-        "pages_board": publish_report(spark, base_dir, root, "pages_board", pages, "append"),
-        "source_catalog": publish_report(spark, base_dir, root, "source_catalog", warnings.order_source_catalog(g)),
-        "unlinked_pages": publish_report(spark, base_dir, root, "unlinked_pages", warnings.unlinked_pages(g)),
-        "resigned_owner_sources": publish_report(spark, base_dir, root, "resigned_owner_sources", resigned),
-        "funding_periods": publish_report(spark, base_dir, root, "funding_periods",
-                                          reports.spend_by_funding_period(g, as_of)),
-    }

@@ -118,8 +118,3 @@ def sheet_page_records(pages: DataFrame) -> DataFrame:
     return recs.select("landing_id", "sheet", "batch_id", "page_no",
                        F.col("position").cast("int").alias("position"), "record_id",
                        F.to_json("fields").alias("fields"), "last_modified")
-
-
-def sheet_record_ids(pages: DataFrame, sheet: str) -> DataFrame:
-    """Distinct record ids currently landed for a sheet (what a replace must delete)."""
-    return sheet_records(pages, sheet).select("record_id").filter(F.col("record_id").isNotNull()).distinct()

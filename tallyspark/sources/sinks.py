@@ -1,8 +1,8 @@
 """Writers' shapes: raw landing rows and spreadsheet change sets.
 
 Raw tables keep the landed values as text (nested values as JSON, NULL kept NULL), upserted per raw key.
-Spreadsheet changes are rows ``(op, record_id, fields)`` that become API payload batches; a publisher
-process sends them, this library only computes them.
+Spreadsheet changes become request batches in the order they must be sent; a publisher process sends them, this library
+only computes them.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from tallyspark.functions.timefmt import to_epoch_ms
 from tallyspark.operators.batching import batch_number, number_within, ordered_batch_items
 from tallyspark.operators.upsert import upsert_coalesce
+from tallyspark.session import materialize
+from tallyspark.sources.landed import sheet_records
 
 
 def as_text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[Column]:
@@ -32,49 +33,36 @@ def land_raw(stored: DataFrame | None, landed: DataFrame, keys: Sequence[str], s
     return upsert_coalesce(stored, rows, list(keys), seq)
 
 
-def sheet_fields(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A sheet record's fields: dates as epoch milliseconds of UTC midnight, other values as they are."""
-    out = []
-    for c in columns:
-        value = to_epoch_ms(F.col(c)) if isinstance(df.schema[c].dataType, DateType) else F.col(c)
-        out.append(value.alias(c))
-    return F.struct(*out)
+def record_items(fields: dict[str, Column]) -> Column:
+    """A new sheet record as JSON text, ``{"fields": {header: value}}``; NULL values are left out."""
+    return F.to_json(F.struct(F.struct(*[value.alias(header) for header, value in fields.items()]).alias("fields")))
 
 
-def replace_changes(current_record_ids: DataFrame | None, report: DataFrame) -> DataFrame:
-    """Change rows that replace a sheet: delete every current record, then create every report row.
+def current_records(pages: DataFrame, sheets: Sequence[str]) -> DataFrame:
+    """``sheet`` and ``record_id`` of the records that published sheets hold now, which are those of the latest fetch."""
+    pages = pages.filter(F.col("sheet").isin(*sheets))
+    latest = pages.groupBy(F.col("sheet").alias("of")).agg(F.max("fetched_at").alias("latest"))
+    now = pages.join(latest, (F.col("sheet") == F.col("of")) & (F.col("fetched_at") == F.col("latest")), "left_semi")
+    return sheet_records(now).select("sheet", "record_id").filter(F.col("record_id").isNotNull()).distinct()
 
-    An empty report clears the sheet; ``current_record_ids`` has one column ``record_id``.
-    """
-    creates = report.select(F.lit("create").alias("op"), F.lit(None).cast("string").alias("record_id"),
-                            F.to_json(sheet_fields(report, report.columns)).alias("fields"))
-    if current_record_ids is None:
-        return creates
-    deletes = current_record_ids.select(F.lit("delete").alias("op"), F.col("record_id").cast("string"),
-                                        F.lit(None).cast("string").alias("fields"))
-    return deletes.unionByName(creates)
-
-
-def change_item(op: Column, record_id: Column, fields: Column) -> Column:
-    """One API record as JSON text: ``{"fields": ...}`` to create, ``{"record_id": ..., "fields": ...}`` to
-    update, and the bare record id (a JSON string) to delete."""
-    fields_v = F.parse_json(fields)
-    create = F.to_json(F.struct(fields_v.alias("fields")))
-    update = F.to_json(F.struct(record_id.alias("record_id"), fields_v.alias("fields")))
-    delete = F.regexp_replace(F.to_json(F.array(record_id)), r"^\[|\]$", "")
-    return F.when(op == "create", create).when(op == "update", update).otherwise(delete)
-
-
-def payload_batches(changes: DataFrame, size: int = 500, order: Sequence[Column] | None = None) -> DataFrame:
-    """Cut change rows ``(op, record_id, fields)`` into payloads of at most ``size`` records per op.
-
-    Rows are numbered per op in ``order`` (default record id, then fields) by a range sort with
-    per-partition offsets, so a large op is never gathered in one task; each batch is one JSON array.
+
+def replace_batches(current: DataFrame, creates: DataFrame, order: Sequence[Column], size: int = 500) -> DataFrame:
+    """Request batches that replace sheets: ``sheet``, ``step`` (from 1), ``op``, ``n`` records and the JSON ``payload``.
+
+    ``current`` has the ``sheet`` and ``record_id`` of what goes, ``creates`` the ``sheet``, the ``item`` (see
+    :func:`record_items`) of what comes and the columns that ``order`` sorts by. All deletes of a sheet come before its
+    creates. Rows are numbered by a range sort, so a large sheet is never gathered in one task.
     """
-    rows = changes.withColumn("item", change_item(F.col("op"), F.col("record_id"), F.col("fields")))
-    order = list(order) if order else [F.col("record_id").asc_nulls_first(), F.col("fields").asc_nulls_first()]
-    numbered = number_within(rows, ["op"], [*order, F.col("item")])
-    batched = numbered.withColumn("batch_no", batch_number(F.col("row_no"), size))
+    record_id = F.regexp_replace(F.to_json(F.array("record_id")), r"^\[|\]$", "")
+    deletes = current.select("sheet", F.lit("delete").alias("op"), record_id.alias("item"), "record_id")
+    # Sorting reads its input twice, so the reports behind the changes are written once before.
+    changes = materialize(deletes.unionByName(creates.withColumn("op", F.lit("create")), allowMissingColumns=True))
+    numbered = number_within(changes, ["sheet", "op"], [F.col("record_id").asc_nulls_first(), *order, F.col("item")])
     items = F.array_join(ordered_batch_items(F.col("item"), F.col("row_no")), ",")
-    return batched.groupBy("op", "batch_no").agg(F.count(F.lit(1)).cast("int").alias("n"),
-                                                 F.concat(F.lit("["), items, F.lit("]")).alias("payload"))
+    batches = numbered.groupBy("sheet", "op", batch_number(F.col("row_no"), size).alias("batch")).agg(
+        F.count(F.lit(1)).cast("int").alias("n"), F.concat(F.lit("["), items, F.lit("]")).alias("payload"))
+    before = numbered.filter(F.col("op") == "delete").groupBy(F.col("sheet").alias("of")).agg(
+        (batch_number(F.max("row_no"), size) + 1).alias("deletes"))
+    earlier = F.when(F.col("op") == "create", F.coalesce("deletes", F.lit(0))).otherwise(0)
+    return batches.join(before, F.col("sheet") == F.col("of"), "left").select(
+        "sheet", (F.col("batch") + 1 + earlier).cast("int").alias("step"), "op", "n", "payload")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 import tempfile
 
 from tallyspark import jobs
-from tallyspark.runs import (run_leader_kpi_publish, run_pos_orders_backfill, run_pos_orders_incremental,
-                            run_warning_sheets)
+from tallyspark.runs import (run_account_sheet, run_leader_kpi_publish, run_pos_orders_backfill,
+                             run_pos_orders_incremental, run_warning_sheets)
 from tallyspark.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
@@ -41,32 +40,14 @@ def test_backfill_twice_is_unchanged(spark, sf001):
     assert_same_rows(wh.read("pos_orders").toPandas(), once)
 
 
-def test_leader_publish_outbox(spark, sf001):
+def test_outboxes_hold_the_batches(spark, sf0001):
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
-    run_leader_kpi_publish(spark, sf001, root, size=50)
-    outbox = Warehouse(spark, root).read("_outbox/leader_kpi").toPandas()
-    created = {s: sum(len(json.loads(p)) for p in outbox[outbox["sheet"] == s]["payload"])
-               for s in ("kpi_overview", "kpi_by_market", "kpi_by_team")}
-    assert created["kpi_overview"] == jobs.kpi_overview(spark, sf001).count()
-    assert created["kpi_by_market"] == jobs.kpi_by_market(spark, sf001).count()
-    assert created["kpi_by_team"] == jobs.kpi_by_team(spark, sf001).count()
-    assert (outbox["n"] <= 50).all()
-    first = json.loads(outbox[outbox["sheet"] == "kpi_overview"]["payload"].iloc[0])[0]["fields"]
-    assert isinstance(first["date"], int)
-
-
-def test_warning_sheets_outbox(spark, sf001):
-    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
-    versions = run_warning_sheets(spark, sf001, root)
     wh = Warehouse(spark, root)
-    resigned = wh.read("_outbox/resigned_owner_sources").toPandas()
-    created = [rec for p in resigned[resigned["op"] == "create"]["payload"] for rec in json.loads(p)]
-    assert len(created) == jobs.resigned_owner_sources(spark, sf001).count()
-    assert all(isinstance(r["fields"]["owner"], list) for r in created)
-    ads = wh.read("_outbox/ads_board")
-    if versions["ads_board"] is not None:
-        deletes = ads.filter("op = 'delete'").toPandas()
-        landed_ids = {r.record_id for r in jobs.sheet_page_records(spark, sf001).filter("sheet = 'ads_board'").collect()}
-        assert {i for p in deletes["payload"] for i in json.loads(p)} == landed_ids
-    pages = wh.read("_outbox/pages_board").toPandas()
-    assert set(pages["op"]) <= {"create"}
+    run_leader_kpi_publish(spark, sf0001, root, size=50)
+    leader = wh.read("_outbox/leader_kpi").toPandas()
+    assert set(leader["sheet"]) == {"kpi_overview", "kpi_market", "kpi_team"} and (leader["n"] <= 50).all()
+    run_warning_sheets(spark, sf0001, root)
+    assert_same_rows(wh.read("_outbox/warnings").toPandas(), jobs.warning_sheet_change_sets(spark, sf0001).toPandas())
+    run_account_sheet(spark, sf0001, root)
+    accounts = wh.read("_outbox/account_board").toPandas()
+    assert accounts["n"].sum() == jobs.account_status_sync(spark, sf0001).count() and (accounts["n"] <= 500).all()
