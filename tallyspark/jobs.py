@@ -2,7 +2,8 @@
 
 ``base_dir`` is the folder holding the landed parquet tables (``order_feed.parquet`` and so on). Each
 function builds its plan lazily; nothing is collected to the Spark driver. Jobs that keep durable state
-(streams, cursors) write under the session's ``spark.checkpoint.dir``.
+(streams, cursors) write under the session's ``spark.checkpoint.dir``. Leader reports take a ``warehouse`` folder whose
+materialised golden tables they read instead of the landed ones.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from tallyspark.sources import landed
 from tallyspark.streaming import jobs as streams
 
 
-def _g(spark: SparkSession, base_dir: str, rules: BusinessRules = DEFAULT_RULES) -> Golden:
-    return Golden(spark, base_dir, rules)
+def _g(spark: SparkSession, base_dir: str, rules: BusinessRules = DEFAULT_RULES, warehouse: str | None = None) -> Golden:
+    return Golden(spark, base_dir, rules, warehouse)
 
 
 # ---------------------------------------------------------------- landed pages
@@ -188,8 +189,9 @@ def serial_date_decode(spark, base_dir, serial_fields: dict[str, tuple[str, ...]
 
 # ---------------------------------------------------------------- KPI reports
 
-def order_facts(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return reports.order_facts(_g(spark, base_dir), as_of)
+def order_facts(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF,
+                warehouse: str | None = None):
+    return reports.order_facts(_g(spark, base_dir, warehouse=warehouse), as_of)
 
 
 def order_source_resolution(spark, base_dir, aliases: dict[str, str] | None = None):
@@ -200,32 +202,39 @@ def order_team_attribution(spark, base_dir, aliases: dict[str, str] | None = Non
     return reports.order_team_attribution(_g(spark, base_dir), aliases)
 
 
-def spend_rollup(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return reports.spend_rollup(_g(spark, base_dir), as_of)
+def spend_rollup(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF,
+                 warehouse: str | None = None):
+    return reports.spend_rollup(_g(spark, base_dir, warehouse=warehouse), as_of)
 
 
-def kpi_overview(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return reports.kpi_overview(_g(spark, base_dir), as_of)
+def kpi_overview(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF,
+                 warehouse: str | None = None):
+    return reports.kpi_overview(_g(spark, base_dir, warehouse=warehouse), as_of)
 
 
-def kpi_by_market(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return reports.kpi_by_market(_g(spark, base_dir), as_of)
+def kpi_by_market(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF,
+                  warehouse: str | None = None):
+    return reports.kpi_by_market(_g(spark, base_dir, warehouse=warehouse), as_of)
 
 
-def kpi_by_team(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[str, str] | None = None):
-    return reports.kpi_by_team(_g(spark, base_dir), as_of, aliases)
+def kpi_by_team(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[str, str] | None = None,
+                warehouse: str | None = None):
+    return reports.kpi_by_team(_g(spark, base_dir, warehouse=warehouse), as_of, aliases)
 
 
-def leader_kpi_publish(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[str, str] | None = None):
-    return reports.leader_kpi_reports(_g(spark, base_dir), as_of, aliases)
+def leader_kpi_publish(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, aliases: dict[str, str] | None = None,
+                       warehouse: str | None = None):
+    return reports.leader_kpi_reports(_g(spark, base_dir, warehouse=warehouse), as_of, aliases)
 
 
-def kpi_sheet_change_sets(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, size: int = DEFAULT_RULES.sheet_batch_size):
-    return publishing.kpi_sheet_changes(_g(spark, base_dir), as_of, size)
+def kpi_sheet_change_sets(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, size: int = DEFAULT_RULES.sheet_batch_size,
+                          warehouse: str | None = None):
+    return publishing.kpi_sheet_changes(_g(spark, base_dir, warehouse=warehouse), as_of, size)
 
 
-def spend_by_funding_period(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return reports.spend_by_funding_period(_g(spark, base_dir), as_of)
+def spend_by_funding_period(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF,
+                            warehouse: str | None = None):
+    return reports.spend_by_funding_period(_g(spark, base_dir, warehouse=warehouse), as_of)
 
 
 # ---------------------------------------------------------------- sheet sync and warnings

@@ -6,11 +6,14 @@ that reads golden orders twice reuses one plan and Spark reuses its shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_RULES, BusinessRules
+from tallyspark.functions.timefmt import business_day, ntz_lit
 from tallyspark.plans import facebook, google, orders, pos, sheets
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.warehouse import Warehouse
@@ -82,6 +85,20 @@ class Golden:
     def orders(self) -> DataFrame:
         return self._pick("orders", lambda: orders.pos_orders_load(self.order_feed))
 
+    def orders_since(self, start: dt.datetime) -> DataFrame:
+        """Golden orders, complete for those created at ``start`` (UTC) or later; older ones may be missing.
+
+        Without a materialised table, only landed rows of orders with a version created since then are aggregated, so a
+        week's report doesn't work through the whole order history.
+        """
+        if self.stored("orders") is not None:
+            return self.orders
+        feed = self.order_feed
+        recent = feed.filter(F.col("inserted_at") >= ntz_lit(start)).select(
+            F.col("shop_id").alias("of_shop"), F.col("id").alias("of_id")).distinct()
+        same = F.col("shop_id").eqNullSafe(F.col("of_shop")) & F.col("id").eqNullSafe(F.col("of_id"))
+        return orders.pos_orders_load(feed.join(recent, same, "left_semi"))
+
     @cached_property
     def order_sources(self) -> DataFrame:
         return self._pick("order_sources", lambda: pos.pos_order_sources_load(self.pos_pages, rules=self.rules))
@@ -191,9 +208,6 @@ def write_golden_tables(spark: SparkSession, base_dir: str, root: str, rules: Bu
     Orders carry a ``business_date`` partition column (the business day of ``inserted_at``) and
     insights are partitioned by ``date``, so trailing-window reports read only recent partitions.
     """
-    from pyspark.sql import functions as F
-    from tallyspark.functions.timefmt import business_day
-
     g = Golden(spark, base_dir, rules)
     wh = Warehouse(spark, root)
     for name, partition_by in MATERIALISED.items():

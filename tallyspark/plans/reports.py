@@ -35,9 +35,12 @@ def order_fact_rows(g: Golden, as_of: dt.date | None = DEFAULT_AS_OF, rules: Bus
     order_sources_name, p_utm_source, currency.
     """
     rules = rules or g.rules
-    orders = g.orders.filter(~F.array_contains(F.col("tags_id"), F.lit(rules.excluded_tag)))
-    if as_of is not None:
+    untagged = ~F.array_contains(F.col("tags_id"), F.lit(rules.excluded_tag))
+    if as_of is None:
+        orders = g.orders.filter(untagged)
+    else:
         since = dt.datetime.combine(as_of - dt.timedelta(days=rules.kpi_lookback_days), dt.time())
+        orders = g.orders_since(since - dt.timedelta(hours=rules.business_hours_offset)).filter(untagged)
         if "business_date" in orders.columns:
             # Materialised orders are partitioned by business date: prune to the window's partitions.
             orders = orders.filter(F.col("business_date") >= F.lit(since.date()))

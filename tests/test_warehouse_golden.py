@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from tallyspark.functions.timefmt import ntz_lit
 from tallyspark.plans import reports
 from tallyspark.plans.golden import Golden, write_golden_tables
 from tests.compare import assert_same_rows
@@ -20,3 +24,12 @@ def test_reports_read_materialised_tables(spark, sf001):
     assert "PartitionFilters: [isnotnull(business_date" in plan
     assert_same_rows(facts.toPandas(), reports.order_facts(fresh).toPandas())
     assert_same_rows(reports.kpi_overview(stored).toPandas(), reports.kpi_overview(fresh).toPandas())
+
+
+def test_recent_orders_equal_those_of_the_whole_history(spark, odd):
+    start = dt.datetime(2024, 3, 1, 17)
+    created = F.col("inserted_at") >= ntz_lit(start)
+    g = Golden(spark, odd)
+    recent = g.orders_since(start).filter(created).toPandas()
+    assert len(recent) and g.orders.count() > len(recent)
+    assert_same_rows(recent, g.orders.filter(created).toPandas(), json_columns=("product",))
