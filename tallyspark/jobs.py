@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_RULES, BusinessRules
 from tallyspark.plans import analytics, audits, facebook, orders, pos, publishing, raw, refresh, reports, serial, sheets, warnings
-from tallyspark.plans.golden import Golden
+from tallyspark.plans.golden import Golden, write_golden_tables
 from tallyspark.session import new_run_dir
 from tallyspark.sources import landed
 from tallyspark.streaming import jobs as streams
@@ -104,6 +104,19 @@ def pos_orders_cursor_catchup(spark, base_dir, start: dt.datetime = dt.datetime(
     return orders.pos_orders_cursor_catchup(_g(spark, base_dir).order_feed, start, end, cadence, rules)
 
 
+def golden_tables_refresh(spark, base_dir, cutoff: dt.datetime = dt.datetime(2024, 3, 31, 2), root: str | None = None,
+                          rules: BusinessRules = DEFAULT_RULES):
+    """New, changed and total rows of every golden table after loading what landed before ``cutoff``, then the rest.
+
+    The tables are stored under ``root`` (default: a new folder under ``spark.checkpoint.dir``).
+    """
+    root = root or new_run_dir(spark, "golden")
+    first = write_golden_tables(spark, base_dir, root, rules, before=cutoff)
+    second = write_golden_tables(spark, base_dir, root, rules, since=cutoff)
+    report = [(run, *counts) for run, tables in enumerate((first, second), 1) for counts in tables]
+    return spark.createDataFrame(report, "run int, table_name string, inserted long, changed long, total long")
+
+
 def raw_order_rows(spark, base_dir, stored: DataFrame | None = None):
     return raw.raw_order_rows(_g(spark, base_dir).order_feed, stored)
 

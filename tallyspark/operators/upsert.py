@@ -10,7 +10,8 @@ twice therefore changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,30 @@ def upsert_coalesce(stored: DataFrame | None, batch: DataFrame, keys: Sequence[s
     return collapse_versions(union, keys, ORDER, columns)
 
 
+def merge_keyed(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str],
+                absent: Mapping[str, object] | None = None) -> DataFrame:
+    """Merge ``batch`` into ``stored``, where each has one row per key, and keep the stored row for comparison.
+
+    A column takes the batch's value, or the stored one where that is NULL; NULL key parts match. Stored rows without a
+    batch row stay, with the values that ``absent`` names. The extra column ``before`` holds the stored row; it is NULL
+    for new keys.
+    """
+    if stored is None:
+        return batch.withColumn("before", F.lit(None).cast(batch.schema))
+    old = stored.select(F.struct(*batch.columns).alias("before"))
+    new = batch.select(F.struct(*batch.columns).alias("fresh"))
+    same = reduce(Column.__and__, [F.col(f"before.{k}").eqNullSafe(F.col(f"fresh.{k}")) for k in keys])
+
+    def merged(field):
+        value = F.coalesce(F.col(f"fresh.{field.name}"), F.col(f"before.{field.name}"))
+        if absent and field.name in absent:
+            left_out = F.lit(absent[field.name]).cast(field.dataType)
+            value = F.when(F.col("fresh").isNull(), left_out).otherwise(value)
+        return value.alias(field.name)
+
+    return old.join(new, same, "full_outer").select(*[merged(f) for f in batch.schema], "before")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], seq: str | Column,
                   columns: Sequence[str] | None = None) -> DataFrame:
     """The first row per key in ``seq`` order (whole row, not per column)."""

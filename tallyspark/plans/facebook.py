@@ -226,7 +226,7 @@ def fb_post_creatives_patch(creatives: DataFrame, pages: DataFrame) -> DataFrame
         **{k: F.coalesce(v, F.col(f"c.{k}")) for k, v in new_utm.items()},
     }
     cols = [F.when(matched, patched[n]).otherwise(F.col(f"c.{n}")).alias(n) if n in patched else F.col(f"c.{n}")
-            for n in CREATIVE_COLUMNS]
+            for n in creatives.columns]
     return joined.select(*cols)
 
 

@@ -7,25 +7,65 @@ that reads golden orders twice reuses one plan and Spark reuses its shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_RULES, BusinessRules
 from tallyspark.functions.timefmt import business_day, ntz_lit
+from tallyspark.operators.upsert import merge_keyed
 from tallyspark.plans import facebook, google, orders, pos, sheets
+from tallyspark.session import freed_shuffles, scratch_tables
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.warehouse import Warehouse
 
 
-# Golden tables a load run materialises, with their partition column (business date for facts).
-MATERIALISED = {
-    "orders": ("business_date",),
-    "fb_insights": ("date",),
-    "gg_insights": ("date",),
-    "order_sources": (), "fb_accounts": (), "fb_ads": (), "fb_creatives": (), "fb_pages": (), "gg_accounts": (),
-    "shops": (), "rates": (), "team_regions": (), "source_owners": (), "utm_registry": (), "marketers": (),
+@dataclass(frozen=True)
+class StoredTable:
+    """How a load run stores a golden table."""
+    load: str                                     # name in load reports
+    keys: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()            # business date of facts
+    absent: Mapping[str, object] | None = None    # what stored rows missing from a batch take on
+    landed: str = "true"                          # condition for rows that were landed, not added by the load
+
+
+VANISHED_ACCOUNT = {"account_status": DEFAULT_RULES.vanished_account_status, "status_name": None}
+
+# Every golden table by its attribute of ``Golden``.
+STORED_TABLES = {
+    "fb_accounts": StoredTable("fb_ad_accounts", ("id",), absent=VANISHED_ACCOUNT),
+    "fb_insights": StoredTable("fb_ad_insights", facebook.INSIGHT_KEYS, ("date",)),
+    "fb_campaigns": StoredTable("fb_ad_campaigns", ("campaign_id",)),
+    "fb_adsets": StoredTable("fb_ad_adsets", ("adset_id",)),
+    "fb_ads": StoredTable("fb_ad_ads", ("ad_id",)),
+    "fb_creatives": StoredTable("fb_ad_creatives", ("creative_id",)),
+    "fb_pages": StoredTable("fb_pages", ("team", "page_id")),
+    "gg_accounts": StoredTable("gg_ad_accounts", ("id",)),
+    "gg_insights": StoredTable("gg_ad_insights", google.GG_INSIGHT_KEYS, ("date",)),
+    "orders": StoredTable("pos_orders", orders.ORDER_KEYS, ("business_date",)),
+    "order_sources": StoredTable("pos_order_sources", pos.SOURCE_KEYS, absent={"updated_flag": -1},
+                                 landed=f"shop_id IS DISTINCT FROM '{DEFAULT_RULES.placeholder_shop}'"),
+    "tags": StoredTable("pos_tags", ("shop_id", "tag_id", "group_id")),
+    "expenses": StoredTable("expense_approvals", ("request_no", "assignee")),
+    "topups": StoredTable("topup_advances", ("request_no",)),
+    "departments": StoredTable("departments", ("record_id",)),
+    "rates": StoredTable("exchange_rates", ("record_id",)),
+    "employee_kpis": StoredTable("employee_kpi", ("employee", "date")),
+    "team_kpis": StoredTable("team_kpi", ("team", "date")),
+    "marketers": StoredTable("marketer_map", ("record_id",)),
+    "shops": StoredTable("shop_map", ("record_id",)),
+    "team_regions": StoredTable("team_region_bridge", ("region", "team")),
+    "source_owners": StoredTable("source_owners", ("record_id",)),
+    "utm_registry": StoredTable("utm_registry", ("utm_source",)),
+    "self_kpis": StoredTable("daily_self_kpi", ("record_id",)),
+    "tiktok": StoredTable("tiktok_spend", ("record_id",)),
+    "users": StoredTable("staff_directory", ("user_id",)),
 }
 
 
@@ -35,14 +75,19 @@ class Golden:
     With ``warehouse``, tables that a load run materialised there (see :func:`write_golden_tables`) are
     read instead of recomputed, and date filters on facts prune their date partitions. Sheet-derived
     dimensions are read without the recent-days filter, as reports need all records.
+
+    ``since`` (inclusive) and ``before`` (exclusive) limit landed rows by ``fetched_at``; tables without that time are
+    read whole.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, rules: BusinessRules = DEFAULT_RULES,
-                 warehouse: str | None = None):
+                 warehouse: str | None = None, since: dt.datetime | None = None, before: dt.datetime | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.rules = rules
         self.warehouse = Warehouse(spark, warehouse) if warehouse else None
+        self.since = since
+        self.before = before
 
     def _pick(self, name: str, build) -> DataFrame:
         stored = self.stored(name)
@@ -53,7 +98,14 @@ class Golden:
         return self.warehouse.read(f"golden/{name}") if self.warehouse is not None else None
 
     def landed(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        rows = read_table(self.spark, self.base_dir, name)
+        if "fetched_at" not in rows.columns:
+            return rows
+        if self.since is not None:
+            rows = rows.filter(F.col("fetched_at") >= ntz_lit(self.since))
+        if self.before is not None:
+            rows = rows.filter(F.col("fetched_at") < ntz_lit(self.before))
+        return rows
 
     # landed tables
     @cached_property
@@ -105,7 +157,7 @@ class Golden:
 
     @cached_property
     def tags(self) -> DataFrame:
-        return pos.pos_tags_load(self.pos_pages, self.rules)
+        return self._pick("tags", lambda: pos.pos_tags_load(self.pos_pages, self.rules))
 
     # Facebook
     @cached_property
@@ -118,11 +170,11 @@ class Golden:
 
     @cached_property
     def fb_campaigns(self) -> DataFrame:
-        return facebook.fb_ad_campaigns_load(self.graph_pages)
+        return self._pick("fb_campaigns", lambda: facebook.fb_ad_campaigns_load(self.graph_pages))
 
     @cached_property
     def fb_adsets(self) -> DataFrame:
-        return facebook.fb_ad_adsets_load(self.graph_pages)
+        return self._pick("fb_adsets", lambda: facebook.fb_ad_adsets_load(self.graph_pages))
 
     @cached_property
     def fb_ads(self) -> DataFrame:
@@ -176,42 +228,86 @@ class Golden:
 
     @cached_property
     def team_kpis(self) -> DataFrame:
-        return sheets.team_kpi_load(self.sheet_pages, None, self.rules)
+        return self._pick("team_kpis", lambda: sheets.team_kpi_load(self.sheet_pages, None, self.rules))
 
     @cached_property
     def employee_kpis(self) -> DataFrame:
-        return sheets.employee_kpi_load(self.sheet_pages, None, self.rules)
+        return self._pick("employee_kpis", lambda: sheets.employee_kpi_load(self.sheet_pages, None, self.rules))
 
     @cached_property
     def self_kpis(self) -> DataFrame:
-        return sheets.daily_self_kpi_load(self.sheet_pages, self.rules)
+        return self._pick("self_kpis", lambda: sheets.daily_self_kpi_load(self.sheet_pages, self.rules))
 
     @cached_property
     def topups(self) -> DataFrame:
-        return sheets.topup_advances_load(self.sheet_pages, self.rules)
+        return self._pick("topups", lambda: sheets.topup_advances_load(self.sheet_pages, self.rules))
 
     @cached_property
     def tiktok(self) -> DataFrame:
-        return sheets.tiktok_spend_load(self.sheet_pages, self.rules)
+        return self._pick("tiktok", lambda: sheets.tiktok_spend_load(self.sheet_pages, self.rules))
 
     @cached_property
     def users(self) -> DataFrame:
-        return sheets.staff_directory_load(self.sheet_pages, self.rules)
+        return self._pick("users", lambda: sheets.staff_directory_load(self.sheet_pages, self.rules))
+
+    @cached_property
+    def departments(self) -> DataFrame:
+        return self._pick("departments", lambda: sheets.departments_load(self.sheet_pages, self.rules))
+
+    @cached_property
+    def expenses(self) -> DataFrame:
+        return self._pick("expenses", lambda: sheets.expense_approvals_load(self.sheet_pages, self.rules))
 
     def board(self, sheet: str, mapping) -> DataFrame:
         return sheets.board(self.sheet_pages, sheet, mapping)
 
 
-def write_golden_tables(spark: SparkSession, base_dir: str, root: str, rules: BusinessRules = DEFAULT_RULES) -> None:
-    """Materialise the golden tables the reports read, each as a new version under ``root``.
-
-    Orders carry a ``business_date`` partition column (the business day of ``inserted_at``) and
-    insights are partitioned by ``date``, so trailing-window reports read only recent partitions.
+PARALLEL_LOADS = 8  # tables loaded at a time; most are too small to occupy a cluster
+
+
+class LoadCounts(NamedTuple):
+    """What one load run did to a stored golden table."""
+    table_name: str
+    inserted: int
+    changed: int
+    total: int
+
+
+def _store(wh: Warehouse, name: str, batches: Golden, keep: Callable[[DataFrame], DataFrame]) -> LoadCounts:
+    """Upsert the batch of one golden table onto its stored version, counting new and changed rows while writing."""
+    table = STORED_TABLES[name]
+    stored = wh.read(f"golden/{name}")
+    batch = keep(getattr(batches, name))
+    patched = name == "fb_creatives"
+    if batch.filter(table.landed).isEmpty() and (stored is None or not patched):
+        return LoadCounts(table.load, 0, 0, 0 if stored is None else stored.count())
+    merged = merge_keyed(stored, batch, table.keys, table.absent)
+    if patched:
+        merged = facebook.fb_post_creatives_patch(merged, batches.graph_pages)
+    if name == "orders":
+        created = business_day(F.col("inserted_at"), batches.rules.business_hours_offset)
+        merged = merged.withColumn("business_date", created)
+    if table.partition_by:
+        merged = merged.hint("rebalance", *table.partition_by)  # few files per date, large dates split
+    new = F.col("before").isNull()
+    same = F.struct(*batch.columns).eqNullSafe(F.col("before"))
+    counts = Observation()
+    merged = merged.observe(counts, F.count_if(new).alias("inserted"), F.count_if(~new & ~same).alias("changed"),
+                            F.count(F.lit(1)).alias("total")).drop("before")
+    wh.write(f"golden/{name}", merged, table.partition_by)
+    return LoadCounts(table.load, **counts.get)
+
+
+def write_golden_tables(spark: SparkSession, base_dir: str, root: str, rules: BusinessRules = DEFAULT_RULES,
+                        since: dt.datetime | None = None, before: dt.datetime | None = None) -> list[LoadCounts]:
+    """Upsert the rows landed from ``since`` until ``before`` into every golden table under ``root``.
+
+    A changed table gets a new version, so a failed load leaves the stored one as it was. An empty batch changes nothing.
+    Otherwise accounts and order sources missing from the batch stay and are flagged, and creatives take the links of
+    fetched posts. Orders carry a ``business_date`` partition column (the business day of ``inserted_at``) and insights
+    are partitioned by ``date``, so trailing-window reports read only recent partitions.
     """
-    g = Golden(spark, base_dir, rules)
+    batches = Golden(spark, base_dir, rules, since=since, before=before)
     wh = Warehouse(spark, root)
-    for name, partition_by in MATERIALISED.items():
-        df = getattr(g, name)
-        if name == "orders":
-            df = df.withColumn("business_date", business_day(F.col("inserted_at"), rules.business_hours_offset))
-        wh.write(f"golden/{name}", df, partition_by)
+    with freed_shuffles(spark), scratch_tables(spark) as keep, ThreadPoolExecutor(PARALLEL_LOADS) as loads:
+        return list(loads.map(lambda name: _store(wh, name, batches, keep), STORED_TABLES))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
 from tallyspark.functions.timefmt import ntz_lit
 from tallyspark.plans import orders, publishing, warnings
-from tallyspark.plans.golden import Golden
+from tallyspark.plans.golden import Golden, LoadCounts, write_golden_tables
 from tallyspark.plans.raw import raw_order_rows, raw_tables
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.warehouse import Warehouse
@@ -55,6 +55,18 @@ def run_pos_orders_backfill(spark: SparkSession, base_dir: str, root: str, now:
     return now
 
 
+def run_golden_refresh(spark: SparkSession, base_dir: str, root: str, now: dt.datetime,
+                       rules: BusinessRules = DEFAULT_RULES) -> list[LoadCounts]:
+    """Upsert what landed since the last refresh and before ``now`` into all golden tables under ``root``.
+
+    The cursor moves only after every table is written. Repeating a failed run changes nothing that it already wrote.
+    """
+    wh = Warehouse(spark, root)
+    counts = write_golden_tables(spark, base_dir, root, rules, wh.load_cursor("golden_refresh"), now)
+    wh.save_cursor("golden_refresh", now)
+    return counts
+
+
 def run_leader_kpi_publish(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF,
                            size: int = DEFAULT_RULES.sheet_batch_size) -> int:
     """Write the batches that replace the leader KPI sheets as one outbox version; a failing input writes none."""

@@ -67,6 +67,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` block, a query's shuffle files are freed as soon as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize(df, path: str | None = None):
     """Write ``df`` once as a parquet table under the shared checkpoint folder and read it back.
 
@@ -77,15 +91,8 @@ def materialize(df, path: str | None = None):
     """
     spark = df.sparkSession
     path = path or f"{shared_work_dir(spark)}/materialized/{uuid.uuid4().hex}"
-    before = spark.conf.get(_FREE_SHUFFLES, None)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freed_shuffles(spark):
         df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(_FREE_SHUFFLES)
-        else:
-            spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.batching import number_within
-from tallyspark.operators.upsert import first_per_key, upsert_coalesce
+from tallyspark.operators.upsert import first_per_key, merge_keyed, upsert_coalesce
 
 SCHEMA = "k int, a int, b string, seq long"
 
@@ -81,3 +81,14 @@ def test_row_numbers_of_a_large_wide_input(spark):
     expected = F.row_number().over(Window.partitionBy("team").orderBy("at"))
     assert numbered.count() == 1_000_000
     assert numbered.withColumn("expected", expected).where("row_no <> expected").isEmpty()
+
+
+def test_merge_keyed_keeps_stored_values_and_marks_absent_rows(spark):
+    schema = "k string, part int, name string, flag int"
+    stored = spark.createDataFrame([("a", 1, "old", 0), ("b", None, "kept", 0), ("c", 2, "gone", 0)], schema)
+    batch = spark.createDataFrame([("a", 1, "new", 0), ("b", None, None, 0), (None, None, "added", 0)], schema)
+    merged = merge_keyed(stored, batch, ["k", "part"], {"flag": -1})
+    found = {r["k"]: (r["part"], r["name"], r["flag"], r["before"] and r["before"]["name"]) for r in merged.collect()}
+    assert found == {"a": (1, "new", 0, "old"), "b": (None, "kept", 0, "kept"), "c": (2, "gone", -1, "gone"),
+                     None: (None, "added", 0, None)}
+    assert {r["before"] for r in merge_keyed(None, batch, ["k", "part"]).collect()} == {None}
