@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_RULES, BusinessRules
 from tallyspark.plans import analytics, audits, facebook, orders, pos, publishing, raw, refresh, reports, serial, sheets, warnings
 from tallyspark.plans.golden import Golden, write_golden_tables
-from tallyspark.session import new_run_dir
+from tallyspark.session import job_dir, new_run_dir
 from tallyspark.sources import landed
 from tallyspark.streaming import jobs as streams
 
@@ -406,23 +406,25 @@ def _run_to_end(query) -> None:
 
 
 def pos_orders_stream_upsert(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
-    """Stream the whole order feed into golden orders under ``run_dir`` (default: a new folder under
-    ``spark.checkpoint.dir``) and return the current golden table."""
-    layout = streams.StreamLayout(run_dir or new_run_dir(spark, "pos_orders_stream"))
+    """Stream what the order feed gained since the last run into golden orders and return the current golden table.
+
+    State is kept under ``run_dir``, by default a fixed folder for ``base_dir`` under ``spark.checkpoint.dir``.
+    """
+    layout = streams.StreamLayout(run_dir or job_dir(spark, "pos_orders_stream", base_dir))
     _run_to_end(streams.run_order_stream(spark, f"{base_dir}/order_feed.parquet", layout,
                                          max_files_per_trigger=max_files_per_trigger))
     return streams.current_golden(spark, layout)
 
 
 def order_status_stream_counts(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
-    layout = streams.StreamLayout(run_dir or new_run_dir(spark, "order_status_stream"))
+    layout = streams.StreamLayout(run_dir or job_dir(spark, "order_status_stream", base_dir))
     _run_to_end(streams.run_order_stream(spark, f"{base_dir}/order_feed.parquet", layout, with_board=True,
                                          max_files_per_trigger=max_files_per_trigger))
     return streams.current_board(spark, layout)
 
 
 def ad_spend_stream_totals(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
-    layout = streams.StreamLayout(run_dir or new_run_dir(spark, "ad_spend_stream"))
+    layout = streams.StreamLayout(run_dir or job_dir(spark, "ad_spend_stream", base_dir))
     _run_to_end(streams.run_insight_stream(spark, f"{base_dir}/insight_feed.parquet", layout,
                                            max_files_per_trigger=max_files_per_trigger))
     return streams.current_board(spark, layout)

@@ -13,20 +13,28 @@ from tallyspark.functions.timefmt import business_day, micros_between, ntz_lit
 from tallyspark.operators.batching import number_within
 from tallyspark.operators.joins import in_half_open
 from tallyspark.plans.golden import Golden
+from tallyspark.session import materialize
 
 
 def fx_rate_coverage(g: Golden) -> DataFrame:
     """Currency days with no rate (gap) or several rates (overlap) over the span of order and ad days."""
-    h = g.rules.business_hours_offset
     shops = g.shops.select(F.col("shop_id").alias("s_shop"), F.col("currency").alias("s_currency"))
-    orders = g.orders.join(shops, F.col("shop_id") == F.col("s_shop"), "left")
-    order_ccy = orders.select(F.coalesce("order_currency", "s_currency").alias("currency"))
-    with_ins = g.fb_accounts.join(g.fb_insights.select(F.col("account_id").alias("id")).distinct(), "id", "left_semi")
-    currencies = order_ccy.unionByName(with_ins.select("currency")).filter(F.col("currency").isNotNull()).distinct()
-    order_days = g.orders.select(business_day(F.col("inserted_at"), h).alias("day"))
-    all_days = order_days.unionByName(g.fb_insights.select(F.col("date").alias("day")))
-    first_day = all_days.select(F.min("day")).scalar()
-    last_day = all_days.select(F.max("day")).scalar()
+    accounts = g.fb_accounts.select(F.col("id").alias("account_id"), "currency")
+
+    def span(day):
+        return F.min(day).alias("first_day"), F.max(day).alias("last_day")
+
+    created = business_day(F.col("inserted_at"), g.rules.business_hours_offset)
+    order_spans = g.orders.groupBy("shop_id", "order_currency").agg(*span(created)).join(
+        shops, F.col("shop_id") == F.col("s_shop"), "left").withColumn("currency", F.coalesce("order_currency", "s_currency"))
+    ad_spans = g.fb_insights.groupBy("account_id").agg(*span(F.col("date"))).join(accounts, "account_id", "left")
+    columns = ["currency", "first_day", "last_day"]
+    # Written once, so that each feed is read once: one row per currency.
+    spans = materialize(order_spans.select(columns).unionByName(ad_spans.select(columns)).groupBy("currency").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
+    first_day = spans.select(F.min("first_day")).scalar()
+    last_day = spans.select(F.max("last_day")).scalar()
+    currencies = spans.where("currency IS NOT NULL")
     days = currencies.select("currency", F.explode(F.sequence(first_day, last_day)).alias("day"))
     rates = g.rates.select(F.col("currency").alias("r_currency"), "from_at", "until_at")
     joined = days.join(rates, (F.col("currency") == F.col("r_currency")) & in_half_open(F.col("day"), F.col("from_at"), F.col("until_at")), "left")

@@ -69,39 +69,24 @@ def order_facts(g: Golden, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 # ---------------------------------------------------------------- source resolution and attribution
 
-def source_resolution_map(keys: DataFrame, sources: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
-    """Distinct resolved sources per distinct (shop_id, account, order_sources).
+def resolve_sources(rows: DataFrame, sources: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Add ``resolved_account`` to rows carrying shop_id, account and order_sources.
 
     First of: ``order_sources`` when ``account`` is NULL; the alias of ``account``; the id of every
-    source of the same shop whose ``custom_id`` equals ``account`` (two give two values); ``account``.
+    source of the same shop whose ``custom_id`` equals ``account`` (two give two rows); ``account``.
+    Rows meet the few sources directly. Each (shop, custom id, source) is there once and aliased accounts match none, so
+    no row is repeated and none has to be deduplicated.
     """
-    s = sources.select(F.col("shop_id").alias("s_shop_id"), F.col("custom_id").alias("s_custom_id"),
-                                         F.col("id").alias("s_id"))
-    joined = keys.join(s, (F.col("account") == F.col("s_custom_id")) & (F.col("shop_id") == F.col("s_shop_id")), "left")
+    aliases = {account: alias for account, alias in (aliases or {}).items() if alias is not None}
+    matches = sources.select(F.col("shop_id").alias("s_shop"), F.col("custom_id").alias("s_account"),
+                             F.coalesce("id", "custom_id").alias("s_id")).where("s_account IS NOT NULL").distinct()
     alias = F.lit(None).cast("string")
     if aliases:
-        alias_map = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
-        alias = F.try_element_at(alias_map, F.col("account"))
-    resolved = (F.when(F.col("account").isNull() & F.col("order_sources").isNotNull(), F.col("order_sources"))
-                .when(alias.isNotNull(), alias)
-                .when(F.col("s_id").isNotNull(), F.col("s_id"))
-                .otherwise(F.col("account")))
-    return joined.select("shop_id", "account", "order_sources", resolved.alias("resolved_account")).distinct()
-
-
-def resolve_sources(rows: DataFrame, sources: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
-    """Add ``resolved_account`` to rows carrying shop_id, account and order_sources: one row per input
-    row and distinct resolved value, so duplicate input rows stay duplicates and nothing else fans out.
-
-    The resolution is computed once per distinct key and joined back null-safely.
-    """
-    keys = rows.select("shop_id", "account", "order_sources").distinct()
-    res = source_resolution_map(keys, sources, aliases).select(
-        F.col("shop_id").alias("r_shop"), F.col("account").alias("r_account"),
-        F.col("order_sources").alias("r_sources"), "resolved_account")
-    cond = (rows["shop_id"].eqNullSafe(res["r_shop"]) & rows["account"].eqNullSafe(res["r_account"])
-            & rows["order_sources"].eqNullSafe(res["r_sources"]))
-    return rows.join(res, cond, "inner").drop("r_shop", "r_account", "r_sources")
+        matches = matches.where(~F.col("s_account").isin(*aliases))
+        alias = F.try_element_at(F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv]), F.col("account"))
+    by_order = F.when(F.col("account").isNull(), F.col("order_sources"))
+    joined = rows.join(matches, (F.col("account") == F.col("s_account")) & (F.col("shop_id") == F.col("s_shop")), "left")
+    return joined.withColumn("resolved_account", F.coalesce(by_order, alias, "s_id", "account")).drop(*matches.columns)
 
 
 def order_source_resolution(g: Golden, aliases: dict[str, str] | None = None) -> DataFrame:

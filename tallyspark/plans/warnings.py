@@ -80,15 +80,15 @@ def sheet_change_batches(changes: DataFrame, size: int = DEFAULT_RULES.sheet_bat
 UNDECLARED_COLUMNS = ("team", "ad_account", "campaign_name", "adset_name", "ad_name", "ad_id", "page_id", "reason")
 
 
-def _ad_pages(g: Golden) -> DataFrame:
-    """Golden insight rows with the account's team and name and the page (creative actor) of the ad."""
+def _ad_pages(g: Golden, *columns: str) -> DataFrame:
+    """Distinct advertised ads (account, ad and further insight ``columns``) with the account's team and name and the
+    page (creative actor) of the ad. Days are dropped before any join."""
     acc = g.fb_accounts.select(F.col("id").alias("a_id"), F.col("team").alias("a_team"),
                                                  F.col("name").alias("a_name"))
-    # Ads and creatives are dimensions: broadcast while small; beyond the limit a shuffle join whose
-    # skewed keys (a creative shared by many ads) adaptive execution splits.
     ads = g.fb_ads.select(F.col("ad_id").alias("x_ad"), F.col("creative_id").alias("x_creative"))
     cr = g.fb_creatives.select(F.col("creative_id").alias("c_id"), F.col("actor_id"))
-    rows = g.fb_insights.join(acc, F.col("account_id") == F.col("a_id"), "left")
+    rows = g.fb_insights.select("account_id", "ad_id", *columns).distinct()
+    rows = rows.join(acc, F.col("account_id") == F.col("a_id"), "left")
     rows = rows.join(ads, F.col("ad_id") == F.col("x_ad"), "left")
     rows = rows.join(cr, F.col("x_creative") == F.col("c_id"), "left")
     return rows
@@ -102,7 +102,7 @@ def undeclared_page_ads(g: Golden, as_of: dt.date = DEFAULT_AS_OF, ignored_pages
     declared = g.source_owners.filter((business_ts(F.col("from_at"), h) <= at) & (at <= business_ts(F.col("until_at"), h)))
     declared = declared.select(F.col("order_source_id").alias("d_id")).distinct().withColumn("declared", F.lit(True))
     pos_ids = g.order_sources.filter(F.col("updated_flag") != -1).select(F.col("id").alias("p_id")).distinct().withColumn("in_pos", F.lit(True))
-    rows = _ad_pages(g).filter(F.col("actor_id").isNotNull())
+    rows = _ad_pages(g, "campaign_name", "adset_name", "ad_name").filter(F.col("actor_id").isNotNull())
     if ignored_pages:
         rows = rows.filter(~F.col("actor_id").isin(*ignored_pages))
     rows = rows.join(pos_ids, F.col("actor_id") == F.col("p_id"), "left")

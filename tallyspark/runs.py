@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
 from tallyspark.functions.timefmt import ntz_lit
+from tallyspark.operators.upsert import merge_keyed
 from tallyspark.plans import orders, publishing, warnings
 from tallyspark.plans.golden import Golden, LoadCounts, write_golden_tables
 from tallyspark.plans.raw import raw_order_rows, raw_tables
@@ -55,6 +56,21 @@ def run_pos_orders_backfill(spark: SparkSession, base_dir: str, root: str, now:
     return now
 
 
+def run_pos_orders_catchup(spark: SparkSession, base_dir: str, root: str, start: dt.datetime, end: dt.datetime,
+                           cadence: dt.timedelta = dt.timedelta(minutes=15), rules: BusinessRules = DEFAULT_RULES) -> int:
+    """Make up for all scheduled incremental loads between ``start`` and ``end`` in one run.
+
+    Writes the golden orders, then moves the cursor to the last scheduled time. Returns how many feed rows none of the
+    loads takes, because they landed later than the overlap or outside the span.
+    """
+    wh = Warehouse(spark, root)
+    feed = read_table(spark, base_dir, "order_feed")
+    loaded = orders.pos_orders_cursor_catchup(feed, start, end, cadence, rules)
+    wh.write(GOLDEN_ORDERS, merge_keyed(wh.read(GOLDEN_ORDERS), loaded, orders.ORDER_KEYS).drop("before"))
+    wh.save_cursor("pos_orders", start + (end - start) // cadence * cadence)
+    return orders.catchup_missed_rows(feed, start, end, cadence, rules)
+
+
 def run_golden_refresh(spark: SparkSession, base_dir: str, root: str, now: dt.datetime,
                        rules: BusinessRules = DEFAULT_RULES) -> list[LoadCounts]:
     """Upsert what landed since the last refresh and before ``now`` into all golden tables under ``root``.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import tempfile
 import uuid
@@ -59,6 +60,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the shared work folder in which ``job`` over ``source`` keeps its state from run to run."""
+    return f"{shared_work_dir(spark)}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the shared work folder."""
     path = shared_work_dir(spark)

@@ -6,9 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
+
 from tallyspark import jobs
 from tallyspark.runs import (run_account_sheet, run_leader_kpi_publish, run_pos_orders_backfill,
-                             run_pos_orders_incremental, run_warning_sheets)
+                             run_pos_orders_catchup, run_pos_orders_incremental, run_warning_sheets)
 from tallyspark.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
@@ -30,6 +32,19 @@ def test_incremental_runs_save_cursor_and_tables(spark, sf001):
     assert all(t.dataType.simpleString() == "string" for t in raw.schema.fields if t.name != "ingest_seq")
 
 
+def test_catchup_saves_its_cursor_and_reports_missed_rows(spark, sf0001):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
+    wh = Warehouse(spark, root)
+    start, cadence = dt.datetime(2024, 1, 1), dt.timedelta(minutes=15)
+    missed = run_pos_orders_catchup(spark, sf0001, root, start, dt.datetime(2024, 4, 1, 0, 7))
+    assert wh.load_cursor("pos_orders") == dt.datetime(2024, 4, 1)
+    assert_same_rows(wh.read("pos_orders").toPandas(), jobs.pos_orders_cursor_catchup(spark, sf0001).toPandas())
+    feed = pd.read_parquet(f"{sf0001}/order_feed.parquet", columns=["fetched_at", "updated_at"])
+    runs = -((start - feed["fetched_at"]) // cadence)  # rounded up: the first run at or after the landing
+    taken = runs.between(1, 91 * 96) & (feed["updated_at"] >= start + (runs - 1) * cadence - dt.timedelta(minutes=5))
+    assert missed == (~taken).sum() > 0
+
+
 def test_backfill_twice_is_unchanged(spark, sf001):
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "wh")
     wh = Warehouse(spark, root)
