@@ -6,7 +6,8 @@ page and is aligned with the next, over and over: a text that differs becomes a
 repeated group, and what one side lacks becomes optional. Tasks infer wrappers of their own pages, and those are
 aligned in rounds until one per host is left, so all pages count and none of the hosts gathers in one task.
 
-Text is taken from the slots of the article. Texts that never change and lists of links are the host's, not the page's.
+An article or main element gives all its text, unchanging lines too. On pages without one, texts that never change are
+the host's, not the page's; copies of a page count once there. Lists of links are the host's everywhere.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
@@ -28,7 +30,7 @@ from tallyspark.session import materialize
 
 FAN_IN = 64      # wrappers of one host aligned per round and task
 GROUP = 4        # elements in a repeated group at most
-TEMPLATE = 8     # pages after which a text that never changed counts as the host's
+TEMPLATE = 8     # different pages after which a text outside articles that never changed counts as the host's
 
 #: Elements whose content is no text of the page.
 RAW = "script style noscript template textarea svg math iframe object title"
@@ -66,7 +68,11 @@ class Part:
     linked: bool = False      # a text that is all links
     many: bool = False
     maybe: bool = False
-    pages: int = 1
+    seen: set[int] = field(default_factory=set)  # checksums of pages with this text, up to about TEMPLATE
+
+    @property
+    def pages(self) -> int:
+        return len(self.seen)
 
 
 @lru_cache(maxsize=4096)
@@ -81,11 +87,12 @@ def parse(page: str) -> list[Part]:
     root = Part("")
     open_parts, tags = [root], [""]
     texts, links, plain = [], 0, False
+    seen: set[int] = set()  # shared by all texts of the page
 
     def flush() -> None:
         nonlocal plain
         if texts and (text := " ".join(html.unescape("".join(texts)).split())):
-            open_parts[-1].parts.append(Part("#", text=text, linked=not plain))
+            open_parts[-1].parts.append(Part("#", text=text, linked=not plain, seen=seen))
         texts.clear()
         plain = False
 
@@ -118,12 +125,14 @@ def parse(page: str) -> list[Part]:
                 open_parts.append(part)
                 tags.append(tag)
     flush()
+    seen.add(zlib.crc32("\n".join(part.text for part in _article(root.parts, []) if not part.linked).encode(errors="replace")))
     return root.parts
 
 
-def _join(a: Part, b: Part, pages: Callable[[int, int], int]) -> Part:
-    return Part(a.name, align(a.parts, b.parts, pages), a.text if a.text == b.text else None, a.linked and b.linked,
-                a.many or b.many, a.maybe or b.maybe, pages(a.pages, b.pages))
+def _join(a: Part, b: Part) -> Part:
+    text = a.text if a.text == b.text else None
+    seen = set() if text is None else a.seen if a.pages >= TEMPLATE else a.seen | b.seen
+    return Part(a.name, align(a.parts, b.parts), text, a.linked and b.linked, a.many or b.many, a.maybe or b.maybe, seen)
 
 
 def fold(parts: list[Part]) -> list[Part]:
@@ -141,7 +150,7 @@ def fold(parts: list[Part]) -> list[Part]:
                 continue
             unit = parts[i:end]
             while names[end:end + width] == own:
-                unit = [_join(a, b, max) for a, b in zip(unit, parts[end:end + width], strict=True)]
+                unit = [_join(a, b) for a, b in zip(unit, parts[end:end + width], strict=True)]
                 end += width
             group = replace(unit[0], many=True) if width == 1 else Part(f"({' '.join(own)})", unit, many=True)
             parts[i:end], names[i:end] = [group], [group.name]
@@ -161,11 +170,11 @@ def _grouped(parts: list[Part], like: list[Part]) -> list[Part]:
     return parts
 
 
-def align(a: list[Part], b: list[Part], pages: Callable[[int, int], int] = int.__add__) -> list[Part]:
+def align(a: list[Part], b: list[Part]) -> list[Part]:
     """The parts that match both: common ones joined in order, the others optional."""
     a, b = _grouped(a, b), _grouped(b, a)
     if [x.name for x in a] == [x.name for x in b]:
-        return [_join(x, y, pages) for x, y in zip(a, b, strict=True)]
+        return [_join(x, y) for x, y in zip(a, b, strict=True)]
     common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -173,7 +182,7 @@ def align(a: list[Part], b: list[Part], pages: Callable[[int, int], int] = int._
     found, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i].name == b[j].name:
-            found.append(_join(a[i], b[j], pages))
+            found.append(_join(a[i], b[j]))
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and common[i + 1][j] >= common[i][j + 1]:
             found.append(replace(a[i], maybe=True))
@@ -185,11 +194,11 @@ def align(a: list[Part], b: list[Part], pages: Callable[[int, int], int] = int._
 
 
 def _dump(parts: list[Part]) -> list:
-    return [[p.name, _dump(p.parts), p.text, p.linked, p.many, p.maybe, p.pages] for p in parts]
+    return [[p.name, _dump(p.parts), p.text, p.linked, p.many, p.maybe, [*p.seen]] for p in parts]
 
 
 def _load(parts: list) -> list[Part]:
-    return [Part(name, _load(inner), *rest) for name, inner, *rest in parts]
+    return [Part(name, _load(inner), *rest, set(seen)) for name, inner, *rest, seen in parts]
 
 
 def _contains(parts: list[Part], tags: tuple[str, ...]) -> bool:
@@ -203,7 +212,7 @@ def _aside(part: Part, inside: bool) -> bool:
     return bool(marked) and (tag in ASIDE_TAGS or not _contains(part.parts, ("article", "main")))
 
 
-def _texts(parts: list[Part], wrapper: list[Part], inside: bool, only: bool, varies: bool) -> Iterator[str]:
+def _texts(parts: list[Part], wrapper: list[Part], inside: bool, only: bool) -> Iterator[Part]:
     """Texts of the article in page order. ``only``: nothing outside an article or main element counts."""
     flat = [inner for part in wrapper for inner in (
         [replace(x, many=True) for x in part.parts] if part.name[:1] == "(" else [part])]
@@ -213,12 +222,11 @@ def _texts(parts: list[Part], wrapper: list[Part], inside: bool, only: bool, var
         at = next((i for i in [*range(at, len(flat)), *range(at)] if flat[i].name == part.name), at)
         own = flat[at] if at < len(flat) and flat[at].name == part.name else None
         if part.name == "#":
-            fixed = own and own.text is not None and own.pages >= TEMPLATE and varies
-            if (inside or not only) and not fixed:
-                yield part.text
+            if inside or not only and not (own and own.text == part.text and own.pages >= TEMPLATE):
+                yield part
         elif not _aside(part, inside) and not (own and own.many and part.parts and _links(own.parts)):
             yield from _texts(part.parts, own.parts if own else [], inside or part.name.split(" ")[0] in ("article", "main"),
-                              only, varies)
+                              only)
 
 
 def _links(parts: list[Part]) -> bool:
@@ -226,15 +234,14 @@ def _links(parts: list[Part]) -> bool:
     return bool(parts) and all(part.linked if part.name == "#" else _links(part.parts) for part in parts)
 
 
-def _varies(parts: list[Part]) -> bool:
-    """Whether the wrapper has a slot in its article: otherwise its pages are copies of one."""
-    return any(part.name == "#" and part.text is None or _varies(part.parts) for part in parts if not _aside(part, True))
+def _article(parts: list[Part], wrapper: list[Part]) -> Iterator[Part]:
+    """The texts of a page's article, or of the whole page if no element is marked as such."""
+    return _texts(parts, wrapper, False, _contains(parts, ("article", "main")))
 
 
 def extract(page: str, wrapper: list[Part]) -> str:
     """The page's main text, one line per block."""
-    parts = parse(page)
-    return "\n".join(_texts(parts, wrapper, False, _contains(parts, ("article", "main")), _varies(wrapper)))
+    return "\n".join(part.text for part in _article(parse(page), wrapper))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:

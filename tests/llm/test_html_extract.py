@@ -18,7 +18,7 @@ def _page(rng, i):
         <body class="with-sidebar"><header><a href=/>Site</a></header><nav><ul><li><a href=/>{words(1)}</a></li><li><a>b</a></ul></nav>
         {notice}<!-- <p>no</p> --><div class="ad">{words(4)}</div><article><h1>{blocks[0]}</h1><div>Written by the staff</div>{body}
         <form><p>Your mail</p></form>{comments}</article><aside><p>{words(8)}</p></aside><footer>&copy; {words(2)}</footer></body></html>"""
-    text = "\n".join(b.replace("&amp;", "&").replace("&lt;", "<") for b in blocks)
+    text = "\n".join(b.replace("&amp;", "&").replace("&lt;", "<") for b in [blocks[0], "Written by the staff", *blocks[1:]])
     return page, text
 
 
@@ -36,6 +36,16 @@ def test_articles_are_found_whole(spark):
     assert main_texts(pages.limit(0)).collect() == []
 
 
+def test_copies_of_a_page_keep_their_text():
+    shell = "<body><div>Standing line</div>{}</body>"
+    copy = shell.format("<h2>Summary</h2><p>copied words</p>")
+    pages = [copy] * 12 + [shell.format(f"<section>news {i}</section>") for i in range(12)]
+    wrapper = fold(parse(pages[0]))
+    for page in pages[1:]:
+        wrapper = align(wrapper, fold(parse(page)))
+    assert extract(copy, wrapper) == "Summary\ncopied words" and extract(pages[-1], wrapper) == "news 11"
+
+
 def test_wrapper_has_slots_repeats_and_options():
     a = fold(parse("<ul><li>1<li>2</ul><h2>x</h2><p>a</p><h2>y</h2><p>b</p><div>same</div>"))
     b = fold(parse("<ul><li>1</ul><h2>z</h2><p>c</p><hr><div>same</div>"))
