@@ -42,8 +42,9 @@ BLOCKS = frozenset("""html head body main article section div nav header footer
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
 SHIELDS = frozenset("ul ol dl table article section div body main form nav aside select blockquote".split())
-#: Elements, and words in class, id or role, that mark what is no part of the article.
+#: Elements, and words that whole names in class, id or role consist of, that mark what is no part of the article.
 ASIDE_TAGS = frozenset("head nav footer aside form dialog menu button select label".split())
+AROUND_TAGS = frozenset("form dialog menu".split())  # those of them that may stand around an article
 ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer form gdpr hidden login menu modal nav navbar navigation newsletter notice notices notification pager
     pagination popup promo promotion related reply replies respond search share sharing sidebar signup social sponsor
@@ -77,9 +78,10 @@ class Part:
 
 @lru_cache(maxsize=4096)
 def _symbol(tag: str, attributes: str) -> str:
-    """An element's name with the telling words of its class, id and role."""
-    words = {word for value, hidden in _NAMED.findall(attributes) for word in re.split("[^a-z]+", (value or hidden).lower())}
-    return " ".join([tag, *sorted(words & (ASIDE_WORDS | SITE_WORDS))])
+    """An element's name with the words of its class, id and role names, of names that consist of telling words only."""
+    names = [name for value, hidden in _NAMED.findall(attributes) for name in (value or hidden).lower().strip("\"'").split()]
+    words = [{word for word in re.split("[^a-z]+", name) if word} for name in names]
+    return " ".join([tag, *sorted(set().union(*(found for found in words if found <= ASIDE_WORDS | SITE_WORDS)))])
 
 
 def parse(page: str) -> list[Part]:
@@ -205,14 +207,29 @@ def _contains(parts: list[Part], tags: tuple[str, ...]) -> bool:
     return any(part.name.split(" ")[0] in tags or _contains(part.parts, tags) for part in parts)
 
 
-def _aside(part: Part, inside: bool) -> bool:
-    """Whether an element is a menu, advert or the like, judged by its name; never if the article is in it."""
+def _size(parts: list[Part], counts: bool) -> int:
+    """Characters of text outside links, of articles only unless ``counts``."""
+    return sum(_size(part.parts, counts or part.name.split(" ")[0] in ("article", "main")) if part.name != "#"
+               else len(part.text) if counts and not part.linked else 0 for part in parts)
+
+
+def _aside(part: Part, inside: bool, only: bool, size: int) -> bool:
+    """Whether an element is a menu, advert or the like, judged by its name; never if the article is in it.
+
+    An element with all of the article's ``size`` holds it. On a page without an article element half the page's text
+    is enough, except for elements that never stand around one.
+    """
     tag, *words = part.name.split(" ")
     marked = tag in ASIDE_TAGS or ASIDE_WORDS & {*words} or not inside and (tag == "header" or SITE_WORDS & {*words})
-    return bool(marked) and (tag in ASIDE_TAGS or not _contains(part.parts, ("article", "main")))
+    if not marked or tag in ("html", "body"):
+        return False
+    never = tag in ASIDE_TAGS - AROUND_TAGS
+    if not inside and size and _size([part], not only) >= (size if only or never else size / 2):
+        return False
+    return never or not _contains(part.parts, ("article", "main"))
 
 
-def _texts(parts: list[Part], wrapper: list[Part], inside: bool, only: bool) -> Iterator[Part]:
+def _texts(parts: list[Part], wrapper: list[Part], inside: bool, only: bool, size: int) -> Iterator[Part]:
     """Texts of the article in page order. ``only``: nothing outside an article or main element counts."""
     flat = [inner for part in wrapper for inner in (
         [replace(x, many=True) for x in part.parts] if part.name[:1] == "(" else [part])]
@@ -224,9 +241,9 @@ def _texts(parts: list[Part], wrapper: list[Part], inside: bool, only: bool) ->
         if part.name == "#":
             if inside or not only and not (own and own.text == part.text and own.pages >= TEMPLATE):
                 yield part
-        elif not _aside(part, inside) and not (own and own.many and part.parts and _links(own.parts)):
+        elif not _aside(part, inside, only, size) and not (own and own.many and part.parts and _links(own.parts)):
             yield from _texts(part.parts, own.parts if own else [], inside or part.name.split(" ")[0] in ("article", "main"),
-                              only)
+                              only, size)
 
 
 def _links(parts: list[Part]) -> bool:
@@ -236,7 +253,8 @@ def _links(parts: list[Part]) -> bool:
 
 def _article(parts: list[Part], wrapper: list[Part]) -> Iterator[Part]:
     """The texts of a page's article, or of the whole page if no element is marked as such."""
-    return _texts(parts, wrapper, False, _contains(parts, ("article", "main")))
+    only = _contains(parts, ("article", "main"))
+    return _texts(parts, wrapper, False, only, _size(parts, not only))
 
 
 def extract(page: str, wrapper: list[Part]) -> str:

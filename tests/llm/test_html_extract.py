@@ -46,6 +46,18 @@ def test_copies_of_a_page_keep_their_text():
     assert extract(copy, wrapper) == "Summary\ncopied words" and extract(pages[-1], wrapper) == "news 11"
 
 
+@pytest.mark.parametrize("page", [
+    "<form><article>{}</article></form>", "<dialog><main>{}</main></dialog>", "<body><form><nav>menu</nav>{}</form></body>",
+    "<body class='has-sidebar'>{}</body>", "<body class=login>{}</body>", "<body><div class='has-sidebar'>{}</div></body>",
+    "<article><div class='long-form'>{}</div></article>", "<article class='widget'>{}</article>", "<head><body>{}",
+    "<body>{}<div class='cookie-notice'>Cookies</div><div id=sidebar>More</div></body>",
+    "<article>{}<article class=comment>Me too</article></article><aside><article>Other news</article></aside>",
+    "<div>{}</div><footer>" + "A long legal text. " * 9 + "</footer>"])
+def test_elements_around_the_article_stay(page):
+    page = page.format("<h1>Title</h1><p>Some longer text of the page.</p>")
+    assert extract(page, fold(parse(page))) == "Title\nSome longer text of the page."
+
+
 def test_wrapper_has_slots_repeats_and_options():
     a = fold(parse("<ul><li>1<li>2</ul><h2>x</h2><p>a</p><h2>y</h2><p>b</p><div>same</div>"))
     b = fold(parse("<ul><li>1</ul><h2>z</h2><p>c</p><hr><div>same</div>"))
