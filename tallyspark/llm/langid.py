@@ -4,7 +4,7 @@ Each word is labelled with a language from its affixes, its letter n-grams and a
 transitions between neighbouring labels, so a text may switch languages. Forward-backward gives every word's label
 probabilities; a document gets the language with the highest mean.
 
-The model is fitted on the Spark driver from a bounded sample of labelled documents. Labelling runs in the tasks,
+The model learns every label, on the Spark driver, from a bounded sample of documents of each. Labelling runs in the tasks,
 over whole texts.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,16 @@ from tallyspark.llm.text import byte_texts
 
 SAMPLE_DOCS = 200    # labelled documents per language the model is fitted on, about
 SAMPLE_CHARS = 600   # of each of them
-MAX_LANGUAGES = 64   # the most frequent labels that are learned
 LINE = 24            # words in a training sequence
-STEPS = 50           # of gradient descent
+STEPS = 50           # of gradient descent, at least
 LEAST_SCORE = 0.5    # below which a document has no clear language
 UNKNOWN = "und"
 
 _BUCKETS = 1 << 17
 _SEGMENT = 64        # words of a text that are passed over together
-_CHUNK = 1 << 19     # bytes of text labelled at once
+_CHUNK = 1 << 19     # bytes of text labelled at once, fewer with more than _FEW languages
+_FEW = 16            # languages up to which products of a segment's steps are cheaper than single steps
+_BATCH = 1 << 16     # training sequences times languages in a step of gradient descent
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = re.compile(r"[^\W\d_]")
@@ -122,8 +123,9 @@ class LanguageModel:
     def word_probabilities(self, words: Words) -> np.ndarray:
         """Label probabilities of every word, by forward-backward over each text.
 
-        Texts are cut into segments. The product of a segment's steps carries messages over it at once, so a text of
-        any length takes few passes, with the same result as word after word.
+        Texts are cut into segments. With few languages the product of a segment's steps carries messages over it at
+        once, so a text of any length takes few passes, with the same result as word after word. The product's cost
+        grows with the cube of the languages; with many, messages go step by step over all texts together.
         """
         labels, scores = len(self.languages), self.scores(words)
         counts = -(-words.sizes // _SEGMENT)
@@ -138,7 +140,7 @@ class LanguageModel:
         potentials[row, place % _SEGMENT] = np.exp(scores - scores.max(axis=1, keepdims=True)) + 1e-12
         switch = _switch(self.transitions)
         ahead, behind = np.full((2, len(text_of), labels), 1 / labels)
-        if (longest := counts.max(initial=0)) > 1:
+        if (longest := counts.max(initial=0)) > 1 and labels <= _FEW:
             inner = np.flatnonzero(counts[text_of] > 1)
             product = np.broadcast_to(np.eye(labels), (len(inner), labels, labels))
             for t in range(_SEGMENT):
@@ -154,6 +156,21 @@ class LanguageModel:
                 at = np.flatnonzero((nth == k) & (counts[text_of] > k + 1))
                 message = np.einsum("sij,sj->si", carry[at + 1], behind[at + 1])
                 behind[at] = message / message.sum(axis=1, keepdims=True)
+        elif longest > 1:
+            for k in range(1, longest):
+                at = np.flatnonzero(nth == k)
+                message = ahead[at - 1]
+                for t in range(_SEGMENT):
+                    message = (message @ switch) * potentials[at - 1, t]
+                    message = message / message.sum(axis=1, keepdims=True)
+                ahead[at] = message
+            for k in range(longest - 2, -1, -1):
+                at = np.flatnonzero((nth == k) & (counts[text_of] > k + 1))
+                message = behind[at + 1]
+                for t in range(_SEGMENT - 1, -1, -1):
+                    message = (potentials[at + 1, t] * message) @ switch.T
+                    message = message / message.sum(axis=1, keepdims=True)
+                behind[at] = message
         forward, backward = _messages(potentials, switch, ahead, behind)
         joint = (forward * backward)[row, place % _SEGMENT]
         return joint / joint.sum(axis=1, keepdims=True)
@@ -162,10 +179,10 @@ class LanguageModel:
         """Language and its mean probability for each text; ``und`` and 0 for a text without letters."""
         names, sure = [UNKNOWN] * len(texts), [0.0] * len(texts)
         lettered = [i for i, text in enumerate(texts) if _LETTER.search(text.decode())] if self.languages else []
-        at = 0
+        at, chunk = 0, _CHUNK * _FEW // max(_FEW, len(self.languages))
         while at < len(lettered):
             size, end = 0, at
-            while end < len(lettered) and size < _CHUNK:
+            while end < len(lettered) and size < chunk:
                 size, end = size + len(texts[lettered[end]]), end + 1
             words = words_of([texts[i] for i in lettered[at:end]])
             sums = np.add.reduceat(self.word_probabilities(words), np.cumsum(words.sizes) - words.sizes, axis=0)
@@ -179,18 +196,19 @@ class LanguageModel:
 def fit(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 0) -> LanguageModel:
     """Fit the field on labelled texts, of which half the training sequences are spliced from two.
 
-    The splices teach the transitions what a switch of language costs.
+    The splices teach the transitions what a switch of language costs. With many languages a step takes a part of the
+    sequences in turn, and there are as many steps as it takes to use all.
     """
     languages = sorted(set(labels))
     n, words, rng = len(languages), words_of(texts), np.random.default_rng(seed)
-    truth = np.repeat([languages.index(label) for label in labels], words.sizes).astype(np.int64)
+    number = {language: i for i, language in enumerate(languages)}
+    truth = np.repeat([number[label] for label in labels], words.sizes).astype(np.int64)
     # The lexicon: words seen three times or more, at least four fifths of them in one language.
     keys, key_of = np.unique(words.keys, return_inverse=True)
-    seen = np.zeros((len(keys), n))
-    np.add.at(seen, (key_of, truth), 1)
-    typical = (seen.sum(axis=1) >= 3) & (seen.max(axis=1, initial=0) >= 0.8 * seen.sum(axis=1))
-    model = LanguageModel(languages, np.zeros((_BUCKETS, n), np.float32), keys[typical],
-                          seen[typical].argmax(axis=1) if n else np.zeros(0, np.int64), np.zeros((n + 1, n)), np.zeros((n, n)))
+    pairs, seen = np.unique(key_of * n + truth, return_counts=True)
+    typical = (seen >= 0.8 * np.bincount(key_of)[pairs // n]) & (np.bincount(key_of)[pairs // n] >= 3) if n else pairs > 0
+    model = LanguageModel(languages, np.zeros((_BUCKETS, n), np.float32), keys[pairs[typical] // max(n, 1)],
+                          pairs[typical] % max(n, 1), np.zeros((n + 1, n)), np.zeros((n, n)))
     lines = len(truth) // LINE
     if n < 2 or not lines:
         return model
@@ -200,32 +218,52 @@ def fit(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 0
     tail = np.arange(LINE) >= cut[:, None]
     spliced[tail] = order[other][tail]
     order = np.concatenate([order, spliced])
-    target = np.eye(n)[truth[order]]
-    pairs = np.einsum("sti,stj->ij", target[:, :-1], target[:, 1:])
-    features = [(words.grams, np.repeat(np.arange(len(truth)), np.diff(np.append(words.starts, len(words.grams))))),
-                (words.affixes.ravel(), np.repeat(np.arange(len(truth)), words.affixes.shape[1]))]
+    parts = -(-len(order) * n // _BATCH)
+    if parts > 1:
+        order = rng.permutation(order)
     entries, moments = model.entries(words), {}
-    even = np.full((len(order), n), 1 / n)
-    for step in range(1, steps + 1):
-        scores = model.scores(words)[order]
+    # Only the buckets that occur are fitted; the others keep weight zero.
+    buckets, at = np.unique(np.concatenate([words.grams, words.affixes.ravel()]), return_inverse=True)
+    words = replace(words, grams=at[:len(words.grams)], affixes=at[len(words.grams):].reshape(words.affixes.shape))
+    model.weights = np.zeros((len(buckets), n), np.float32)
+    ends = np.append(words.starts, len(words.grams))
+    for step in range(1, max(steps, parts) + 1):
+        if step == 1 or parts > 1:
+            lines = order[step % parts::parts]
+            used, at = np.unique(lines, return_inverse=True)
+            at, target = at.reshape(lines.shape), np.eye(n)[truth[lines]]
+            lengths = np.diff(ends)[used]
+            word = np.repeat(np.arange(len(used)), lengths)
+            gram = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + words.starts[used][word]
+            own = Words(words.affixes[used], words.grams[gram], np.cumsum(lengths) - lengths, words.keys[used], words.sizes)
+            features = [(own.grams, word), (own.affixes.ravel(), np.repeat(np.arange(len(used)), own.affixes.shape[1]))]
+            pairs = np.bincount((truth[lines[:, :-1]] * n + truth[lines[:, 1:]]).ravel(), minlength=n * n).reshape(n, n)
+            even = np.full((len(lines), n), 1 / n)
+        scores = model.scores(own)[at]
         potentials, switch = np.exp(scores - scores.max(axis=2, keepdims=True)) + 1e-12, _switch(model.transitions)
         forward, backward = _messages(potentials, switch, even, even)
         joint = forward * backward
-        missed = np.zeros((len(truth), n))
-        np.add.at(missed, order, target - joint / joint.sum(axis=2, keepdims=True))
-        both = forward[:, :-1, :, None] * switch * (potentials * backward)[:, 1:, None]
-        surplus = pairs - (both / both.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
+        missed = np.zeros((len(used), n))
+        np.add.at(missed, at, target - joint / joint.sum(axis=2, keepdims=True))
+        missed = np.ascontiguousarray(missed.T)
+        # Expected switches: forward, switch and what follows, over their sum for each pair of neighbours.
+        before, after = forward[:, :-1].reshape(-1, n), (potentials * backward)[:, 1:].reshape(-1, n)
+        total = ((before @ switch) * after).sum(axis=1, keepdims=True)
+        surplus = pairs - switch * ((before / total).T @ after)
         ascent = {"transitions": surplus - switch * surplus.sum(axis=1, keepdims=True), "weights": np.stack([sum(
-            np.bincount(bucket, missed[word, k], _BUCKETS) for bucket, word in features) for k in range(n)], axis=1),
-            "lexicon": np.stack([np.bincount(entries, missed[:, k], n + 1) for k in range(n)], axis=1)}
+            np.bincount(bucket, missed[k][word], len(buckets)) for bucket, word in features) for k in range(n)], axis=1,
+            dtype=np.float32, casting="same_kind"),
+            "lexicon": np.stack([np.bincount(entries[used], missed[k], n + 1) for k in range(n)], axis=1)}
         for name, slope in ascent.items():  # Adam, with a pull towards zero
             value = getattr(model, name)
-            slope = slope / len(order) - 1e-5 * value
+            slope = slope / len(lines) - 1e-5 * value
             mean, square = moments.get(name, (0.0, 0.0))
             moments[name] = mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
             change = 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
             setattr(model, name, (value + change).astype(value.dtype))
-    return model
+    weights = np.zeros((_BUCKETS, n), np.float32)
+    weights[buckets] = model.weights
+    return replace(model, weights=weights)
 
 
 def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> LanguageModel:
@@ -234,7 +272,7 @@ def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a NULL among them teach nothing.
     """
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna()
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return fit([], [])
     share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], docs_per_language / row["count"])])

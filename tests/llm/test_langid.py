@@ -57,6 +57,26 @@ def test_held_out_documents(spark):
     assert found.where("score < 0 OR score > 1 OR score IS NULL").isEmpty()
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    rng = random.Random(3)
+    spoken = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)] for i in range(70)}
+    text = lambda language, n: " ".join("".join(rng.choices(spoken[language], k=2)) for _ in range(n))
+    rows = [(i, text(f"l{i % 70:02}", 50 if i % 9 else 200), f"l{i % 70:02}") for i in range(70 * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train(docs.where("doc_id % 11 > 0"))
+    assert model.languages == sorted(spoken)
+    found = identify(docs.where("doc_id % 11 = 0"), model)
+    assert found.where("lang = lang_pred").count() >= 0.98 * found.count()
+
+
+def test_many_languages_give_the_same_probabilities(model, monkeypatch):
+    rng = random.Random(4)
+    words = words_of([_text(rng, rng.choice(list(SYLLABLES)), n).encode() for n in (1, 64, 65, 300, 7, 129)])
+    found = model.word_probabilities(words)
+    monkeypatch.setattr(langid, "_FEW", 1)
+    assert np.allclose(found, model.word_probabilities(words), atol=1e-8)
+
+
 def test_odd_rows(spark, model):
     docs, rows = corpus(spark)
     found = identify(docs.withColumn("score", F.lit("x")), model)
