@@ -25,7 +25,7 @@ SAMPLE_DOCS = 200    # labelled documents per language the model is fitted on, a
 SAMPLE_CHARS = 600   # of each of them
 LINE = 24            # words in a training sequence
 STEPS = 50           # of gradient descent, at least
-LEAST_SCORE = 0.5    # below which a document has no clear language
+LEAST_SCORE = 0.5    # mean certainty of the words below which a document has no clear language
 UNKNOWN = "und"
 
 _BUCKETS = 1 << 17
@@ -175,9 +175,12 @@ class LanguageModel:
         joint = (forward * backward)[row, place % _SEGMENT]
         return joint / joint.sum(axis=1, keepdims=True)
 
-    def label(self, texts: list[bytes]) -> tuple[list[str], list[float]]:
-        """Language and its mean probability for each text; ``und`` and 0 for a text without letters."""
-        names, sure = [UNKNOWN] * len(texts), [0.0] * len(texts)
+    def label(self, texts: list[bytes]) -> tuple[list[str], list[float], list[float]]:
+        """Language, its mean probability, and the mean probability of each word's own best language for each text.
+
+        A text without letters has ``und``, 0 and 0.
+        """
+        names, sure, certain = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         lettered = [i for i, text in enumerate(texts) if _LETTER.search(text.decode())] if self.languages else []
         at, chunk = 0, _CHUNK * _FEW // max(_FEW, len(self.languages))
         while at < len(lettered):
@@ -185,12 +188,13 @@ class LanguageModel:
             while end < len(lettered) and size < chunk:
                 size, end = size + len(texts[lettered[end]]), end + 1
             words = words_of([texts[i] for i in lettered[at:end]])
-            sums = np.add.reduceat(self.word_probabilities(words), np.cumsum(words.sizes) - words.sizes, axis=0)
-            means = sums / words.sizes[:, None]
-            for i, best, mean in zip(lettered[at:end], means.argmax(axis=1), means.max(axis=1), strict=True):
-                names[i], sure[i] = self.languages[best], min(1.0, float(mean))
+            found, starts = self.word_probabilities(words), np.cumsum(words.sizes) - words.sizes
+            means = np.add.reduceat(found, starts, axis=0) / words.sizes[:, None]
+            bests = np.add.reduceat(found.max(axis=1), starts) / words.sizes
+            for i, best, mean, own in zip(lettered[at:end], means.argmax(axis=1), means.max(axis=1), bests, strict=True):
+                names[i], sure[i], certain[i] = self.languages[best], min(1.0, float(mean)), min(1.0, float(own))
             at = end
-        return names, sure
+        return names, sure, certain
 
 
 def fit(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 0) -> LanguageModel:
@@ -282,9 +286,9 @@ def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int
     return fit([row["text"].encode() for row in rows], [row["lang"] for row in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, ...] = ("lang_pred", "score")) -> DataFrame:
     """``docs`` with ``lang_pred``, a learned language or ``und``, and ``score``, its mean probability over the words,
-    or under other ``names``.
+    or under other ``names``. A third name adds how certain the words' own languages are, whichever they be.
 
     NULL texts and texts without a letter are ``und`` with score 0. Only the text is looked at. Columns of ``docs``
     with these names are replaced.
@@ -294,20 +298,22 @@ def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("l
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, sure = shipped.value.label(byte_texts(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(found, pa.string()),
-                                              pa.array(sure, pa.float64())], [*own, *names])
+            found, *scores = shipped.value.label(byte_texts(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(found, pa.string()), *(
+                pa.array(score, pa.float64()) for score in scores[:len(names) - 1])], [*own, *names])
 
-    schema = docs.select(*own).schema.add(names[0], "string").add(names[1], "double")
+    schema = docs.select(*own).schema.add(names[0], "string")
+    for name in names[1:]:
+        schema = schema.add(name, "double")
     return docs.select(*own).mapInArrow(label, schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_SCORE) -> DataFrame:
-    """The documents whose language is known with a score of ``least`` or more, with their own columns.
+    """The documents whose words have a known language with a mean probability of ``least`` or more, with their own columns.
 
-    NULL texts and texts without letters go.
+    Each word counts by its own best language, so text in several languages stays. NULL texts and texts without letters go.
     """
     free = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
-    language, score = f"{free}language", f"{free}score"
-    found = identify(docs, model, (language, score))
-    return found.where((F.col(language) != UNKNOWN) & (F.col(score) >= least)).drop(language, score)
+    added = language, _, certain = f"{free}language", f"{free}score", f"{free}certain"
+    found = identify(docs, model, added)
+    return found.where((F.col(language) != UNKNOWN) & (F.col(certain) >= least)).drop(*added)

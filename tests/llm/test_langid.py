@@ -95,3 +95,11 @@ def test_documents_without_a_language_go(spark, model):
     kept = keep_identified(docs.withColumn("lang_pred", F.lit("x")), model, 0.0)
     assert kept.columns == [*docs.columns, "lang_pred"]
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if any(c.isalpha() for c in r[1] or "")}
+
+
+def test_documents_in_several_languages_stay(spark, model):
+    rng = random.Random(6)
+    text = " ".join(_text(rng, language, 30) for language in SYLLABLES)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert identify(docs, model).first().score < 0.5
+    assert keep_identified(docs, model).count() == 1
