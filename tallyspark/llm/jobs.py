@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.divergence import source_divergence
 from tallyspark.llm.exact_dedup import exact_duplicates
 from tallyspark.llm.html_extract import main_texts
+from tallyspark.llm.jaccard_join import jaccard_groups
 from tallyspark.llm.langid import identify, train
 from tallyspark.llm.mixing import mix_counts
 from tallyspark.llm.packing import pack
 from tallyspark.llm.simhash import near_duplicates
 from tallyspark.llm.substring_dedup import remove_known_words
 from tallyspark.llm.suffix_dedup import remove_repeated_bytes
+from tallyspark.llm.token_alignment import BYTE_TOKENIZER, PIECE_TOKENIZER, alignment_summary
 from tallyspark.llm.token_counts import apply_batch, token_totals, vocabulary_path
 from tallyspark.llm.topk import top_k
 from tallyspark.session import new_run_dir
@@ -75,3 +78,22 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     return main_texts(read_table(spark, base_dir, "pages"))
+
+
+def overlapping_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that share at least 80 % of their five-word shingles, directly or through others."""
+    return jaccard_groups(read_table(spark, base_dir, "documents"))
+
+
+def source_vocabulary_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    ``tokenizers`` is the folder of the tokenizer files; it defaults to the environment variable TOKENIZER_DIR.
+    """
+    return alignment_summary(read_table(spark, base_dir, "documents"), vocabulary_path(tokenizers, BYTE_TOKENIZER),
+                             vocabulary_path(tokenizers, PIECE_TOKENIZER))
