@@ -21,6 +21,7 @@ from tallyspark.functions.timefmt import business_day, ntz_lit
 from tallyspark.operators.upsert import merge_keyed
 from tallyspark.plans import facebook, google, orders, pos, sheets
 from tallyspark.session import freed_shuffles, scratch_tables
+from tallyspark.sources.facts import FactTable
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ class StoredTable:
     """How a load run stores a golden table."""
     load: str                                     # name in load reports
     keys: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()            # business date of facts
+    partition_by: str | None = None               # date column of facts, of which loads rewrite only touched partitions
     absent: Mapping[str, object] | None = None    # what stored rows missing from a batch take on
     landed: str = "true"                          # condition for rows that were landed, not added by the load
 
@@ -40,15 +41,15 @@ VANISHED_ACCOUNT = {"account_status": DEFAULT_RULES.vanished_account_status, "st
 # Every golden table by its attribute of ``Golden``.
 STORED_TABLES = {
     "fb_accounts": StoredTable("fb_ad_accounts", ("id",), absent=VANISHED_ACCOUNT),
-    "fb_insights": StoredTable("fb_ad_insights", facebook.INSIGHT_KEYS, ("date",)),
+    "fb_insights": StoredTable("fb_ad_insights", facebook.INSIGHT_KEYS, "date"),
     "fb_campaigns": StoredTable("fb_ad_campaigns", ("campaign_id",)),
     "fb_adsets": StoredTable("fb_ad_adsets", ("adset_id",)),
     "fb_ads": StoredTable("fb_ad_ads", ("ad_id",)),
     "fb_creatives": StoredTable("fb_ad_creatives", ("creative_id",)),
     "fb_pages": StoredTable("fb_pages", ("team", "page_id")),
     "gg_accounts": StoredTable("gg_ad_accounts", ("id",)),
-    "gg_insights": StoredTable("gg_ad_insights", google.GG_INSIGHT_KEYS, ("date",)),
-    "orders": StoredTable("pos_orders", orders.ORDER_KEYS, ("business_date",)),
+    "gg_insights": StoredTable("gg_ad_insights", google.GG_INSIGHT_KEYS, "date"),
+    "orders": StoredTable("pos_orders", orders.ORDER_KEYS, "business_date"),
     "order_sources": StoredTable("pos_order_sources", pos.SOURCE_KEYS, absent={"updated_flag": -1},
                                  landed=f"shop_id IS DISTINCT FROM '{DEFAULT_RULES.placeholder_shop}'"),
     "tags": StoredTable("pos_tags", ("shop_id", "tag_id", "group_id")),
@@ -69,6 +70,13 @@ STORED_TABLES = {
 }
 
 
+def fact_table(spark: SparkSession, root: str, name: str, rules: BusinessRules = DEFAULT_RULES) -> FactTable:
+    """The stored fact table ``name`` (orders or insights) that loads write and reports read."""
+    table = STORED_TABLES[name]
+    created = business_day(F.col("inserted_at"), rules.business_hours_offset) if name == "orders" else None
+    return FactTable(spark, f"{root.rstrip('/')}/golden/{name}", table.keys, table.partition_by, created)
+
+
 class Golden:
     """Golden tables derived from the landed tables under ``base_dir``.
 
@@ -95,7 +103,11 @@ class Golden:
 
     def stored(self, name: str) -> DataFrame | None:
         """The materialised golden table ``name``, or None."""
-        return self.warehouse.read(f"golden/{name}") if self.warehouse is not None else None
+        if self.warehouse is None:
+            return None
+        if STORED_TABLES[name].partition_by:
+            return fact_table(self.spark, self.warehouse.root, name, self.rules).read()
+        return self.warehouse.read(f"golden/{name}")
 
     def landed(self, name: str) -> DataFrame:
         rows = read_table(self.spark, self.base_dir, name)
@@ -273,9 +285,23 @@ class LoadCounts(NamedTuple):
     total: int
 
 
+def _fact_rows(batches: Golden, name: str) -> DataFrame:
+    """Landed rows of a fact table in its columns, with their arrival numbers."""
+    if name == "orders":
+        return orders.flatten_orders(batches.order_feed)
+    if name == "fb_insights":
+        return facebook.flatten_insights(batches.insight_feed)
+    return google.flatten_google_rows(batches.landed("google_rows"), batches.rules)
+
+
 def _store(wh: Warehouse, name: str, batches: Golden, keep: Callable[[DataFrame], DataFrame]) -> LoadCounts:
     """Upsert the batch of one golden table onto its stored version, counting new and changed rows while writing."""
     table = STORED_TABLES[name]
+    if table.partition_by:
+        facts = fact_table(wh.spark, wh.root, name, batches.rules)
+        inserted, changed = facts.upsert(_fact_rows(batches, name), "ingest_seq")
+        rows = facts.read()
+        return LoadCounts(table.load, inserted, changed, 0 if rows is None else rows.count())
     stored = wh.read(f"golden/{name}")
     batch = keep(getattr(batches, name))
     patched = name == "fb_creatives"
@@ -284,17 +310,12 @@ def _store(wh: Warehouse, name: str, batches: Golden, keep: Callable[[DataFrame]
     merged = merge_keyed(stored, batch, table.keys, table.absent)
     if patched:
         merged = facebook.fb_post_creatives_patch(merged, batches.graph_pages)
-    if name == "orders":
-        created = business_day(F.col("inserted_at"), batches.rules.business_hours_offset)
-        merged = merged.withColumn("business_date", created)
-    if table.partition_by:
-        merged = merged.hint("rebalance", *table.partition_by)  # few files per date, large dates split
     new = F.col("before").isNull()
     same = F.struct(*batch.columns).eqNullSafe(F.col("before"))
     counts = Observation()
     merged = merged.observe(counts, F.count_if(new).alias("inserted"), F.count_if(~new & ~same).alias("changed"),
                             F.count(F.lit(1)).alias("total")).drop("before")
-    wh.write(f"golden/{name}", merged, table.partition_by)
+    wh.write(f"golden/{name}", merged)
     return LoadCounts(table.load, **counts.get)
 
 
@@ -302,7 +323,8 @@ def write_golden_tables(spark: SparkSession, base_dir: str, root: str, rules: Bu
                         since: dt.datetime | None = None, before: dt.datetime | None = None) -> list[LoadCounts]:
     """Upsert the rows landed from ``since`` until ``before`` into every golden table under ``root``.
 
-    A changed table gets a new version, so a failed load leaves the stored one as it was. An empty batch changes nothing.
+    Of orders and insights only the dates that get new values are rewritten. Any other changed table gets a new version,
+    so a failed load leaves the stored one as it was. An empty batch changes nothing.
     Otherwise accounts and order sources missing from the batch stay and are flagged, and creatives take the links of
     fetched posts. Orders carry a ``business_date`` partition column (the business day of ``inserted_at``) and insights
     are partitioned by ``date``, so trailing-window reports read only recent partitions.

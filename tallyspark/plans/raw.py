@@ -16,7 +16,7 @@ from tallyspark.functions.jsonpath import variant_text
 from tallyspark.operators.upsert import collapse_versions
 from tallyspark.plans.golden import Golden
 from tallyspark.sources.landed import entity_records, pos_records, sheet_records
-from tallyspark.sources.sinks import land_raw
+from tallyspark.sources.sinks import as_text_columns, land_raw
 
 # Top-level members kept per Graph entity kind (the fields the loads request).
 GRAPH_FIELDS = {
@@ -69,6 +69,11 @@ SHEETS = ("expense_approvals", "topup_advances", "departments", "exchange_rate",
 ORDER_LANDING_COLUMNS = ("batch_id", "page_no", "fetched_at")
 
 
+def landed_order_text(feed: DataFrame) -> DataFrame:
+    """Landed order rows with all columns as text, and their arrival numbers."""
+    return feed.select(*as_text_columns(feed, exclude=("ingest_seq", *ORDER_LANDING_COLUMNS)), "ingest_seq")
+
+
 def raw_order_rows(feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The latest landed state of every order, all columns as text, upserted onto ``stored``."""
     return land_raw(stored, feed.drop(*ORDER_LANDING_COLUMNS), ["shop_id", "id"], "ingest_seq")

@@ -99,26 +99,38 @@ def ad_lookup_batches(g: Golden, as_of: dt.date = DEFAULT_AS_OF, size: int | Non
     return out
 
 
-def fb_insights_restate(g: Golden, as_of: dt.date = DEFAULT_AS_OF, preset: str = "last_3d",
-                        stored: DataFrame | None = None) -> DataFrame:
-    """Reload the landed rows of one date preset with positive spend onto ``stored``; only the touched
-    dates change, so a date-partitioned table rewrites just those partitions."""
+def restated_dates(as_of: dt.date, preset: str) -> list[dt.date]:
+    """The dates that a date preset covers: ``as_of`` itself, or the three days before it."""
     if preset == "today":
-        dates = [as_of]
-    elif preset == "last_3d":
-        dates = [as_of - dt.timedelta(days=k) for k in (3, 2, 1)]
-    else:
-        raise ValueError(f"unknown preset {preset!r}")
-    texts = [d.isoformat() for d in dates]
-    rows = g.insight_feed.filter((F.col("date_preset") == preset) & F.col("date_start").isin(*texts)
+        return [as_of]
+    if preset == "last_3d":
+        return [as_of - dt.timedelta(days=k) for k in (3, 2, 1)]
+    raise ValueError(f"unknown preset {preset!r}")
+
+
+def restated_fb_rows(g: Golden, as_of: dt.date, preset: str) -> DataFrame:
+    """Landed Facebook rows of one date preset with positive spend."""
+    texts = [d.isoformat() for d in restated_dates(as_of, preset)]
+    return g.insight_feed.filter((F.col("date_preset") == preset) & F.col("date_start").isin(*texts)
                                  & (F.col("spend").try_cast("double") > 0))
-    return _restate(stored, rows, facebook.apply_insight_rows, dates, facebook.INSIGHT_COLUMNS)
+
+
+def restated_google_rows(g: Golden, as_of: dt.date) -> DataFrame:
+    """Landed Google rows of ``as_of``."""
+    return g.landed("google_rows").filter(F.col("segments.date") == as_of.isoformat())
+
+
+def fb_insights_restate(g: Golden, as_of: dt.date = DEFAULT_AS_OF, preset: str = "last_3d",
+                        stored: DataFrame | None = None) -> DataFrame:
+    """Reload the landed rows of one date preset with positive spend onto ``stored``; other dates stay as stored."""
+    return _restate(stored, restated_fb_rows(g, as_of, preset), facebook.apply_insight_rows, restated_dates(as_of, preset),
+                    facebook.INSIGHT_COLUMNS)
 
 
 def gg_insights_restate(g: Golden, as_of: dt.date = DEFAULT_AS_OF, stored: DataFrame | None = None) -> DataFrame:
     """Reload the landed Google rows of ``as_of`` onto ``stored``; other dates stay as stored."""
-    rows = g.landed("google_rows").filter(F.col("segments.date") == as_of.isoformat())
-    return _restate(stored, rows, lambda s, r: google.apply_google_rows(s, r, g.rules), [as_of], google.GG_INSIGHT_COLUMNS)
+    return _restate(stored, restated_google_rows(g, as_of), lambda s, r: google.apply_google_rows(s, r, g.rules), [as_of],
+                    google.GG_INSIGHT_COLUMNS)
 
 
 def _restate(stored, rows, apply, dates, columns):

@@ -13,27 +13,30 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.config import DEFAULT_AS_OF, DEFAULT_RULES, BusinessRules
-from tallyspark.functions.timefmt import ntz_lit
-from tallyspark.operators.upsert import merge_keyed
-from tallyspark.plans import orders, publishing, warnings
-from tallyspark.plans.golden import Golden, LoadCounts, write_golden_tables
-from tallyspark.plans.raw import raw_order_rows, raw_tables
+from tallyspark.functions.timefmt import business_day, ntz_lit
+from tallyspark.plans import facebook, google, orders, publishing, refresh, warnings
+from tallyspark.plans.golden import Golden, LoadCounts, fact_table, write_golden_tables
+from tallyspark.plans.raw import landed_order_text, raw_tables
+from tallyspark.sources.facts import FactTable, Loaded
 from tallyspark.sources.tables import read_table
 from tallyspark.sources.warehouse import Warehouse
 
-RAW_ORDERS = "raw_pos_orders"
-GOLDEN_ORDERS = "pos_orders"
+def raw_orders(spark: SparkSession, root: str, rules: BusinessRules = DEFAULT_RULES) -> FactTable:
+    """The stored raw orders: landed values as text, under the same dates as the golden orders."""
+    created = business_day(F.col("inserted_at").cast("timestamp_ntz"), rules.business_hours_offset)
+    return FactTable(spark, f"{root.rstrip('/')}/raw/pos_orders", ("shop_id", "id"), "business_date", created)
 
 
-def run_order_window(spark: SparkSession, base_dir: str, root: str, start: dt.datetime, end: dt.datetime) -> None:
-    """Upsert feed rows with ``start <= updated_at <= end`` into the raw and golden order tables."""
-    wh = Warehouse(spark, root)
+def run_order_window(spark: SparkSession, base_dir: str, root: str, start: dt.datetime, end: dt.datetime,
+                     rules: BusinessRules = DEFAULT_RULES) -> Loaded:
+    """Upsert feed rows with ``start <= updated_at <= end`` into the raw and golden order tables.
+
+    Only the creation dates of those orders are rewritten. Reports with ``warehouse=root`` read the same golden table.
+    """
     feed = read_table(spark, base_dir, "order_feed")
     window = feed.filter((F.col("updated_at") >= ntz_lit(start)) & (F.col("updated_at") <= ntz_lit(end)))
-    if window.isEmpty():
-        return
-    wh.write(RAW_ORDERS, raw_order_rows(window, wh.read(RAW_ORDERS)))
-    wh.write(GOLDEN_ORDERS, orders.apply_order_rows(wh.read(GOLDEN_ORDERS), window))
+    raw_orders(spark, root, rules).upsert(landed_order_text(window), "ingest_seq")
+    return fact_table(spark, root, "orders", rules).upsert(orders.flatten_orders(window), "ingest_seq")
 
 
 def run_pos_orders_incremental(spark: SparkSession, base_dir: str, root: str, now: dt.datetime,
@@ -42,7 +45,7 @@ def run_pos_orders_incremental(spark: SparkSession, base_dir: str, root: str, no
     ``now`` only after the golden write succeeded, so a failed run is simply retried."""
     wh = Warehouse(spark, root)
     start, end = orders.incremental_window(now, wh.load_cursor("pos_orders"), rules)
-    run_order_window(spark, base_dir, root, start, end)
+    run_order_window(spark, base_dir, root, start, end, rules)
     wh.save_cursor("pos_orders", now)
     return now
 
@@ -51,7 +54,7 @@ def run_pos_orders_backfill(spark: SparkSession, base_dir: str, root: str, now:
                             rules: BusinessRules = DEFAULT_RULES) -> dt.datetime:
     """Replay the last days of the feed, then move the cursor to ``now``."""
     start, end = orders.backfill_window(now, rules)
-    run_order_window(spark, base_dir, root, start, end)
+    run_order_window(spark, base_dir, root, start, end, rules)
     Warehouse(spark, root).save_cursor("pos_orders", now)
     return now
 
@@ -65,12 +68,26 @@ def run_pos_orders_catchup(spark: SparkSession, base_dir: str, root: str, start:
     """
     wh = Warehouse(spark, root)
     feed = read_table(spark, base_dir, "order_feed")
-    loaded = orders.pos_orders_cursor_catchup(feed, start, end, cadence, rules)
-    wh.write(GOLDEN_ORDERS, merge_keyed(wh.read(GOLDEN_ORDERS), loaded, orders.ORDER_KEYS).drop("before"))
+    taken = orders.catchup_applied_rows(feed, start, end, cadence, rules)
+    fact_table(spark, root, "orders", rules).upsert(orders.flatten_orders(taken), "ingest_seq")
     wh.save_cursor("pos_orders", start + (end - start) // cadence * cadence)
     return orders.catchup_missed_rows(feed, start, end, cadence, rules)
 
 
+def run_fb_insights_restate(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                            preset: str = "last_3d") -> Loaded:
+    """Store restated Facebook insights of ``today`` or the ``last_3d``; all other dates keep their files."""
+    rows = refresh.restated_fb_rows(Golden(spark, base_dir), as_of, preset)
+    return fact_table(spark, root, "fb_insights").upsert(facebook.flatten_insights(rows), "ingest_seq")
+
+
+def run_gg_insights_restate(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                            rules: BusinessRules = DEFAULT_RULES) -> Loaded:
+    """Store restated Google insights of ``as_of``; all other dates keep their files."""
+    rows = refresh.restated_google_rows(Golden(spark, base_dir), as_of)
+    return fact_table(spark, root, "gg_insights").upsert(google.flatten_google_rows(rows, rules), "ingest_seq")
+
+
 def run_golden_refresh(spark: SparkSession, base_dir: str, root: str, now: dt.datetime,
                        rules: BusinessRules = DEFAULT_RULES) -> list[LoadCounts]:
     """Upsert what landed since the last refresh and before ``now`` into all golden tables under ``root``.
