@@ -245,6 +245,11 @@ def kpi_sheet_change_sets(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, size:
     return publishing.kpi_sheet_changes(_g(spark, base_dir, warehouse=warehouse), as_of, size)
 
 
+def funding_sheet_change_set(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, size: int = DEFAULT_RULES.sheet_batch_size,
+                             warehouse: str | None = None):
+    return publishing.funding_sheet_changes(_g(spark, base_dir, warehouse=warehouse), as_of, size)
+
+
 def spend_by_funding_period(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF,
                             warehouse: str | None = None):
     return reports.spend_by_funding_period(_g(spark, base_dir, warehouse=warehouse), as_of)

@@ -19,6 +19,7 @@ from tallyspark.sources.sinks import current_records, record_items, replace_batc
 
 # Published sheet of each leader report.
 KPI_SHEETS = {"overview": "kpi_overview", "market": "kpi_market", "team": "kpi_team"}
+FUNDING_SHEET = "funding_periods"
 
 
 def person_cell(user_id: Column) -> Column:
@@ -44,6 +45,17 @@ def _creates(sheet: str, rows: DataFrame, headers: dict[str, str], cells: dict[s
                        F.array(*[F.col(c).cast("string") for c in headers]).alias("sort_key"))
 
 
+def funding_sheet_changes(g: Golden, as_of: dt.date = DEFAULT_AS_OF, size: int = DEFAULT_RULES.sheet_batch_size) -> DataFrame:
+    """Batches that replace the sheet of ad spend before each funding period, by team and period."""
+    periods = reports.spend_by_funding_period(g, as_of)
+    dates = {c: to_epoch_ms(F.col(c)) for c in ("period_start", "spend_start", "spend_end")}
+    creates = _creates(FUNDING_SHEET, periods, {
+        "team": "Team", "period_start": "Kỳ nạp", "account_name": "TKQC", "channel": "Kênh",
+        "spend_start": "Ngày bắt đầu tính chi tiêu", "spend_end": "Ngày kết thúc tính chi tiêu",
+        "spend": "Tổng chi tiêu 3 ngày gần nhất", "period_days": "Số ngày của kỳ"}, dates)
+    return replace_batches(current_records(g.board_pages, (FUNDING_SHEET,)), creates, [F.col("sort_key")], size)
+
+
 def warning_sheet_changes(g: Golden, as_of: dt.date = DEFAULT_AS_OF, size: int = DEFAULT_RULES.sheet_batch_size) -> DataFrame:
     """Batches that refresh the warning sheets.
 

@@ -102,23 +102,36 @@ def run_golden_refresh(spark: SparkSession, base_dir: str, root: str, now: dt.da
 
 def run_leader_kpi_publish(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF,
                            size: int = DEFAULT_RULES.sheet_batch_size) -> int:
-    """Write the batches that replace the leader KPI sheets as one outbox version; a failing input writes none."""
-    batches = publishing.kpi_sheet_changes(Golden(spark, base_dir), as_of, size)
+    """Write the batches that replace the leader KPI sheets as one outbox version; a failing input writes none.
+
+    Like all publishing runs, this one reads the golden tables stored under ``root`` and builds only missing ones.
+    """
+    batches = publishing.kpi_sheet_changes(Golden(spark, base_dir, warehouse=root), as_of, size)
     return Warehouse(spark, root).write("_outbox/leader_kpi", batches)
 
 
 def run_warning_sheets(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF) -> int:
     """Write the batches that refresh the warning sheets as one outbox version; a failing input writes none."""
-    return Warehouse(spark, root).write("_outbox/warnings", publishing.warning_sheet_changes(Golden(spark, base_dir), as_of))
+    return Warehouse(spark, root).write("_outbox/warnings", publishing.warning_sheet_changes(
+        Golden(spark, base_dir, warehouse=root), as_of))
+
+
+def run_funding_sheet(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF) -> int:
+    """Write the batches that replace the funding-period sheet as one outbox version; a failing input writes none."""
+    changes = publishing.funding_sheet_changes(Golden(spark, base_dir, warehouse=root), as_of)
+    return Warehouse(spark, root).write("_outbox/funding_periods", changes)
 
 
 def run_account_sheet(spark: SparkSession, base_dir: str, root: str) -> int:
     """Write the batches that bring the ad-account sheet in line with the golden accounts as one outbox version."""
-    changes = warnings.account_status_sync(Golden(spark, base_dir))
+    changes = warnings.account_status_sync(Golden(spark, base_dir, warehouse=root))
     return Warehouse(spark, root).write("_outbox/account_board", warnings.sheet_change_batches(changes))
 
 
-def run_raw_tables(spark: SparkSession, base_dir: str, root: str) -> dict[str, int]:
-    """Write every raw table (landed values as text per source key) as a new version under ``root``."""
+def run_raw_tables(spark: SparkSession, base_dir: str, root: str) -> dict[str, int | None]:
+    """Write every raw table (landed values as text per source key) as a new version under ``root``.
+
+    A source without landed rows keeps its stored table, and gives None.
+    """
     wh = Warehouse(spark, root)
-    return {name: wh.write(f"raw/{name}", df) for name, df in raw_tables(Golden(spark, base_dir)).items()}
+    return {name: wh.overwrite(f"raw/{name}", df) for name, df in raw_tables(Golden(spark, base_dir)).items()}

@@ -28,14 +28,11 @@ class Warehouse:
         """The newest committed version of a table, or None when it has none."""
         return snapshots.latest(self.spark, self.path(name))
 
-    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
+    def write(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next version of ``name``; returns the version number."""
         versions = snapshots.committed_versions(self.spark, self.path(name))
         version = (versions[-1] + 1) if versions else 0
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(snapshots.version_path(self.path(name), version))
+        df.write.mode("overwrite").parquet(snapshots.version_path(self.path(name), version))
         return version
 
     def overwrite(self, name: str, df: DataFrame) -> int | None:

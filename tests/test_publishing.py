@@ -7,8 +7,12 @@ import json
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from tallyspark import jobs
+from tallyspark.plans import publishing
+from tallyspark.plans.golden import Golden
 from tallyspark.sources.tables import read_table
 from tests.compare import assert_same_rows
 
@@ -58,6 +62,26 @@ def test_kpi_sheets_are_replaced(spark, sf0001):
             assert all(v == expected[h] or abs(v - expected[h]) <= 1e-6 * abs(expected[h]) for h, v in fields.items())
 
 
+def test_funding_sheet_is_replaced(spark, sf0001):
+    g = Golden(spark, sf0001)
+    # The tables hold no pages of this sheet, so those of another one stand in for what it holds now.
+    g.board_pages = g.board_pages.filter("sheet = 'kpi_team'").withColumn("sheet", F.lit(publishing.FUNDING_SHEET))
+    deleted, created = _sent(publishing.funding_sheet_changes(g, size=5), publishing.FUNDING_SHEET)
+    assert deleted == _board_ids(spark, sf0001, "kpi_team") and deleted
+    rows = sorted(jobs.spend_by_funding_period(spark, sf0001).collect(),
+                  key=lambda r: (r.team, r.period_start, r.account_name))
+
+    def millis(day):
+        return int(dt.datetime.combine(day, dt.time(), dt.timezone.utc).timestamp() * 1000)
+
+    expected = [{"Team": r.team, "Kỳ nạp": millis(r.period_start), "TKQC": r.account_name, "Kênh": "Facebook",
+                 "Ngày bắt đầu tính chi tiêu": millis(r.spend_start), "Ngày kết thúc tính chi tiêu": millis(r.spend_end),
+                 "Số ngày của kỳ": r.period_days} for r in rows]
+    spends = [fields.pop("Tổng chi tiêu 3 ngày gần nhất") for fields in created]
+    assert created == expected and created
+    assert spends == pytest.approx([r.spend for r in rows])
+
+
 def test_warning_sheets_are_refreshed(spark, sf0001):
     batches = jobs.warning_sheet_change_sets(spark, sf0001)
     queue = [r.asDict() for r in jobs.undeclared_page_queue(spark, sf0001).collect()]

@@ -36,3 +36,9 @@ def test_run_raw_tables_writes_versions(spark, sf0001):
     versions = run_raw_tables(spark, sf0001, root)
     assert set(versions.values()) == {0}
     assert Warehouse(spark, root).read("raw/raw_pos_orders").count() > 0
+    wh = Warehouse(spark, root)
+    stored = wh.read("raw/raw_pos_tags").count()
+    assert wh.overwrite("raw/raw_pos_tags", wh.read("raw/raw_pos_tags").limit(0)) is None
+    assert wh.read("raw/raw_pos_tags").count() == stored > 0
+    assert wh.overwrite("raw/raw_pos_tags", wh.read("raw/raw_pos_tags").limit(1)) == 1
+    assert wh.read("raw/raw_pos_tags").count() == 1
