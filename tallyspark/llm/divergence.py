@@ -21,6 +21,7 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 PARTS = 1_000_000_000  # probabilities are whole billionths
 MOST_TERMS = 1_000_000  # terms of one vectorizer, whose vocabulary every executor holds
+SAMPLE = 64  # one in so many terms, chosen by hash, tells how large the vocabularies will be
 LARGEST = 2 ** 31 - 1
 
 #: Independent statement for DuckDB over the table ``documents``, filling in every word of every source.
@@ -57,7 +58,7 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_te
     """How often each source uses each term that at least ``least_documents`` documents of the language have.
 
     Returns ``lang``, ``source``, ``term`` and ``count``, without zeros. A vectorizer counts whole vocabularies, so terms are
-    dealt by hash over as many vectorizers as keep each below about ``most_terms``.
+    dealt by hash over as many vectorizers as keep each vocabulary near ``most_terms`` or below.
     """
     spark = docs.sparkSession
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
@@ -65,8 +66,10 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_te
         # Each language has its own vocabulary: its name comes before the term, parted by a character no term has.
         terms = keep(docs.select("lang", "source", F.transform(
             F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)), lambda term: F.concat("lang", F.lit("\0"), term)).alias("terms")))
-        distinct = terms.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-        parts = 1 + distinct // most_terms
+        sampled = terms.select(F.explode(F.array_distinct(F.filter(
+            "terms", lambda term: F.pmod(F.crc32(term), F.lit(SAMPLE)) == 0))).alias("term"))
+        kept = sampled.groupBy("term").count().where(F.col("count") >= least_documents).count()
+        parts = 1 + kept * SAMPLE // most_terms
         sums = []
         for part in range(parts):
             dealt = terms if parts == 1 else terms.withColumn("terms", F.filter(
