@@ -4,7 +4,7 @@ Both cut the same bytes. Where tokens of both end at the same byte, a text can b
 shared end is left inside: those leaves are the smallest groups of tokens that stand for the same bytes. The last tokens of
 a group are linked. Links are counted over the whole corpus, which shows the usual partner of each token.
 
-No token of either side goes on from a visible character to a space, so texts are first cut there, and each distinct
+No token of either side goes on from a visible character to a space or line end, so texts are first cut there, and each distinct
 stretch is encoded and aligned once a task.
 
 As linked tokens end alike, the shorter one is an ending of the longer. Two vocabularies therefore allow fewer links than
@@ -30,8 +30,8 @@ from tallyspark.session import materialize, scratch_tables
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-#: A space, and all that follows up to the next space after a visible character.
-STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
+#: A space or line end, and all that follows up to the next one after a visible character.
+STRETCH = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 REMEMBERED = 200_000  # stretches of up to LONGEST characters that a task keeps; the others are aligned anew
 LONGEST = 64
 CHUNK = 1 << 20  # characters of which new stretches are encoded together
@@ -96,8 +96,9 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_tokenizer)
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
-        if any(re.search(r"[^\s\ufffd] ", token.decode(errors="replace")) for token in self.bytes_a + self.bytes_b):
-            raise ValueError("a token goes on from a visible character to a space")
+        if any(re.search(r"[^\s\ufffd][ \n]", token.decode(errors="replace")) for token in self.bytes_a + self.bytes_b):
+            raise ValueError("a token goes on from a visible character to a space or line end")
+        self.names = [*map(str, range(max(len(self.bytes_a), len(self.bytes_b))))]
         self.before = self.b.encode("x")  # put before each stretch, as texts get a space only at their start
         # What is known of each stretch: its tokens on both sides as one number, its groups as text, and its links.
         self.sizes: dict[str, int] = {}
@@ -109,10 +110,12 @@ class Aligner:
         content = stretch.encode()
         if not content == b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]):
             self.unlike.add(stretch)
-        groups, links, next_a, next_b = [], [], 0, 0
+        groups, links, next_a, next_b, names = [], [], 0, 0, self.names
         if stretch not in self.unlike:
             for i, j in leaf_groups(_ends(a, self.bytes_a), _ends(b, self.bytes_b)):
-                groups.append(",".join(map(str, a[next_a:i + 1])) + "|" + ",".join(map(str, b[next_b:j + 1])))
+                side_a = names[a[i]] if i == next_a else ",".join([names[k] for k in a[next_a:i + 1]])
+                side_b = names[b[j]] if j == next_b else ",".join([names[k] for k in b[next_b:j + 1]])
+                groups.append(f"{side_a}|{side_b}")
                 links.append(a[i] << 32 | b[j])
                 next_a, next_b = i + 1, j + 1
         self.sizes[stretch], self.written[stretch], self.links[stretch] = len(a) << 32 | len(b), ";".join(groups).encode(), links
