@@ -18,6 +18,7 @@ from tallyspark.plans.golden import Golden, write_golden_tables
 from tallyspark.session import job_dir, new_run_dir
 from tallyspark.sources import landed
 from tallyspark.streaming import jobs as streams
+from tallyspark.streaming.snapshots import file_version
 
 
 def _g(spark: SparkSession, base_dir: str, rules: BusinessRules = DEFAULT_RULES, warehouse: str | None = None) -> Golden:
@@ -410,26 +411,34 @@ def _run_to_end(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _stream_layout(spark, job: str, path: str, run_dir: str | None) -> streams.StreamLayout:
+    """Where a stream keeps its state: ``run_dir``, or a folder for its input under ``spark.checkpoint.dir``.
+
+    A stream over a folder takes up new files. One over a single file starts afresh when that file was replaced.
+    """
+    return streams.StreamLayout(run_dir or job_dir(spark, job, path + file_version(spark, path)))
+
+
 def pos_orders_stream_upsert(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
     """Stream what the order feed gained since the last run into golden orders and return the current golden table.
 
-    State is kept under ``run_dir``, by default a fixed folder for ``base_dir`` under ``spark.checkpoint.dir``.
+    State is kept under ``run_dir``, by default a folder for the feed under ``spark.checkpoint.dir``.
     """
-    layout = streams.StreamLayout(run_dir or job_dir(spark, "pos_orders_stream", base_dir))
+    layout = _stream_layout(spark, "pos_orders_stream", f"{base_dir}/order_feed.parquet", run_dir)
     _run_to_end(streams.run_order_stream(spark, f"{base_dir}/order_feed.parquet", layout,
                                          max_files_per_trigger=max_files_per_trigger))
     return streams.current_golden(spark, layout)
 
 
 def order_status_stream_counts(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
-    layout = streams.StreamLayout(run_dir or job_dir(spark, "order_status_stream", base_dir))
+    layout = _stream_layout(spark, "order_status_stream", f"{base_dir}/order_feed.parquet", run_dir)
     _run_to_end(streams.run_order_stream(spark, f"{base_dir}/order_feed.parquet", layout, with_board=True,
                                          max_files_per_trigger=max_files_per_trigger))
     return streams.current_board(spark, layout)
 
 
 def ad_spend_stream_totals(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
-    layout = streams.StreamLayout(run_dir or job_dir(spark, "ad_spend_stream", base_dir))
+    layout = _stream_layout(spark, "ad_spend_stream", f"{base_dir}/insight_feed.parquet", run_dir)
     _run_to_end(streams.run_insight_stream(spark, f"{base_dir}/insight_feed.parquet", layout,
                                            max_files_per_trigger=max_files_per_trigger))
     return streams.current_board(spark, layout)

@@ -59,6 +59,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and time of change of a single file as text; empty for a folder."""
+    if not is_file(spark, path):
+        return ""
+    p, fs = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return f"?{status.getLen()}-{status.getModificationTime()}"
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a one-name glob."""
     if is_file(spark, path):

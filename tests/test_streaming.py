@@ -77,3 +77,12 @@ def test_insight_stream_board(spark, sf0001):
         spend=("spend", lambda s: s.sum(min_count=1)), ads=("ad_id", "count"),
         ads_with_spend=("spend", lambda s: int((s > 0).sum()))).reset_index()
     assert_same_rows(board, expected, ["team", "date", "spend", "ads", "ads_with_spend"])
+
+
+def test_a_replaced_feed_file_is_read_again(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-")
+    feed = pq.read_table(os.path.join(sf0001, "order_feed.parquet"))
+    for rows in (40, 90):
+        pq.write_table(feed.slice(0, rows), os.path.join(base, "order_feed.parquet"))
+        found = jobs.pos_orders_stream_upsert(spark, base).toPandas()
+        assert_same_rows(found, jobs.pos_orders_load(spark, base).toPandas(), json_columns=("product",))
