@@ -6,8 +6,9 @@ page and is aligned with the next, over and over: a text that differs becomes a
 repeated group, and what one side lacks becomes optional. Tasks infer wrappers of their own pages, and those are
 aligned in rounds until one per host is left, so all pages count and none of the hosts gathers in one task.
 
-An article or main element gives all its text, unchanging lines too. On pages without one, texts that never change are
-the host's, not the page's; copies of a page count once there. Lists of links are the host's everywhere.
+An article or main element gives all its text, unchanging lines and lists of links too. On pages without one, lists of
+links are the host's, not the page's, and so is a text that two different pages or more have and that never changes.
+Pages that share most of their texts rarely count as different.
 """
 
 from __future__ import annotations
@@ -30,10 +31,11 @@ from tallyspark.session import materialize
 
 FAN_IN = 64      # wrappers of one host aligned per round and task
 GROUP = 4        # elements in a repeated group at most
-TEMPLATE = 8     # different pages after which a text outside articles that never changed counts as the host's
+TEMPLATE = 2     # different pages that show that a text outside articles never changes
+DEPTH = 200      # elements inside one another that are told apart; those further in only break the text into blocks
 
 #: Elements whose content is no text of the page.
-RAW = "script style noscript template textarea svg math iframe object title"
+RAW = "script style noscript template textarea iframe object title annotation annotation-xml"
 #: Elements that break the text into blocks; all others are part of the text around them.
 BLOCKS = frozenset("""html head body main article section div nav header footer aside form fieldset address blockquote
     dialog figure figcaption details summary p pre h1 h2 h3 h4 h5 h6 hr ul ol li dl dt dd menu table caption thead tbody tfoot
@@ -53,7 +55,8 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadc
 SITE_WORDS = frozenset(("header", "masthead"))
 
 _TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(RAW.split())})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(RAW.split())})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+    r"(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\s(hidden)\b", re.IGNORECASE)
@@ -84,6 +87,12 @@ def _symbol(tag: str, attributes: str) -> str:
     return " ".join([tag, *sorted(set().union(*(found for found in words if found <= ASIDE_WORDS | SITE_WORDS)))])
 
 
+def _telling(name: str) -> bool:
+    """Whether an element's name says that it is the article or none of it."""
+    tag, *words = name.split(" ")
+    return tag in ASIDE_TAGS or tag in ("article", "main") or not ASIDE_WORDS.isdisjoint(words)
+
+
 def parse(page: str) -> list[Part]:
     """The blocks of a page as a tree, lenient about missing end tags, with white space in texts collapsed."""
     root = Part("")
@@ -94,7 +103,11 @@ def parse(page: str) -> list[Part]:
     def flush() -> None:
         nonlocal plain
         if texts and (text := " ".join(html.unescape("".join(texts)).split())):
-            open_parts[-1].parts.append(Part("#", text=text, linked=not plain, seen=seen))
+            part = Part("#", text=text, linked=not plain, seen=seen)
+            if len(open_parts) > DEPTH:
+                open_parts[DEPTH - 1].parts.append(Part(open_parts[-1].name, [part]))
+            else:
+                open_parts[-1].parts.append(part)
         texts.clear()
         plain = False
 
@@ -122,12 +135,16 @@ def parse(page: str) -> list[Part]:
                 elif tags[i] in SHIELDS:
                     break
             part = Part(_symbol(tag, token["attributes"] or ""))
-            open_parts[-1].parts.append(part)
+            if len(open_parts) < DEPTH:
+                open_parts[-1].parts.append(part)
+            elif not _telling(part.name):
+                part = Part(open_parts[-1].name)  # judged by the element around it
             if tag != "hr":
                 open_parts.append(part)
                 tags.append(tag)
     flush()
-    seen.add(zlib.crc32("\n".join(part.text for part in _article(root.parts, []) if not part.linked).encode(errors="replace")))
+    # One text chosen by checksum stands for the page: near copies mostly have the same.
+    seen.add(min((zlib.crc32(part.text.encode(errors="replace")) for part in _article(root.parts, []) if not part.linked), default=0))
     return root.parts
 
 
@@ -241,7 +258,8 @@ def _texts(parts: list[Part], wrapper: list[Part], inside: bool, only: bool, siz
         if part.name == "#":
             if inside or not only and not (own and own.text == part.text and own.pages >= TEMPLATE):
                 yield part
-        elif not _aside(part, inside, only, size) and not (own and own.many and part.parts and _links(own.parts)):
+        elif not _aside(part, inside, only, size) and (
+                inside or not (own and own.many and part.parts and _links(own.parts))):
             yield from _texts(part.parts, own.parts if own else [], inside or part.name.split(" ")[0] in ("article", "main"),
                               only, size)
 

@@ -71,3 +71,32 @@ def test_wrapper_has_slots_repeats_and_options():
 @pytest.mark.parametrize("page", ["<", "<a", "</p></p>", "<!--", "<script>x", "<p a='>'>t</p", "<td>x<tr>y", "&#0;&#xffffff;"])
 def test_broken_markup_is_read(page):
     assert isinstance(extract(page, fold(parse(page))), str)
+
+
+@pytest.mark.parametrize("inner, text", [
+    ("<svg-icon name=a></svg-icon>", ""), ("<svg/>", ""), ("<svg viewBox='0 0 1 1' />", ""), ("<script src='a.js'/>", ""),
+    ("<title-bar>bar</title-bar>", "bar"), ("<object-view/>", ""), ("<svg><title>Icon</title><text>42 km</text></svg>", "42 km"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding=tex>x=2</annotation></math>", "x=2"),
+    ("<ul><li><a href=1>First source</a><li><a href=2>Second source</a></ul>", "First source\nSecond source")])
+def test_all_text_of_an_article_stays(inner, text):
+    page = f"<article><p>Before.</p><div>{inner}</div><p>After.</p></article>"
+    assert extract(page, fold(parse(page))) == "\n".join(filter(None, ["Before.", text, "After."]))
+
+
+@pytest.mark.parametrize("around", ["{}", "<article>{}</article>"])
+def test_deep_pages_are_read_in_order(spark, around):
+    levels = 5_000
+    page = around.format("<div>in " * levels + "<nav><p>menu</p></nav><article><h1>Title</h1><p>core</article>" + "out</div>" * levels)
+    rows = [(i, "https://deep.example/", page, None) for i in range(2)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string, x string").repartition(2)).collect()
+    expected = ["Title", "core"] if around == "{}" else ["in"] * levels + ["Title", "core"] + ["out"] * levels
+    assert [row.text.split("\n") for row in found] == [expected] * 2
+
+
+@pytest.mark.parametrize("neighbours", [3, 6, 9, 40])
+def test_unchanging_text_goes_at_any_number_of_pages(neighbours):
+    pages = [f"<div>All rights reserved</div><div><p>Story {i} begins</p><p>and ends at {i * i}</p></div>" for i in range(neighbours)]
+    wrapper = fold(parse(pages[0]))
+    for page in pages[1:]:
+        wrapper = align(wrapper, fold(parse(page)))
+    assert extract(pages[2], wrapper) == "Story 2 begins\nand ends at 4"
