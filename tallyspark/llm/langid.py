@@ -10,20 +10,21 @@ over whole texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.text import byte_texts
 
 SAMPLE_DOCS = 200    # labelled documents per language the model is fitted on, about
-SAMPLE_CHARS = 600   # of each of them
+SAMPLE_LINES = 4     # training sequences taken from each of them, spread evenly over the text
 LINE = 24            # words in a training sequence
+LONG_WORD = 64       # characters after which a word in the sample is cut
 STEPS = 50           # of gradient descent, at least
 LEAST_SCORE = 0.5    # mean certainty of the words below which a document has no clear language
 UNKNOWN = "und"
@@ -35,7 +36,7 @@ _FEW = 16            # languages up to which products of a segment's steps are c
 _BATCH = 1 << 16     # training sequences times languages in a step of gradient descent
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -270,8 +271,19 @@ def fit(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 0
     return replace(model, weights=weights)
 
 
-def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Fit on about ``docs_per_language`` documents of each language, chosen by hash, ``chars`` characters of each.
+def spread_lines(text: Column, lines: int) -> Column:
+    """``lines`` runs of ``LINE`` words, from the first to the last words of ``text`` at even distances."""
+    words = F.split(F.regexp_replace(text, rf"([^\x20\x09-\x0D]{{{LONG_WORD}}})", "$1 "), r"[\x20\x09-\x0D]+")
+    spare = F.size(words) - lines * LINE
+    parts = F.transform(F.sequence(F.lit(0), F.lit(lines - 1)), lambda i: F.slice(
+        words, (1 + i * LINE + F.floor(spare * i / max(1, lines - 1))).cast("int"), LINE))
+    return F.array_join(F.when(spare <= 0, words).otherwise(F.flatten(parts)), " ")
+
+
+def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, lines: int = SAMPLE_LINES) -> LanguageModel:
+    """Fit on about ``docs_per_language`` documents of each language, chosen by hash, ``lines`` training sequences of each.
+
+    The sequences are spread evenly from a text's first to its last word; a short text is taken whole.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a NULL among them teach nothing.
     """
@@ -281,7 +293,7 @@ def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int
         return fit([], [])
     share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], docs_per_language / row["count"])])
     chosen = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53)) < F.try_element_at(share, "lang")
-    rows = labelled.where(chosen).select("doc_id", "lang", F.substring("text", 1, chars).alias("text")).collect()
+    rows = labelled.where(chosen).select("doc_id", "lang", spread_lines(F.col("text"), lines).alias("text")).collect()
     rows.sort(key=lambda row: (row["doc_id"], row["text"]))
     return fit([row["text"].encode() for row in rows], [row["lang"] for row in rows])
 
@@ -294,7 +306,7 @@ def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, ...] = ("l
     with these names are replaced.
     """
     own = [c for c in docs.columns if c not in names]
-    shipped = docs.sparkSession.sparkContext.broadcast(model)  # a few MB whatever the corpus
+    shipped = docs.sparkSession.sparkContext.broadcast(model)  # half a MB a language
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, under conflicts.
 
-A sequence (bin) holds up to ``capacity`` words. It never holds two texts of one duplicate cluster, nor more than
-a few documents of one source. Bins are kept in order of the room left, each with a bitmap of its sources and one
+A sequence (bin) holds up to ``capacity`` words. It never holds two texts of one duplicate cluster, nor many more
+documents of one source than the source's share of all documents. Texts without words are no copies of each other. Bins are kept in order of the room left, each with a bitmap of its sources and one
 of its clusters; a document goes into the fullest bin that has room for it, and if the bitmaps forbid that, the
 search continues with the next fuller-to-emptier bin until one is compatible.
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -23,7 +25,8 @@ from tallyspark.llm.text import byte_texts
 from tallyspark.session import materialize
 
 CAPACITY = 2048         # words in a training sequence
-PER_SOURCE = 4          # documents of one source in a sequence at most
+PER_SOURCE = 4          # documents of one source that a sequence may hold whatever the source's share
+OVER_SHARE = 1.5        # documents of one source in a sequence at most, against its share of an average one
 SHARD_PIECES = 5_000    # pieces packed together
 SCHEMA = "bin_id long, place int, doc_id long, source string, first_word long, words long"
 
@@ -54,11 +57,13 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 class Bins:
     """Open bins by the room they have left."""
 
-    def __init__(self, capacity: int, per_source: int):
-        self.capacity, self.per_source = capacity, per_source
+    def __init__(self, capacity: int, limits: list[int]):
+        """``limits``: documents of each source that a bin may hold."""
+        self.capacity, self.limits = capacity, limits
+        self.offsets = [0, *accumulate(limits)]
         self.by_room: dict[int, list[int]] = defaultdict(list)
         self.rooms = 0  # bit r is set if some bin has room r
-        self.sources: list[int] = []   # per bin, per_source bits a source: as many are set as it has documents there
+        self.sources: list[int] = []   # per bin, as many bits a source as its limit: as many are set as it has documents there
         self.clusters: list[int] = []
         self.filled: list[int] = []    # pieces per bin
 
@@ -67,7 +72,7 @@ class Bins:
 
         ``member`` is the bit of the piece's duplicate cluster, 0 if it has no duplicate here.
         """
-        full = 1 << (source * self.per_source + self.per_source - 1)
+        full = 1 << (self.offsets[source + 1] - 1)
         ahead = self.rooms >> words
         room = words
         while ahead:
@@ -87,8 +92,8 @@ class Bins:
         return self._fill(len(self.filled) - 1, self.capacity - words, source, member)
 
     def _fill(self, bin_id: int, room: int, source: int, member: int) -> tuple[int, int]:
-        own = self.sources[bin_id] >> (source * self.per_source) & ((1 << self.per_source) - 1)
-        self.sources[bin_id] |= (own + 1) << (source * self.per_source)  # 0, 1, 11, 111: the next bit up
+        own = self.sources[bin_id] >> self.offsets[source] & ((1 << self.limits[source]) - 1)
+        self.sources[bin_id] |= (own + 1) << self.offsets[source]  # 0, 1, 11, 111: the next bit up
         self.clusters[bin_id] |= member
         self.by_room[room].append(bin_id)
         self.rooms |= 1 << room
@@ -96,24 +101,32 @@ class Bins:
         return bin_id, self.filled[bin_id]
 
 
-def pack_shard(shard: pd.DataFrame, capacity: int, per_source: int) -> pd.DataFrame:
+def source_limits(sources: np.ndarray, words: int, capacity: int) -> list[int]:
+    """Pieces of each source that a sequence may hold, by the source's share of all; ``words`` is their total."""
+    sequences = max(1, -(-words // capacity))
+    return np.maximum(PER_SOURCE, np.ceil(OVER_SHARE * np.bincount(sources) / sequences)).astype(int).tolist()
+
+
+def pack_shard(shard: pd.DataFrame, capacity: int, per_source: int | None) -> pd.DataFrame:
     """Pack the pieces of one shard, largest first."""
     shard = shard.sort_values(["words", "doc_id", "first_word"], ascending=[False, True, True], kind="stable")
     sources, clusters = pd.factorize(shard["source"].fillna("\0"))[0], pd.factorize(shard["cluster"])[0]
-    counts = pd.Series(clusters).value_counts()
+    counts = pd.Series(clusters[shard["words"] > 0]).value_counts()
     bits = {cluster: 1 << i for i, cluster in enumerate(counts.index[counts > 1])}  # only these can conflict
-    bins = Bins(capacity, per_source)
-    placed = [bins.place(words, source, bits.get(cluster, 0)) for words, source, cluster in zip(
+    limits = source_limits(sources, int(shard["words"].sum()), capacity)
+    bins = Bins(capacity, [per_source] * len(limits) if per_source else limits)
+    placed = [bins.place(words, source, bits.get(cluster, 0) if words else 0) for words, source, cluster in zip(
         shard["words"].tolist(), sources.tolist(), clusters.tolist(), strict=True)]
     return shard.assign(bin_id=shard["shard"] * 2**32 + [b for b, _ in placed], place=[p for _, p in placed])
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int | None = None) -> DataFrame:
     """The packing plan: ``bin_id``, ``place`` in it from 1, ``doc_id``, ``source``, ``first_word`` and ``words``.
 
     Every word of every document is in exactly one sequence. A text longer than ``capacity`` is cut into pieces;
-    NULL and empty texts take a place with 0 words. Rows that share a ``doc_id`` are packed each; equal texts, also
-    of one ``doc_id``, never share a sequence. A NULL source is a source of its own.
+    NULL and empty texts take a place with 0 words. Rows that share a ``doc_id`` or have none are packed each; equal texts,
+    also of one ``doc_id``, never share a sequence. A NULL source is a source of its own. ``per_source`` sets one limit of
+    documents of a source in a sequence; without it the limit follows the source's share.
     """
     cut = materialize(pieces(docs, capacity))
     shards = max(1, -(-cut.count() // SHARD_PIECES))

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How these vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for that pattern, which goes over it again and again.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
 KEYS = ("source", "lang", "tokenizer")
 DELTAS = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
 
@@ -31,22 +34,40 @@ def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class TokenCounter:
+    """Numbers of tokens of texts, of any length and with any run of white space."""
+
+    def __init__(self, version: str, ranks: dict[bytes, int]):
+        self.words = tiktoken.Encoding(version, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding(version, pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str) -> int:
+        """``SPLIT`` makes one piece of a run of white space, without its last character if more text follows."""
+        count = start = 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            count += len(self.words.encode_ordinary(text[start:run.start()])) + len(self.whole.encode_ordinary(text[run.start():end]))
+            start = end
+        return count + len(self.words.encode_ordinary(text[start:]))
+
+
 def signed_counts(changes: DataFrame, vocabulary: str) -> DataFrame:
     """Change in ``documents`` and ``tokens`` by source, language and tokenizer version.
 
     ``changes`` has ``text``, ``source``, ``lang``, ``change`` and ``old_tokens``. An ``insert`` adds the text's tokens, a
     ``delete`` takes them away. A ``revise`` counts the new text in place of ``old_tokens``, and leaves the number
-    of documents. NULL texts have no tokens, a NULL ``old_tokens`` counts as 0, and other changes are an error.
+    of documents. NULL texts have no tokens, a NULL ``old_tokens`` counts as 0, and other changes are an error. Repeated
+    rows count each, an empty table changes nothing, and other columns are ignored.
     """
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     version = os.path.basename(vocabulary).rsplit(".", 1)[0]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding(version, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        size = TokenCounter(version, ranks)
         for batch in batches:
             texts, kinds, old = (batch.column(c).to_pylist() for c in ("text", "change", "old_tokens"))
-            tokens = [len(encoding.encode_ordinary(text)) if text else 0 for text in texts]
+            tokens = [size(text) if text else 0 for text in texts]
             sign = [{"insert": 1, "delete": -1, "revise": 0}[kind] for kind in kinds]
             delta = [s * n if s else n - (o or 0) for s, n, o in zip(sign, tokens, old, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("source"), batch.column("lang"), pa.array(sign, pa.int64()),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import langid
-from tallyspark.llm.langid import fit, identify, keep_identified, train, words_of
+from tallyspark.llm.langid import fit, identify, keep_identified, spread_lines, train, words_of
 from tests.llm.rows import corpus, empty
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "gro", "ver"], "cc": ["ción", "ñe", "lo", "que"]}
@@ -103,3 +103,16 @@ def test_documents_in_several_languages_stay(spark, model):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert identify(docs, model).first().score < 0.5
     assert keep_identified(docs, model).count() == 1
+
+
+def test_training_words_come_from_all_over_a_text(spark):
+    texts = [" ".join(map(str, range(n))) for n in (0, 50, 96, 97, 5_000)] + ["x" * 640]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    *short, long, joined = (row[0].split() for row in rows.select(spread_lines(F.col("text"), 4)).collect())
+    assert short[:3] == [text.split() for text in texts[:3]] and {short[3][0], short[3][-1]} == {"0", "96"}
+    assert long == [str(start + i) for start in (0, 1658, 3317, 4976) for i in range(24)]
+    assert joined == ["x" * 64] * 10
+
+
+def test_fractions_and_powers_are_no_letters(model):
+    assert model.label(["½ ² 3".encode(), "a".encode()])[0][0] == "und"

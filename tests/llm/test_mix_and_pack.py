@@ -1,16 +1,18 @@
 """Mixing, packing, token totals and vector search."""
 
+import base64
 import math
 import os
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm.mixing import mix_counts, mix_documents
-from tallyspark.llm.packing import pack
-from tallyspark.llm.token_counts import apply_batch, token_totals, vocabulary_path
+from tallyspark.llm.packing import pack, pack_shard
+from tallyspark.llm.token_counts import TokenCounter, apply_batch, token_totals, vocabulary_path
 from tallyspark.llm.topk import top_k
 from tests.llm.rows import corpus, empty
 
@@ -105,3 +107,51 @@ def test_top_k_equals_sorting_all_scores(spark, scale, spread):
     found = top_k(vectors.repartition(4), F.col("vec_id") % 5 == 0, 7, scale)
     assert sorted(map(tuple, found.collect())) == expected
     assert top_k(vectors.limit(0), F.col("vec_id") % 5 == 0).collect() == []
+
+
+def test_long_white_space_has_the_same_tokens():
+    counter = _counter()
+    for space in (" ", "\n", "　", " \n"):
+        for size in (9_999, 10_000, 10_001, 20_007):
+            run = (space * size)[:size]
+            for text in (run, f"a{run}", f"{run}b", f"one{run}two {run}\n.", f"x {run}1\t{run}"):
+                assert counter(text) == len(counter.words.encode_ordinary(text))
+    assert counter("a" + " " * 2_000_000 + "b") > 2
+
+
+def _counter():
+    with open(vocabulary_path(), "rb") as lines:
+        return TokenCounter("v", {base64.b64decode(t): int(rank) for t, rank in map(bytes.split, lines)})
+
+
+def _shard(rows):
+    return pd.DataFrame([(i, source, 0, words, cluster, 0) for i, (source, words, cluster) in enumerate(rows)],
+                        columns=["doc_id", "source", "first_word", "words", "cluster", "shard"])
+
+
+def test_pieces_go_to_the_tightest_sequence_without_a_conflict():
+    rng = random.Random(3)
+    for capacity, limit in ((40, 2), (100, 3), (100, None)):
+        rows = [(rng.choice("aaab"), rng.choice([0, 1, 5, 9, 17, 33, 40]), rng.randrange(60)) for _ in range(300)]
+        packed = pack_shard(_shard(rows), capacity, limit)
+        by_source = Counter(source for source, *_ in rows)
+        sequences = -(-sum(words for _, words, _ in rows) // capacity)
+        limits = {s: limit or max(4, math.ceil(1.5 * n / sequences)) for s, n in by_source.items()}
+        held = defaultdict(list)
+        for row in packed.itertuples():
+            def room(bin_id):
+                return capacity - sum(r.words for r in held[bin_id])
+
+            open_to = [b for b in list(held) if room(b) >= row.words
+                       and (not row.words or all(r.cluster != row.cluster for r in held[b]))
+                       and sum(r.source == row.source for r in held[b]) < limits[row.source]]
+            if open_to:
+                assert row.bin_id in open_to and room(row.bin_id) == min(map(room, open_to))
+            else:
+                assert row.bin_id not in held
+            held[row.bin_id].append(row)
+
+
+def test_empty_texts_and_a_single_source_leave_no_room_unused():
+    packed = pack_shard(_shard([("a", 100, i) for i in range(4000)] + [("a", 0, -1)] * 1000), 2048, None)
+    assert packed["bin_id"].nunique() <= 205 and packed.groupby("bin_id")["words"].sum().min() > 0
