@@ -411,12 +411,12 @@ def _run_to_end(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _stream_layout(spark, job: str, path: str, run_dir: str | None) -> streams.StreamLayout:
+def _stream_root(spark, job: str, path: str, run_dir: str | None) -> str:
     """Where a stream keeps its state: ``run_dir``, or a folder for its input under ``spark.checkpoint.dir``.
 
     A stream over a folder takes up new files. One over a single file starts afresh when that file was replaced.
     """
-    return streams.StreamLayout(run_dir or job_dir(spark, job, path + file_version(spark, path)))
+    return run_dir or job_dir(spark, job, path + file_version(spark, path))
 
 
 def pos_orders_stream_upsert(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
@@ -424,21 +424,20 @@ def pos_orders_stream_upsert(spark, base_dir, run_dir: str | None = None, max_fi
 
     State is kept under ``run_dir``, by default a folder for the feed under ``spark.checkpoint.dir``.
     """
-    layout = _stream_layout(spark, "pos_orders_stream", f"{base_dir}/order_feed.parquet", run_dir)
-    _run_to_end(streams.run_order_stream(spark, f"{base_dir}/order_feed.parquet", layout,
-                                         max_files_per_trigger=max_files_per_trigger))
-    return streams.current_golden(spark, layout)
+    feed = f"{base_dir}/order_feed.parquet"
+    root = _stream_root(spark, "pos_orders_stream", feed, run_dir)
+    _run_to_end(streams.run_order_stream(spark, feed, root, max_files_per_trigger=max_files_per_trigger))
+    return streams.current_orders(spark, root)
 
 
 def order_status_stream_counts(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
-    layout = _stream_layout(spark, "order_status_stream", f"{base_dir}/order_feed.parquet", run_dir)
-    _run_to_end(streams.run_order_stream(spark, f"{base_dir}/order_feed.parquet", layout, with_board=True,
-                                         max_files_per_trigger=max_files_per_trigger))
-    return streams.current_board(spark, layout)
+    """Orders and their cash on delivery by shop and status, from the streamed order table."""
+    return streams.order_status_board(pos_orders_stream_upsert(spark, base_dir, run_dir, max_files_per_trigger))
 
 
 def ad_spend_stream_totals(spark, base_dir, run_dir: str | None = None, max_files_per_trigger: int | None = None):
-    layout = _stream_layout(spark, "ad_spend_stream", f"{base_dir}/insight_feed.parquet", run_dir)
-    _run_to_end(streams.run_insight_stream(spark, f"{base_dir}/insight_feed.parquet", layout,
-                                           max_files_per_trigger=max_files_per_trigger))
-    return streams.current_board(spark, layout)
+    """Ad spend and active ads by team and date, from the streamed insights."""
+    feed = f"{base_dir}/insight_feed.parquet"
+    root = _stream_root(spark, "ad_spend_stream", feed, run_dir)
+    _run_to_end(streams.run_insight_stream(spark, feed, root, max_files_per_trigger=max_files_per_trigger))
+    return streams.spend_board(streams.current_insights(spark, root))

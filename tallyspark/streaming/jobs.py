@@ -1,141 +1,77 @@
 """Streaming loads that keep golden tables and boards current as landed rows arrive.
 
-Each job reads a landed table as a file stream, and in ``foreachBatch`` upserts the micro-batch onto
-the previous snapshot of its golden table (see :mod:`tallyspark.streaming.snapshots`). Boards are
-maintained from the golden rows of the keys a micro-batch touched: only their groups are recomputed,
-exactly, and merged into the previous board. No watermark is used: a row landing days late still
-applies in arrival order, as a restatement of its key.
+Each job reads a landed table as a file stream, and in ``foreachBatch`` appends the micro-batch to the changes of its golden
+table (see :mod:`tallyspark.streaming.changes`), so a micro-batch writes in proportion to its own rows. Boards are counted from
+the golden rows when they are read. No watermark is used: a row landing days late still applies by its arrival number, as a
+restatement of its key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.plans.facebook import GOLDEN_FB_INSIGHTS_SQL, INSIGHT_KEYS, apply_insight_rows
-from tallyspark.plans.orders import GOLDEN_ORDERS_SQL, ORDER_KEYS, apply_order_rows
+from tallyspark.plans.facebook import GOLDEN_FB_INSIGHTS_SQL, INSIGHT_COLUMNS, INSIGHT_KEYS, flatten_insights
+from tallyspark.plans.orders import GOLDEN_ORDERS_SQL, ORDER_COLUMNS, ORDER_KEYS, flatten_orders
 from tallyspark.streaming import snapshots
+from tallyspark.streaming.changes import COMPACT_EVERY, ChangeLog
 
 
-@dataclass(frozen=True)
-class StreamLayout:
-    """Folders of one streaming job under a shared, durable root."""
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def golden(self) -> str:
-        return f"{self.root}/golden"
-
-    @property
-    def board(self) -> str:
-        return f"{self.root}/board"
-
-
-def _touched_groups(old: DataFrame | None, new: DataFrame, batch_keys: DataFrame, keys: Sequence[str],
-                    group: Sequence[str]) -> DataFrame:
-    touched_new = new.join(batch_keys, list(keys), "left_semi").select(*group)
-    if old is None:
-        return touched_new.distinct()
-    touched_old = old.join(batch_keys, list(keys), "left_semi").select(*group)
-    return touched_new.unionByName(touched_old).distinct()
-
-
-def _merge_board(prev: DataFrame | None, new_golden: DataFrame, groups: DataFrame, group: Sequence[str],
-                 aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Board rows of untouched groups from ``prev``, recomputed rows for touched ``groups``."""
-    cond = [new_golden[g].eqNullSafe(groups[g]) for g in group]
-    fresh = aggregate(new_golden.join(groups, cond, "left_semi"))
-    if prev is None:
-        return fresh
-    keep_cond = [prev[g].eqNullSafe(groups[g]) for g in group]
-    kept = prev.join(groups, keep_cond, "left_anti")
-    return kept.unionByName(fresh.select(*prev.columns))
-
-
-def run_upsert_stream(spark: SparkSession, source_path: str, layout: StreamLayout,
-                      apply_rows: Callable[[DataFrame | None, DataFrame], DataFrame], keys: Sequence[str],
-                      batch_keys: Callable[[DataFrame], DataFrame],
-                      board: tuple[Sequence[str], Callable[[DataFrame], DataFrame]] | None = None,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start a stream that upserts every micro-batch into versioned golden snapshots (and a board).
+def run_upsert_stream(spark: SparkSession, source_path: str, root: str, flatten: Callable[[DataFrame], DataFrame],
+                      keys: Sequence[str], max_files_per_trigger: int | None = None, available_now: bool = True,
+                      compact_every: int = COMPACT_EVERY):
+    """Start a stream that appends every micro-batch to the golden table under the durable folder ``root``.
 
     Returns the started ``StreamingQuery``; with ``available_now`` it stops once all landed files are
     processed, and a later start resumes from the checkpoint.
     """
-    schema = spark.read.parquet(source_path).schema
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        try:
-            prev = snapshots.latest_before(session, layout.golden, batch_id)
-            snapshots.write_version(apply_rows(prev, batch), layout.golden, batch_id)
-            if board is not None:
-                group, aggregate = board
-                written = session.read.parquet(snapshots.version_path(layout.golden, batch_id))
-                groups = _touched_groups(prev, written, batch_keys(batch).distinct(), keys, group)
-                prev_board = snapshots.latest_before(session, layout.board, batch_id)
-                merged = _merge_board(prev_board, written, groups, group, aggregate)
-                snapshots.write_version(merged, layout.board, batch_id)
-        finally:
-            batch.unpersist()
-
-    reader = spark.readStream.schema(schema)
+        ChangeLog(batch.sparkSession, f"{root}/golden", keys, compact_every).append(flatten(batch), "ingest_seq", batch_id)
+
+    reader = spark.readStream.schema(spark.read.parquet(source_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(snapshots.stream_path(spark, source_path))
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", layout.checkpoint)
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def order_keys(feed_rows: DataFrame) -> DataFrame:
-    return feed_rows.select(F.col("shop_id").cast("string").alias("shop_id"), F.col("id").cast("string").alias("order_id"))
+def run_order_stream(spark: SparkSession, feed_path: str, root: str, **options):
+    """Stream the order feed into golden orders; ``options`` as for :func:`run_upsert_stream`."""
+    return run_upsert_stream(spark, feed_path, root, flatten_orders, ORDER_KEYS, **options)
+
 
+def run_insight_stream(spark: SparkSession, feed_path: str, root: str, **options):
+    """Stream Facebook insight rows into golden insights."""
+    return run_upsert_stream(spark, feed_path, root, flatten_insights, INSIGHT_KEYS, **options)
 
-def insight_keys(feed_rows: DataFrame) -> DataFrame:
-    return feed_rows.select("ad_id", F.try_to_date("date_start").alias("date"))
+
+def current_orders(spark: SparkSession, root: str) -> DataFrame | None:
+    """Golden orders as of the last micro-batch, or None before the first."""
+    golden = ChangeLog(spark, f"{root}/golden", ORDER_KEYS).read()
+    return golden and golden.select(*ORDER_COLUMNS)
+
+
+def current_insights(spark: SparkSession, root: str) -> DataFrame | None:
+    """Golden insights as of the last micro-batch, or None before the first."""
+    golden = ChangeLog(spark, f"{root}/golden", INSIGHT_KEYS).read()
+    return golden and golden.select(*INSIGHT_COLUMNS)
 
 
 def order_status_board(golden: DataFrame) -> DataFrame:
+    """Orders and their cash on delivery by shop and status."""
     return golden.groupBy("shop_id", "status").agg(F.count(F.lit(1)).alias("orders"), F.sum("cod").alias("cod_total"))
 
 
 def spend_board(golden: DataFrame) -> DataFrame:
+    """Ad spend and active ads by team and date."""
     return golden.groupBy("team", "date").agg(
         F.sum("spend").alias("spend"), F.count("ad_id").alias("ads"), F.count_if(F.col("spend") > 0).alias("ads_with_spend"))
 
 
-def run_order_stream(spark: SparkSession, feed_path: str, layout: StreamLayout, with_board: bool = False,
-                     max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Stream the order feed into golden orders (and, optionally, the order-status board)."""
-    board = (["shop_id", "status"], order_status_board) if with_board else None
-    return run_upsert_stream(spark, feed_path, layout, apply_order_rows, ORDER_KEYS, order_keys, board,
-                             max_files_per_trigger, available_now)
-
-
-def run_insight_stream(spark: SparkSession, feed_path: str, layout: StreamLayout,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Stream Facebook insight rows into golden insights and the spend board per team and date."""
-    return run_upsert_stream(spark, feed_path, layout, apply_insight_rows, INSIGHT_KEYS, insight_keys,
-                             (["team", "date"], spend_board), max_files_per_trigger, available_now)
-
-
-def current_golden(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
-    return snapshots.latest(spark, layout.golden)
-
-
-def current_board(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
-    return snapshots.latest(spark, layout.board)
-
-
 # Independent statements of the final boards for DuckDB over the landed views.
 ORDER_STATUS_BOARD_SQL = f"""
 WITH golden_orders AS ({GOLDEN_ORDERS_SQL})

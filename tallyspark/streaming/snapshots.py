@@ -1,10 +1,7 @@
-"""Versioned table snapshots written by ``foreachBatch``.
+"""Versioned table snapshots, and what a path holds.
 
-Micro-batch ``n`` reads the newest snapshot older than ``n``, applies its rows and writes snapshot
-``n`` with mode overwrite. A micro-batch replayed after a failure therefore recomputes and rewrites the
-same snapshot from the same inputs, so replays change nothing, and the stream's checkpoint records
-which micro-batches are done. Parquet has no atomic merge; versioned folders give atomic visibility
-without a table format.
+Version ``n`` of a table is a folder of its own, so a reader never sees a half-written table and writing a version again changes
+nothing. Parquet has no atomic merge; versioned folders give atomic visibility without a table format.
 """
 
 from __future__ import annotations
@@ -39,12 +36,6 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/batch={version:012d}"
 
 
-def latest_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    """The newest committed snapshot older than ``version``, or None."""
-    older = [v for v in committed_versions(spark, root) if v < version]
-    return spark.read.parquet(version_path(root, older[-1])) if older else None
-
-
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
     versions = committed_versions(spark, root)
     return spark.read.parquet(version_path(root, versions[-1])) if versions else None
@@ -54,6 +45,11 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, version))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()

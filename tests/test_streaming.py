@@ -6,9 +6,13 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyspark import jobs
+from tallyspark.plans.orders import ORDER_COLUMNS, ORDER_KEYS, flatten_orders
+from tallyspark.sources.tables import read_table
 from tallyspark.streaming import jobs as streams
+from tallyspark.streaming.changes import ChangeLog
 from tests.compare import assert_same_rows
 
 
@@ -27,51 +31,67 @@ def _split_feed(base: str, name: str, parts: int) -> str:
 def test_order_stream_restart_equals_batch(spark, sf0001):
     folder = _split_feed(sf0001, "order_feed", 4)
     staging = tempfile.mkdtemp(prefix="run-")
-    layout = streams.StreamLayout(os.path.join(staging, "orders"))
+    root = os.path.join(staging, "orders")
     files = sorted(os.listdir(folder))
     landing = tempfile.mkdtemp(prefix="run-")
     # Land two files, run, then land the rest and restart from the same checkpoint.
     for f in files[:2]:
         os.link(os.path.join(folder, f), os.path.join(landing, f))
-    q = streams.run_order_stream(spark, landing, layout, with_board=True, max_files_per_trigger=1)
+    q = streams.run_order_stream(spark, landing, root, max_files_per_trigger=1, compact_every=3)
     q.awaitTermination()
     for f in files[2:]:
         os.link(os.path.join(folder, f), os.path.join(landing, f))
-    q = streams.run_order_stream(spark, landing, layout, with_board=True, max_files_per_trigger=1)
+    q = streams.run_order_stream(spark, landing, root, max_files_per_trigger=1, compact_every=3)
     q.awaitTermination()
-    golden = streams.current_golden(spark, layout).toPandas()
+    golden = streams.current_orders(spark, root).toPandas()
     expected = jobs.pos_orders_load(spark, sf0001).toPandas()
     assert_same_rows(golden, expected)
-    board = streams.current_board(spark, layout).toPandas()
+    board = streams.order_status_board(streams.current_orders(spark, root)).toPandas()
     expected_board = expected.groupby(["shop_id", "status"], dropna=False).agg(
         orders=("order_id", "size"), cod_total=("cod", lambda s: s.sum(min_count=1))).reset_index()
     assert_same_rows(board, expected_board, ["shop_id", "status", "orders", "cod_total"])
 
 
-def test_replayed_micro_batch_changes_nothing(spark, sf0001):
-    from tallyspark.plans.orders import apply_order_rows
-    from tallyspark.sources.tables import read_table
-    from tallyspark.streaming import snapshots
-    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "golden")
-    feed = read_table(spark, sf0001, "order_feed")
-    middle = feed.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ingest_seq)").first()[0]
-    half = feed.filter(feed.ingest_seq <= middle)
-    snapshots.write_version(apply_order_rows(None, half), root, 0)
-    rest = feed.filter(feed.ingest_seq > middle)
-    for _ in range(2):  # the second pass replays micro-batch 1
-        prev = snapshots.latest_before(spark, root, 1)
-        snapshots.write_version(apply_order_rows(prev, rest), root, 1)
-    once = snapshots.latest(spark, root).toPandas()
-    expected = apply_order_rows(apply_order_rows(None, half), rest).toPandas()
-    assert_same_rows(once, expected)
+def _files(root):
+    return {os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+            for folder, _, names in os.walk(root) for name in names}
+
+
+@pytest.mark.parametrize("compact_every", [2, 100])
+@pytest.mark.parametrize("table", ["sf0001", "odd"])
+def test_micro_batches_in_any_order_and_replayed_equal_the_batch_load(spark, request, table, compact_every):
+    base = request.getfixturevalue(table)
+    feed = read_table(spark, base, "order_feed")
+    root = tempfile.mkdtemp(prefix="run-")
+    log = ChangeLog(spark, root, ORDER_KEYS, compact_every)
+    assert log.read() is None
+    parts = [feed.where(f"pmod(hash(ingest_seq), 3) = {i}") for i in (2, 0, 1)]
+    for number, part in enumerate(parts):
+        before = _files(root)
+        log.append(flatten_orders(part), "ingest_seq", number)
+        after = _files(root)
+        assert before.items() <= after.items()  # what was stored stays as it is
+    log.append(flatten_orders(parts[2]), "ingest_seq", 2)
+    log.append(flatten_orders(parts[0]), "ingest_seq", 0)
+    found = log.read().select(*ORDER_COLUMNS).toPandas()
+    assert_same_rows(found, jobs.pos_orders_load(spark, base).toPandas(), json_columns=("product",))
+
+
+def test_a_micro_batch_writes_its_own_rows_only(spark, sf0001):
+    feed = flatten_orders(read_table(spark, sf0001, "order_feed"))
+    root = tempfile.mkdtemp(prefix="run-")
+    log = ChangeLog(spark, root, ORDER_KEYS)
+    log.append(feed, "ingest_seq", 0)
+    log.append(feed.limit(1), "ingest_seq", 1)
+    assert spark.read.parquet(f"{root}/changes/after=-1").where("batch = 1").count() == 1
 
 
 def test_insight_stream_board(spark, sf0001):
     folder = _split_feed(sf0001, "insight_feed", 3)
-    layout = streams.StreamLayout(os.path.join(tempfile.mkdtemp(prefix="run-"), "ins"))
-    q = streams.run_insight_stream(spark, folder, layout, max_files_per_trigger=1)
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "ins")
+    q = streams.run_insight_stream(spark, folder, root, max_files_per_trigger=1)
     q.awaitTermination()
-    board = streams.current_board(spark, layout).toPandas()
+    board = streams.spend_board(streams.current_insights(spark, root)).toPandas()
     golden = jobs.fb_ad_insights_load(spark, sf0001).toPandas()
     expected = golden.groupby(["team", "date"], dropna=False).agg(
         spend=("spend", lambda s: s.sum(min_count=1)), ads=("ad_id", "count"),
