@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import materialize, scratch_tables
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # what parts terms
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 PARTS = 1_000_000_000  # probabilities are whole billionths
@@ -63,9 +63,11 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_te
     spark = docs.sparkSession
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     with scratch_tables(spark) as keep:
-        # Each language has its own vocabulary: its name comes before the term, parted by a character no term has.
-        terms = keep(docs.select("lang", "source", F.transform(
-            F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)), lambda term: F.concat("lang", F.lit("\0"), term)).alias("terms")))
+        # Each language has its own vocabulary: its name, in hexadecimal, comes before the term. The characters around it occur
+        # in no term. A text that starts or ends between terms, or is empty, gives an empty term, which is left out below.
+        name = F.concat(F.hex("lang"), F.lit("\0"))
+        named = F.concat(name, F.regexp_replace(lower, F.lit(BETWEEN), F.concat(F.lit("\1"), name)))
+        terms = keep(docs.select("lang", "source", F.split(named, "\1").alias("terms")))
         sampled = terms.select(F.explode(F.array_distinct(F.filter(
             "terms", lambda term: F.pmod(F.crc32(term), F.lit(SAMPLE)) == 0))).alias("term"))
         kept = sampled.groupBy("term").count().where(F.col("count") >= least_documents).count()
@@ -78,7 +80,8 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_te
             kept = [term.rpartition("\0")[2] for term in model.vocabulary]
             if not kept:
                 continue
-            vocabulary = spark.createDataFrame(pa.table({"index": pa.array(range(len(kept)), pa.int32()), "term": kept}))
+            vocabulary = spark.createDataFrame(pa.table({
+                "index": pa.array(range(len(kept)), pa.int32()), "term": pa.array(kept, pa.string())})).where("term <> ''")
             vectors = model.transform(dealt).select("lang", "source", F.unwrap_udt("vector").alias("vector"))
             entries = vectors.select("lang", "source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("entry"))
             summed = entries.groupBy("lang", "source", F.col("entry.indices").alias("index")).agg(
