@@ -1,11 +1,13 @@
 """Groups of documents whose sets of word shingles are alike: an exact join in the metric space of Jaccard distances.
 
-Every shingle is a pivot, and a document lies nearest to the pivots it contains. Ties go to the rarer shingle, so its cell
-is that of its rarest one. Two sets within the allowed distance share most of their shingles: of each set, only the share that
-the other may lack can come before the first common one. So a document is replicated to that many cells beyond
-its own, and every close pair meets in some cell. Cells with many documents are split further: one document
-becomes the centre, its distances to the others are measured, and by the triangle inequality only documents
-at similar distances from the centre can still be close. Documents already grouped aren't compared again.
+A shingle that only one set has can't be shared, so a set with more of those than it may lack has no close partner. They are
+counted first, over a part of all hashes, and most documents are done then. For the rest every shingle is a pivot, and a
+document lies nearest to the pivots it contains. Ties go to the rarer shingle, so its cell is that of its rarest one. Two sets
+within the allowed distance share most of their shingles: of each set, only the share that the other may lack can come
+before the first common one. So a document is replicated to that many cells beyond its own, and every close pair meets in
+some cell, with enough shingles left after the one they meet at. In each cell one document becomes the centre and its distances
+to the others are measured. That joins most groups, and documents already grouped aren't compared again. By the triangle
+inequality only documents at similar distances from the centre can still be close.
 
 Equal sets are one node throughout. A pair is first bounded by small sketches of both sets, which never
 exclude a close pair, and then compared in full.
@@ -27,8 +29,7 @@ from tallyspark.session import materialize, scratch_tables
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-HEAT_BITS = 16      # shingle counts are kept for this many leading bits of their hashes: 65,536 sums at any scale
-PAIRS_A_MEMBER = 16  # cells are split by centres while more comparisons than this are left for each document in them
+PAIRS_A_MEMBER = 16  # after the first centres, cells are split by centres while more comparisons than this are left for each document in them
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
@@ -69,44 +70,49 @@ def sketch_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(left ^ right).sum())
 
 
-def _heat(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all documents have each value of the leading hash bits."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << HEAT_BITS, np.int64)
+def _described(docs: DataFrame, size: int) -> DataFrame:
+    """The size and digest of each document's set, and a shorter digest as ``key``."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sizes, digests, keys = [], [], []
             for text in byte_texts(batch.column("text")):
-                counts += np.bincount((shingle_set(text, size) >> np.uint64(64 - HEAT_BITS)).astype(np.int64),
-                                      minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "shingles"])
+                found = shingle_set(text, size)
+                sizes.append(len(found))
+                digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+                keys.append(_key(found))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(np.array(keys, np.uint64).view(np.int64))], ["doc_id", "n", "digest", "key"])
 
-    sums = docs.select("text").mapInArrow(count, "slot long, shingles long").groupBy("slot").agg(
-        F.sum("shingles").alias("shingles")).toPandas()
-    heat = np.zeros(1 << HEAT_BITS, np.int64)
-    heat[sums["slot"].to_numpy(np.int64)] = sums["shingles"].to_numpy(np.int64)
-    return heat
+    return docs.mapInArrow(describe, "doc_id long, n long, digest binary, key long")
 
 
-def _described(docs: DataFrame, heat: np.ndarray, size: int, percent: int) -> DataFrame:
-    """For each document its set's size, digest and sketch, and the pivots of all its cells."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key(hashes: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(hashes.tobytes())
+
+
+def _own_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """How many shingles only the set ``key`` has, among those with hashes below a bound.
+
+    The bound takes in half as many again as a set may lack, enough to tell sets that share little.
+    """
+    bound = np.uint64(min(2 ** 64 - 1, 2 ** 64 * 3 * (100 - percent) // 200))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, sketches, pivots = [], [], [], []
+            keys, drawn = [], []
             for text in byte_texts(batch.column("text")):
                 found = shingle_set(text, size)
-                rarest = found[np.argsort(heat[(found >> np.uint64(64 - HEAT_BITS)).astype(np.int64)], kind="stable")]
-                n = len(found)
-                sizes.append(n)
-                digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                sketches.append(odd_sketch(found) if n else b"")
-                pivots.append(rarest[:n + 1 - -(-percent * n // 100)].view(np.int64) if n else np.empty(0, np.int64))
-            ends = np.cumsum([0, *map(len, pivots)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(pivots)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(sketches, pa.binary()), lists], ["doc_id", "n", "digest", "sketch", "pivots"])
+                drawn.append(found[:np.searchsorted(found, bound)])
+                keys.append(_key(found))
+            if drawn:
+                repeated = np.repeat(np.array(keys, np.uint64), [len(part) for part in drawn])
+                yield pa.RecordBatch.from_arrays([pa.array(repeated.view(np.int64)), pa.array(
+                    np.concatenate(drawn).view(np.int64))], ["key", "shingle"])
 
-    return docs.mapInArrow(describe, "doc_id long, n long, digest binary, sketch binary, pivots array<long>")
+    users = docs.select("text").mapInArrow(draw, "key long, shingle long").groupBy("shingle").agg(
+        F.min("key").alias("key"), F.max("key").alias("other"))
+    return users.where("key = other").groupBy("key").agg(F.count("*").alias("own"))
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -116,9 +122,25 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 found = shingle_set(text, size)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([xxhash.xxh3_128_digest(found.tobytes())], pa.binary()),
-                     pa.array([found.view(np.int64)], pa.list_(pa.int64()))], ["digest", "shingles"])
+                     pa.array([odd_sketch(found) if len(found) else b""], pa.binary()),
+                     pa.array([found.view(np.int64)], pa.list_(pa.int64()))], ["digest", "sketch", "shingles"])
+
+    return docs.mapInArrow(collect, "digest binary, sketch binary, shingles array<long>")
 
-    return docs.mapInArrow(collect, "digest binary, shingles array<long>")
+
+def _cells(sets: DataFrame, percent: int) -> DataFrame:
+    """``pivot``, ``node`` and ``n`` for all cells of each node that may hold others.
+
+    ``rest`` is how many shared shingles of the node are as common as the pivot or more, the pivot included.
+    """
+    entries = sets.select("node", "n", F.explode("shingles").alias("pivot"))
+    shared = entries.groupBy("pivot").count().where("count > 1")
+    ordered = entries.join(shared, "pivot").groupBy("node", "n").agg(
+        F.sort_array(F.collect_list(F.struct("count", "pivot"))).alias("shared"))
+    # Shingles without another user come first in the order of rarity and need no cells.
+    cells = F.expr(f"greatest(0, size(shared) + 1 - CAST(ceil({percent} * n / 100) AS INT))")
+    return ordered.select("node", "n", F.size("shared").alias("all"), F.posexplode(F.slice("shared", F.lit(1), cells))).select(
+        "col.pivot", "node", "n", F.expr("`all` - pos").alias("rest"))
 
 
 def _bounded(pairs: DataFrame) -> DataFrame:
@@ -133,21 +155,16 @@ def _bounded(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(bound, "a long, b long, both long, differ long")
 
 
-def _measure(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int,
-             keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _measure(pairs: DataFrame, sets: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Bounds of the distance of each distinct pair ``a``, ``b``: ``low`` and ``high``, and whether it is ``close``.
 
     The bounds are equal wherever the sketches left it open whether a pair is close.
     """
-    a, b = (nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    a, b = (sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
             for side in "ab")
     drawn = pairs.distinct().join(a, "a").join(b, "b").withColumn("both", F.expr("n_a + n_b"))
     bounded = keep(_bounded(drawn.select("a", "b", "both", "sketch_a", "sketch_b")))
     open_pair = F.expr(f"{100 - percent} * both >= {100 + percent} * differ")
-    involved = bounded.where(open_pair).select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
-        nodes.select("node", "doc_id", "digest"), "node")
-    texts = docs.join(involved.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = keep(_sets(texts, size).join(involved.select("node", "digest"), "digest").select("node", "shingles"))
     left, right = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     shared = bounded.where(open_pair).join(left, "a").join(right, "b").select(
         "a", "b", "both", F.size(F.array_intersect("set_a", "set_b")).cast("long").alias("shared"))
@@ -160,22 +177,22 @@ def _measure(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, per
 
 
 def _may_be_close(percent: int, rounds: int) -> Column:
-    """Whether sizes and distances to shared centres allow two members ``x`` and ``y`` of a cell to be close."""
-    allowed = F.expr(f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
+    """Whether sizes and distances to shared centres allow two members ``x`` and ``y`` of a cell to be close.
+
+    If the cell's pivot is the first shingle they share, all others are among the ``rest`` of both.
+    """
+    allowed = F.expr(f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.n + y.n)")
     radius = 1 - percent / 100 + 1e-9
     for i in range(rounds):
         allowed &= F.expr(f"x.low{i} - y.high{i} <= {radius} AND y.low{i} - x.high{i} <= {radius}")
     return allowed
 
 
-def _close_groups(nodes: DataFrame, docs: DataFrame, size: int, percent: int,
-                  keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _close_groups(sets: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``root``, the smallest node of its group, for every node that is close to another."""
-    cells = nodes.select(F.explode("pivots").alias("pivot"), "node", "n")
-    shared = cells.groupBy("pivot").count().where("count > 1").select("pivot")
-    members = keep(cells.join(shared, "pivot"))
+    members = keep(_cells(sets, percent))
     most = PAIRS_A_MEMBER * members.count()
-    links, roots, rounds, before = None, nodes.select("node", F.col("node").alias("root")).limit(0), 0, None
+    links, roots, rounds, before = None, sets.select("node", F.col("node").alias("root")).limit(0), 0, None
     while True:
         rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         # Of each cell that isn't one group yet, the members outside its largest group are compared with all others.
@@ -184,7 +201,7 @@ def _close_groups(nodes: DataFrame, docs: DataFrame, size: int, percent: int,
         rooted = keep(rooted.join(sizes.where("groups > 1"), "pivot").withColumn(
             "outside", F.col("root") != F.col("largest.root")).drop("largest", "groups"))
         left = rooted.where("outside").agg(F.sum("members")).first()[0] or 0
-        last = left <= most or (before is not None and 2 * left > before)
+        last = left == 0 or (before is not None and (left <= most or 2 * left > before))
         outside = rooted.where("outside")
         if last:
             met = outside.alias("x").join(rooted.alias("y"), (F.col("x.pivot") == F.col("y.pivot"))
@@ -195,7 +212,7 @@ def _close_groups(nodes: DataFrame, docs: DataFrame, size: int, percent: int,
             rooted = keep(rooted.join(centres, "pivot"))
             pairs = rooted.where("node <> centre").select(F.least("node", "centre").alias("a"),
                                                           F.greatest("node", "centre").alias("b"))
-        measured = _measure(pairs, nodes, docs, size, percent, keep)
+        measured = _measure(pairs, sets, percent, keep)
         close = measured.where("close").select("a", "b")
         links = close if links is None else links.union(close)
         roots = connected_components(links)
@@ -218,11 +235,14 @@ def jaccard_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LE
     """
     docs = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string")).where("doc_id IS NOT NULL")
     with scratch_tables(docs.sparkSession) as keep:
-        described = keep(_described(docs, _heat(docs, size), size, percent).withColumn(
-            "node", F.monotonically_increasing_id()))
+        described = keep(_described(docs, size).withColumn("node", F.monotonically_increasing_id()))
         first = described.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "node"))["node"].alias("node"))
         nodes = keep(described.join(first.select("node"), "node", "left_semi"))
-        roots = _close_groups(nodes, docs, size, percent, keep)
+        linkable = keep(nodes.join(_own_shingles(docs, size, percent), "key", "left").where(
+            f"100 * (n - coalesce(own, 0)) >= {percent} * n").select("doc_id", "digest", "node", "n"))
+        texts = docs.join(linkable.select("doc_id").distinct(), "doc_id", "left_semi")
+        sets = keep(_sets(texts, size).join(linkable.drop("doc_id"), "digest").dropDuplicates(["node"]).drop("digest"))
+        roots = _close_groups(sets, percent, keep)
         rooted = nodes.select("digest", "doc_id", "node").join(roots, "node", "left").withColumn(
             "root", F.coalesce("root", "node"))
         smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
