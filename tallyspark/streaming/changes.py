@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyspark.streaming import snapshots
 
 COMPACT_EVERY = 100  # micro-batches from one snapshot to the next
+ROWS_A_TASK = 200_000  # rows that one task sorts by key, about 2 KB each for orders
+FEW_ROWS = 10_000  # rows that are not worth another task
 
 
 class ChangeLog:
@@ -34,27 +36,37 @@ class ChangeLog:
     def _changes(self, snapshot: int) -> str:
         return f"{self.root}/changes/after={snapshot}"
 
+    def _dealt(self, rows: DataFrame, count: int) -> DataFrame:
+        """The ``count`` rows dealt by key over enough tasks that the rows which each must sort don't grow with the table."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(max(1, -(-count // ROWS_A_TASK), min(cores, count // FEW_ROWS)), *self.keys)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         """One row per key from packed values: the greatest pair of arrival number and value."""
         return rows.groupBy(*self.keys).agg(*[F.max(c).alias(c) for c in rows.columns if c not in self.keys])
 
     def _merged(self) -> DataFrame | None:
         snapshot = self._snapshot()
-        parts = []
+        stored = None
         if snapshot >= 0:
-            parts.append(self.spark.read.parquet(snapshots.version_path(f"{self.root}/snapshots", snapshot)))
-        if snapshots.exists(self.spark, self._changes(snapshot)):
-            parts.append(self.spark.read.parquet(self._changes(snapshot)).drop("batch"))
-        if not parts:
-            return None
-        return self._newest(parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0])
+            stored = self.spark.read.parquet(snapshots.version_path(f"{self.root}/snapshots", snapshot))
+        if not snapshots.exists(self.spark, self._changes(snapshot)):
+            return stored
+        changes = self.spark.read.parquet(self._changes(snapshot))
+        count, first, last = changes.agg(F.count("*"), F.min("batch"), F.max("batch")).first()
+        changes = changes.drop("batch")
+        if stored is None and first == last:  # a micro-batch has one row for each key
+            return changes
+        if stored is not None:
+            count, changes = count + stored.count(), stored.unionByName(changes)
+        return self._newest(self._dealt(changes, count))
 
     def append(self, rows: DataFrame, seq: str, number: int) -> None:
         """Add micro-batch ``number``, whose ``rows`` have arrival numbers ``seq``; a replay writes the same again."""
         snapshot = self._snapshot()
         if number <= snapshot:
             return
-        packed = rows.select(*self.keys, *[
+        packed = self._dealt(rows, rows.count()).select(*self.keys, *[
             F.struct(F.when(F.col(c).isNotNull(), F.col(seq)).alias("o"), F.col(c).alias("v")).alias(c)
             for c in rows.columns if c not in (*self.keys, seq)])
         self._newest(packed).write.mode("overwrite").parquet(f"{self._changes(snapshot)}/batch={number}")

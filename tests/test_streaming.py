@@ -11,6 +11,7 @@ import pytest
 from tallyspark import jobs
 from tallyspark.plans.orders import ORDER_COLUMNS, ORDER_KEYS, flatten_orders
 from tallyspark.sources.tables import read_table
+from tallyspark.streaming import changes
 from tallyspark.streaming import jobs as streams
 from tallyspark.streaming.changes import ChangeLog
 from tests.compare import assert_same_rows
@@ -86,6 +87,17 @@ def test_a_micro_batch_writes_its_own_rows_only(spark, sf0001):
     assert spark.read.parquet(f"{root}/changes/after=-1").where("batch = 1").count() == 1
 
 
+def test_large_micro_batches_are_dealt_over_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(changes, "ROWS_A_TASK", 50)
+    feed = flatten_orders(read_table(spark, sf0001, "order_feed"))
+    root = tempfile.mkdtemp(prefix="run-")
+    log = ChangeLog(spark, root, ORDER_KEYS)
+    log.append(feed, "ingest_seq", 0)
+    written = [pq.read_metadata(path).num_rows for path in _files(root) if path.endswith(".parquet")]
+    assert sum(written) == feed.select(*ORDER_KEYS).distinct().count() > 200 and max(written) < 100
+    assert "Exchange" not in log.read()._jdf.queryExecution().executedPlan().toString()  # one micro-batch needs no merging
+
+
 def test_insight_stream_board(spark, sf0001):
     folder = _split_feed(sf0001, "insight_feed", 3)
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "ins")
