@@ -7,22 +7,27 @@ source, so its share of the sum follows from the number of such words.
 
 from __future__ import annotations
 
-import string
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.text import byte_texts
 from tallyspark.session import materialize, scratch_tables
 
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # what parts terms
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 PARTS = 1_000_000_000  # probabilities are whole billionths
-MOST_TERMS = 1_000_000  # terms of one vectorizer, whose vocabulary every executor holds
+MOST_TERMS = 250_000  # terms of one vectorizer, whose vocabulary the driver and every executor hold
 SAMPLE = 64  # one in so many terms, chosen by hash, tells how large the vocabularies will be
 LARGEST = 2 ** 31 - 1
+#: Letters A-Z in lower case and a space for every other ASCII character; bytes of longer characters stay.
+_SPACED = bytes(byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalpha() else 32 for byte in range(256))
 
 #: Independent statement for DuckDB over the table ``documents``, filling in every word of every source.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -54,6 +59,57 @@ FROM found QUALIFY part = 'pair' OR rank <= 200
 """
 
 
+def _dealt(docs: DataFrame, parts: int, taken: int) -> DataFrame:
+    """``lang``, ``source`` and each document's terms, dealt by hash into ``parts`` columns, of which the first ``taken``.
+
+    Each language has its own vocabulary: its name and a NUL, which no term contains, come before the term.
+    """
+    names = [f"terms{part}" for part in range(taken)]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch.column("lang").unique():
+                rows = batch.filter(pc.equal(batch.column("lang"), lang))
+                text = rows.column("text").cast(pa.large_string())
+                _, offsets, data = text.buffers()
+                spaced = pa.LargeStringArray.from_buffers(
+                    len(text), offsets, pa.py_buffer(data.to_pybytes().translate(_SPACED) if data else b""))
+                split = pc.ascii_split_whitespace(spaced)
+                words = split.flatten().dictionary_encode()
+                document, code = pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy()
+                # A text that starts or ends between terms, or is empty, gives an empty word, which goes to no part.
+                part = np.array([zlib.crc32(word) % parts if word else parts for word in byte_texts(words.dictionary)], np.uint16)[code]
+                order = np.argsort(part, kind="stable")
+                ends = np.cumsum(np.bincount(part, minlength=parts))
+                terms = pc.binary_join_element_wise(lang, words.dictionary.cast(lang.type), "\0")
+                columns = []
+                for i in range(taken):
+                    own = order[ends[i - 1] if i else 0:ends[i]]
+                    lengths = np.bincount(document[own], minlength=len(text))
+                    columns.append(pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), terms.take(pa.array(code[own]))))
+                yield pa.RecordBatch.from_arrays([rows.column("lang"), rows.column("source"), *columns], ["lang", "source", *names])
+
+    return docs.select("lang", "source", "text").mapInArrow(
+        deal, ", ".join(["lang string", "source string", *(f"{name} array<string>" for name in names)]))
+
+
+def _summed(vectors: DataFrame) -> DataFrame:
+    """Sums of the entries of each source's sparse ``vector`` rows, by ``index``, in parts to be added up."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources = batch.select(["lang", "source"])
+            for group in pa.Table.from_batches([sources]).group_by(["lang", "source"]).aggregate([]).to_pylist():
+                rows = batch.filter(pc.and_(*[pc.equal(batch.column(name), value) for name, value in group.items()]))
+                index, at = np.unique(rows.column("indices").flatten().to_numpy(), return_inverse=True)
+                counts = np.bincount(at, rows.column("values").flatten().to_numpy(), len(index)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.repeat(group["lang"], len(index)), pa.repeat(group["source"], len(index)),
+                                                  pa.array(index), pa.array(counts)], ["lang", "source", "index", "count"])
+
+    return vectors.select("lang", "source", F.unwrap_udt("vector").alias("vector")).select(
+        "lang", "source", "vector.indices", "vector.values").mapInArrow(add, "lang string, source string, index int, count long")
+
+
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_terms: int = MOST_TERMS) -> DataFrame:
     """How often each source uses each term that at least ``least_documents`` documents of the language have.
 
@@ -61,31 +117,20 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_te
     dealt by hash over as many vectorizers as keep each vocabulary near ``most_terms`` or below.
     """
     spark = docs.sparkSession
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     with scratch_tables(spark) as keep:
-        # Each language has its own vocabulary: its name, in hexadecimal, comes before the term. The characters around it occur
-        # in no term. A text that starts or ends between terms, or is empty, gives an empty term, which is left out below.
-        name = F.concat(F.hex("lang"), F.lit("\0"))
-        named = F.concat(name, F.regexp_replace(lower, F.lit(BETWEEN), F.concat(F.lit("\1"), name)))
-        terms = keep(docs.select("lang", "source", F.split(named, "\1").alias("terms")))
-        sampled = terms.select(F.explode(F.array_distinct(F.filter(
-            "terms", lambda term: F.pmod(F.crc32(term), F.lit(SAMPLE)) == 0))).alias("term"))
+        sampled = _dealt(docs, SAMPLE, 1).select(F.explode(F.array_distinct("terms0")).alias("term"))
         kept = sampled.groupBy("term").count().where(F.col("count") >= least_documents).count()
         parts = 1 + kept * SAMPLE // most_terms
+        dealt = keep(_dealt(docs, parts, parts))
         sums = []
         for part in range(parts):
-            dealt = terms if parts == 1 else terms.withColumn("terms", F.filter(
-                "terms", lambda term: F.pmod(F.xxhash64(term), F.lit(parts)) == part))
-            model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=LARGEST).fit(dealt)
+            model = CountVectorizer(inputCol=f"terms{part}", outputCol="vector", minDF=least_documents, vocabSize=LARGEST).fit(dealt)
             kept = [term.rpartition("\0")[2] for term in model.vocabulary]
             if not kept:
                 continue
             vocabulary = spark.createDataFrame(pa.table({
-                "index": pa.array(range(len(kept)), pa.int32()), "term": pa.array(kept, pa.string())})).where("term <> ''")
-            vectors = model.transform(dealt).select("lang", "source", F.unwrap_udt("vector").alias("vector"))
-            entries = vectors.select("lang", "source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("entry"))
-            summed = entries.groupBy("lang", "source", F.col("entry.indices").alias("index")).agg(
-                F.sum(F.col("entry.values").cast("long")).alias("count"))
+                "index": pa.array(range(len(kept)), pa.int32()), "term": pa.array(kept, pa.string())}))
+            summed = _summed(model.transform(dealt)).groupBy("lang", "source", "index").agg(F.sum("count").alias("count"))
             sums.append(keep(summed.join(vocabulary, "index").select("lang", "source", "term", "count")))
         if not sums:
             return spark.createDataFrame([], "lang string, source string, term string, count long")
@@ -96,8 +141,9 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_te
 
 
 def _probability(count: str, total: str) -> F.Column:
-    """The smoothed probability of a term in billionths, at least 1, in exact arithmetic."""
-    return F.expr(f"1 + (CAST({count} + 1 AS DECIMAL(20, 0)) * {PARTS}BD) DIV CAST({total} + terms AS DECIMAL(20, 0))")
+    """The smoothed probability of a term in billionths, at least 1, in exact arithmetic; decimals only where longs are too short."""
+    return F.expr(f"1 + CASE WHEN {count} < {LARGEST} THEN (CAST({count} AS LONG) + 1) * {PARTS} DIV ({total} + terms) "
+                  f"ELSE (CAST({count} + 1 AS DECIMAL(20, 0)) * {PARTS}BD) DIV CAST({total} + terms AS DECIMAL(20, 0)) END")
 
 
 def _gap(p: str, q: str) -> str:
