@@ -5,9 +5,11 @@ counted first, over a part of all hashes, and most documents are done then. For
 document lies nearest to the pivots it contains. Ties go to the rarer shingle, so its cell is that of its rarest one. Two sets
 within the allowed distance share most of their shingles: of each set, only the share that the other may lack can come
 before the first common one. So a document is replicated to that many cells beyond its own, and every close pair meets in
-some cell, with enough shingles left after the one they meet at. In each cell one document becomes the centre and its distances
-to the others are measured. That joins most groups, and documents already grouped aren't compared again. By the triangle
-inequality only documents at similar distances from the centre can still be close.
+some cell, with enough shingles left after the one they meet at. In each cell the document whose shingles are the most common
+becomes the centre and its distances to the others are measured. Such a document lies in the middle of its near copies: two of
+them may be twice as far from each other as from it. That joins most groups, and documents already grouped aren't compared
+again. A centre is done and leaves its cell. By the triangle inequality only documents at similar distances from the centre can
+still be close.
 
 Equal sets are one node throughout. A pair is first bounded by small sketches of both sets, which never
 exclude a close pair, and then compared in full.
@@ -131,16 +133,18 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 def _cells(sets: DataFrame, percent: int) -> DataFrame:
     """``pivot``, ``node`` and ``n`` for all cells of each node that may hold others.
 
-    ``rest`` is how many shared shingles of the node are as common as the pivot or more, the pivot included.
+    ``rest`` is how many shared shingles of the node are as common as the pivot or more, the pivot included. ``common`` is how
+    many sets have a shingle of the node, on average.
     """
     entries = sets.select("node", "n", F.explode("shingles").alias("pivot"))
     shared = entries.groupBy("pivot").count().where("count > 1")
     ordered = entries.join(shared, "pivot").groupBy("node", "n").agg(
-        F.sort_array(F.collect_list(F.struct("count", "pivot"))).alias("shared"))
+        F.sort_array(F.collect_list(F.struct("count", "pivot"))).alias("shared"), F.sum("count").alias("users"))
     # Shingles without another user come first in the order of rarity and need no cells.
     cells = F.expr(f"greatest(0, size(shared) + 1 - CAST(ceil({percent} * n / 100) AS INT))")
-    return ordered.select("node", "n", F.size("shared").alias("all"), F.posexplode(F.slice("shared", F.lit(1), cells))).select(
-        "col.pivot", "node", "n", F.expr("`all` - pos").alias("rest"))
+    common = F.expr("(n - size(shared) + users) / n")
+    return ordered.select("node", "n", common.alias("common"), F.size("shared").alias("all"), F.posexplode(
+        F.slice("shared", F.lit(1), cells))).select("col.pivot", "node", "n", "common", F.expr("`all` - pos").alias("rest"))
 
 
 def _bounded(pairs: DataFrame) -> DataFrame:
@@ -208,7 +212,7 @@ def _close_groups(sets: DataFrame, percent: int, keep: Callable[[DataFrame], Dat
                                           & (F.col("x.root") != F.col("y.root")) & _may_be_close(percent, rounds))
             pairs = met.select(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b"))
         else:
-            centres = outside.groupBy("pivot").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("centre"))
+            centres = outside.groupBy("pivot").agg(F.max(F.struct("common", "node"))["node"].alias("centre"))
             rooted = keep(rooted.join(centres, "pivot"))
             pairs = rooted.where("node <> centre").select(F.least("node", "centre").alias("a"),
                                                           F.greatest("node", "centre").alias("b"))
@@ -219,7 +223,7 @@ def _close_groups(sets: DataFrame, percent: int, keep: Callable[[DataFrame], Dat
         if last:
             return roots
         at = measured.select("a", "b", F.col("low").alias(f"low{rounds}"), F.col("high").alias(f"high{rounds}"))
-        members = keep(rooted.withColumns({"a": F.least("node", "centre"), "b": F.greatest("node", "centre")}).join(
+        members = keep(rooted.where("node <> centre").withColumns({"a": F.least("node", "centre"), "b": F.greatest("node", "centre")}).join(
             at, ["a", "b"], "left").fillna({f"low{rounds}": 0.0, f"high{rounds}": 0.0}).drop(
             "a", "b", "root", "members", "outside", "centre"))
         rounds, before = rounds + 1, left
