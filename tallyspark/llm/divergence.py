@@ -1,6 +1,7 @@
 """How far the sources of each language differ in their use of words, and which words set a source apart.
 
-Word counts come from exact sparse document vectors over the vocabulary of each language, summed by source. All sources are
+Word counts come from exact sparse vectors over the vocabulary of each language, summed by source. Documents that are read
+together are merged first, so that a vectorizer meets a term a few times instead of at every use. All sources are
 compared pairwise without filling in the words that one of them lacks: such a word has the same probability throughout a
 source, so its share of the sum follows from the number of such words.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.text import byte_texts
-from tallyspark.session import materialize, scratch_tables
+from tallyspark.session import materialize, new_run_dir, scratch_tables
 
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
@@ -59,10 +60,38 @@ FROM found QUALIFY part = 'pair' OR rank <= 200
 """
 
 
-def _dealt(docs: DataFrame, parts: int, taken: int) -> DataFrame:
+def _merged(document: np.ndarray, code: np.ndarray, source: np.ndarray, least_documents: int) -> tuple[np.ndarray, ...]:
+    """Fewer rows that say the same of a batch: ``row`` and ``code`` of every entry, then ``source`` and ``times`` of every row.
+
+    The first ``least_documents`` rows have no source (-1) and 0 ``times``; the n-th holds the terms of n documents or more. All
+    others give the counts of one source: a term used 5 times stands in the source's rows of 4 ``times`` and of 1.
+    """
+    by_source = np.argsort(source, kind="stable")
+    place = np.empty_like(by_source)
+    place[by_source] = np.arange(len(source))
+    uses = np.sort(code * np.int64(len(source)) + place[document])
+    first = np.flatnonzero(np.diff(uses, prepend=-1))
+    term, document = np.divmod(uses[first], len(source))
+    documents, origin = np.bincount(term), source[by_source][document]
+    starts = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(origin, prepend=-1) != 0))
+    counts = np.add.reduceat(np.diff(first, append=len(uses)), starts) if len(starts) else starts
+    term, origin, sources = term[starts], origin[starts], source.max() + 1
+    digits = int(counts.max(initial=0)).bit_length()
+    common = [np.flatnonzero(documents > n) for n in range(least_documents)]
+    digit = [np.flatnonzero(counts >> n & 1) for n in range(digits)]
+    return (np.concatenate([np.full(len(terms), n) for n, terms in enumerate(common)]
+                           + [least_documents + n * sources + origin[at] for n, at in enumerate(digit)]),
+            np.concatenate(common + [term[at] for at in digit]),
+            np.concatenate([np.full(least_documents, -1), np.tile(np.arange(sources), digits)]),
+            np.concatenate([np.zeros(least_documents, np.int64), np.repeat(1 << np.arange(digits), sources)]))
+
+
+def _dealt(docs: DataFrame, parts: int, taken: int, least_documents: int = 0) -> DataFrame:
     """``lang``, ``source`` and each document's terms, dealt by hash into ``parts`` columns, of which the first ``taken``.
 
-    Each language has its own vocabulary: its name and a NUL, which no term contains, come before the term.
+    Each language has its own vocabulary: its name and a NUL, which no term contains, come before the term. With
+    ``least_documents``, documents read together are merged: each row's terms count as often as its ``times`` says, and rows
+    of 0 ``times`` tell which terms so many documents have.
     """
     names = [f"terms{part}" for part in range(taken)]
 
@@ -76,68 +105,87 @@ def _dealt(docs: DataFrame, parts: int, taken: int) -> DataFrame:
                     len(text), offsets, pa.py_buffer(data.to_pybytes().translate(_SPACED) if data else b""))
                 split = pc.ascii_split_whitespace(spaced)
                 words = split.flatten().dictionary_encode()
-                document, code = pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy()
+                row, code = pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy()
                 # A text that starts or ends between terms, or is empty, gives an empty word, which goes to no part.
-                part = np.array([zlib.crc32(word) % parts if word else parts for word in byte_texts(words.dictionary)], np.uint16)[code]
-                order = np.argsort(part, kind="stable")
-                ends = np.cumsum(np.bincount(part, minlength=parts))
+                part = np.array([zlib.crc32(word) % parts if word else parts for word in byte_texts(words.dictionary)], np.uint16)
+                used = part[code] < taken
+                row, code, source, times = row[used], code[used], rows.column("source"), np.ones(len(text), np.int64)
+                if least_documents:
+                    sources = source.dictionary_encode()
+                    row, code, source, times = _merged(row, code, sources.indices.to_numpy(), least_documents)
+                    source = sources.dictionary.take(pa.array(source, mask=source < 0))
+                order = np.lexsort((row, part[code]))
+                ends = np.cumsum(np.bincount(part[code], minlength=taken))
                 terms = pc.binary_join_element_wise(lang, words.dictionary.cast(lang.type), "\0")
                 columns = []
                 for i in range(taken):
                     own = order[ends[i - 1] if i else 0:ends[i]]
-                    lengths = np.bincount(document[own], minlength=len(text))
+                    lengths = np.bincount(row[own], minlength=len(times))
                     columns.append(pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), terms.take(pa.array(code[own]))))
-                yield pa.RecordBatch.from_arrays([rows.column("lang"), rows.column("source"), *columns], ["lang", "source", *names])
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(times)), source, pa.array(times), *columns],
+                                                 ["lang", "source", "times", *names])
 
     return docs.select("lang", "source", "text").mapInArrow(
-        deal, ", ".join(["lang string", "source string", *(f"{name} array<string>" for name in names)]))
+        deal, ", ".join(["lang string", "source string", "times long", *(f"{name} array<string>" for name in names)]))
 
 
 def _summed(vectors: DataFrame) -> DataFrame:
     """Sums of the entries of each source's sparse ``vector`` rows, by ``index``, in parts to be added up."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sources = batch.select(["lang", "source"])
-            for group in pa.Table.from_batches([sources]).group_by(["lang", "source"]).aggregate([]).to_pylist():
-                rows = batch.filter(pc.and_(*[pc.equal(batch.column(name), value) for name, value in group.items()]))
+            for group in batch.column("group").unique():
+                rows = batch.filter(pc.equal(batch.column("group"), group))
                 index, at = np.unique(rows.column("indices").flatten().to_numpy(), return_inverse=True)
-                counts = np.bincount(at, rows.column("values").flatten().to_numpy(), len(index)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.repeat(group["lang"], len(index)), pa.repeat(group["source"], len(index)),
-                                                  pa.array(index), pa.array(counts)], ["lang", "source", "index", "count"])
+                times = np.repeat(rows.column("times").to_numpy(), pc.list_value_length(rows.column("indices")).to_numpy())
+                counts = np.zeros(len(index), np.int64)
+                np.add.at(counts, at, rows.column("values").flatten().to_numpy().astype(np.int64) * times)
+                yield pa.RecordBatch.from_arrays([pa.repeat(group, len(index)), pa.array(index), pa.array(counts)],
+                                                 ["group", "index", "count"])
 
-    return vectors.select("lang", "source", F.unwrap_udt("vector").alias("vector")).select(
-        "lang", "source", "vector.indices", "vector.values").mapInArrow(add, "lang string, source string, index int, count long")
+    return vectors.select("group", "times", F.unwrap_udt("vector").alias("vector")).select(
+        "group", "times", "vector.indices", "vector.values").mapInArrow(add, "group long, index int, count long")
 
 
-def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_terms: int = MOST_TERMS) -> DataFrame:
+def term_counts(docs: DataFrame, groups: DataFrame, least_documents: int = LEAST_DOCUMENTS,
+                most_terms: int = MOST_TERMS) -> tuple[DataFrame, DataFrame]:
     """How often each source uses each term that at least ``least_documents`` documents of the language have.
 
-    Returns ``lang``, ``source``, ``term`` and ``count``, without zeros. A vectorizer counts whole vocabularies, so terms are
-    dealt by hash over as many vectorizers as keep each vocabulary near ``most_terms`` or below.
+    ``groups`` numbers each ``lang`` and ``source`` as ``group``. Returns the counts, as ``group``, ``term`` and ``count`` without
+    zeros, and the vocabulary, as ``term``, its number, ``lang`` and ``item``, the term itself. A vectorizer counts whole
+    vocabularies, so terms are dealt by hash over as many vectorizers as keep each vocabulary near ``most_terms`` or below.
     """
     spark = docs.sparkSession
+    least_documents = max(least_documents, 1)
+    folder, found = new_run_dir(spark, "term-counts"), []
+
+    def count(dealt: DataFrame, part: int) -> None:
+        model = CountVectorizer(inputCol=f"terms{part}", outputCol="vector", minDF=least_documents, vocabSize=LARGEST).fit(
+            dealt.where("times = 0"))
+        names = pc.split_pattern(pa.array(model.vocabulary, pa.string()), "\0", max_splits=1, reverse=True)
+        if not len(names):
+            return
+        found.append(part)
+        first = part * (LARGEST + 1)
+        materialize(spark.createDataFrame(pa.table({
+            "term": pa.array(np.arange(first, first + len(names))), "lang": pc.list_element(names, 0),
+            "item": pc.list_element(names, 1)})), f"{folder}/vocabulary/{part}")
+        summed = _summed(model.transform(dealt.where("times > 0"))).groupBy("group", "index").agg(F.sum("count").alias("count"))
+        materialize(summed.select("group", (F.col("index") + F.lit(first)).alias("term"), "count"), f"{folder}/counts/{part}")
+
     with scratch_tables(spark) as keep:
         sampled = _dealt(docs, SAMPLE, 1).select(F.explode(F.array_distinct("terms0")).alias("term"))
         kept = sampled.groupBy("term").count().where(F.col("count") >= least_documents).count()
         parts = 1 + kept * SAMPLE // most_terms
-        dealt = keep(_dealt(docs, parts, parts))
-        sums = []
+        dealt = keep(_dealt(docs, parts, parts, least_documents).join(groups, ["lang", "source"], "left"))
         for part in range(parts):
-            model = CountVectorizer(inputCol=f"terms{part}", outputCol="vector", minDF=least_documents, vocabSize=LARGEST).fit(dealt)
-            kept = [term.rpartition("\0")[2] for term in model.vocabulary]
-            if not kept:
-                continue
-            vocabulary = spark.createDataFrame(pa.table({
-                "index": pa.array(range(len(kept)), pa.int32()), "term": pa.array(kept, pa.string())}))
-            summed = _summed(model.transform(dealt)).groupBy("lang", "source", "index").agg(F.sum("count").alias("count"))
-            sums.append(keep(summed.join(vocabulary, "index").select("lang", "source", "term", "count")))
-        if not sums:
-            return spark.createDataFrame([], "lang string, source string, term string, count long")
-        counts = sums[0]
-        for more in sums[1:]:
-            counts = counts.union(more)
-        return materialize(counts)
+            count(dealt, part)  # by itself, so that the driver can drop each vocabulary before the next
+
+    def table(name: str, schema: str) -> DataFrame:
+        paths = [f"{folder}/{name}/{part}" for part in found]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    return table("counts", "group long, term long, count long"), table("vocabulary", "term long, lang string, item string")
 
 
 def _probability(count: str, total: str) -> F.Column:
@@ -160,35 +208,40 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     as they occur, other columns are ignored, and an empty table gives an empty result.
     """
     docs = docs.select(*[F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts = term_counts(docs, least_documents, most_terms)
-    whole = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"))
-    languages = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    groups = materialize(docs.select("lang", "source").distinct().join(languages, "lang", "left").join(
-        totals, ["lang", "source"], "left").fillna(0, ["terms", "lang_total", "total"]).withColumn(
+    named = materialize(docs.select("lang", "source").distinct().withColumn("group", F.monotonically_increasing_id()))
+    counts, vocabulary = term_counts(docs, named, least_documents, most_terms)
+    groups = materialize(named.join(vocabulary.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left").join(
+        counts.groupBy("group").agg(F.sum("count").alias("total")), "group", "left").fillna(0, ["terms", "total"]).withColumn(
+        "lang_total", F.sum("total").over(Window.partitionBy("lang"))).withColumn(
         "rest", F.when(F.col("terms") > 0, _probability("0", "total"))))  # of every term that the source lacks
-    used = materialize(counts.join(groups, ["lang", "source"]).join(whole, ["lang", "term"]).select(
-        "lang", "source", "term", "rest", _probability("count", "total").alias("p"),
-        _probability("in_lang", "lang_total").alias("q")))
+    used = materialize(counts.withColumn("in_lang", F.sum("count").over(Window.partitionBy("term"))).join(groups, "group").select(
+        "group", "term", "rest", _probability("count", "total").alias("p"), _probability("in_lang", "lang_total").alias("q")))
 
     # Start as if no source used any term, then correct for terms used by the first, by the second, and by both.
     a, b = groups.alias("a"), groups.alias("b")
-    others = (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") != F.col("b.source"))
-    names = ["a.lang", "a.source", F.col("b.source").alias("item")]
+    others = (F.col("a.lang") == F.col("b.lang")) & (F.col("a.group") != F.col("b.group"))
+    names = ["a.group", F.col("b.group").alias("other")]
     neither = _gap("a.rest", "b.rest")
-    levels = used.groupBy("lang", "source", "p", "rest").count()
-    both = F.expr(f"{_gap('a.p', 'b.p')} - {_gap('a.p', 'b.rest')} - {_gap('a.rest', 'b.p')} + {neither}")
+    levels = used.groupBy("group", "p").count().join(groups, "group")
+
+    there, back = [F.sum(F.expr(f"{_gap(f'{x}.p', f'{y}.p')} - {_gap(f'{x}.p', f'{y}.rest')} - {_gap(f'{x}.rest', f'{y}.p')} "
+                                f"+ {_gap(f'{x}.rest', f'{y}.rest')}")) for x, y in ("ab", "ba")]
+    shared = used.alias("a").join(used.alias("b"), F.expr("a.term = b.term AND a.group < b.group")).groupBy(*names).agg(
+        there.alias("there"), back.alias("back"))
     shares = [
         a.join(b, others).select(*names, F.expr(f"coalesce(a.terms * ({neither}), 0)").alias("value")),
         levels.alias("a").join(b, others).select(*names, F.expr(f"a.count * ({_gap('a.p', 'b.rest')} - {neither})")),
         a.join(levels.alias("b"), others).select(*names, F.expr(f"b.count * ({_gap('a.rest', 'b.p')} - {neither})")),
-        used.alias("a").join(used.alias("b"), others & (F.col("a.term") == F.col("b.term"))).select(*names, both)]
+        shared.selectExpr("stack(2, group, other, there, other, group, back)")]
     pairs = shares[0]
     for share in shares[1:]:
         pairs = pairs.union(share)
-    pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    terms = used.where("p > q").select("lang", "source", F.col("term").alias("item"), F.expr(_gap("p", "q")).alias("value"))
-    falling = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    ranked = [rows.withColumn("rank", falling).select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
-              for part, rows in (("pair", pairs), ("term", terms))]
+    pairs = pairs.groupBy("group", "other").agg(F.sum("value").alias("value")).join(
+        named.select(F.col("group").alias("other"), F.col("source").alias("item")), "other")
+    # Only terms that may be among the first need their names, which decide between equal values.
+    falling = Window.partitionBy("group").orderBy(F.desc("value"))
+    terms = used.where("p > q").select("group", "term", F.expr(_gap("p", "q")).alias("value")).withColumn(
+        "rank", F.rank().over(falling)).where(F.col("rank") <= top).join(vocabulary.select("term", "item"), "term")
+    ranked = [rows.withColumn("rank", F.row_number().over(falling.orderBy(F.desc("value"), "item"))).join(named, "group").select(
+        "lang", "source", F.lit(part).alias("part"), "item", "value", "rank") for part, rows in (("pair", pairs), ("term", terms))]
     return ranked[0].union(ranked[1].where(F.col("rank") <= top))
